@@ -2,6 +2,7 @@
 
 import json
 import tomllib
+from collections.abc import Callable
 from dataclasses import astuple, dataclass, fields, is_dataclass
 from datetime import date, datetime
 from typing import Any
@@ -74,25 +75,36 @@ class JobConfig:
     source: SourceConfig
     target: TargetConfig
 
+    def __post_init__(self) -> None:
+        names = (self.source.roles.isin, self.source.roles.trade_date, *astuple(self.target.names))
+        if len({name.lower() for name in names}) < len(names):
+            raise ConfigError("two columns of the report would have the same name")
+
 
 def load_config(spark: SparkSession, path: str) -> JobConfig:
     """Read a configuration file. It must state every field, and no others."""
-    text = Storage(spark, path).read_text(path)
-    return _build(JobConfig, _parse(text, path.rpartition(".")[2].lower()), "configuration")
+    parse, syntax_error = _file_format(path.rpartition(".")[2].lower())
+    storage = Storage(spark, path)
+    if not storage.is_file(path):
+        raise ConfigError(f"there is no configuration file at {path}")
+    try:
+        return _build(JobConfig, parse(storage.read_text(path)), "configuration")
+    except syntax_error as error:
+        raise ConfigError(f"{path} cannot be read: {error}") from error
 
 
-def _parse(text: str, extension: str) -> Any:
+def _file_format(extension: str) -> tuple[Callable[[str], Any], type[Exception]]:
     if extension == "json":
-        return json.loads(text)
+        return json.loads, json.JSONDecodeError
     if extension == "toml":
-        return tomllib.loads(text)
+        return tomllib.loads, tomllib.TOMLDecodeError
     if extension not in ("yaml", "yml"):
         raise ConfigError("a configuration file must end in .json, .toml, .yaml or .yml")
     try:
         import yaml
     except ImportError as error:
         raise ConfigError("reading a YAML configuration needs PyYAML") from error
-    return yaml.safe_load(text)
+    return yaml.safe_load, yaml.YAMLError
 
 
 def _build(kind: Any, value: Any, where: str) -> Any:

@@ -7,6 +7,8 @@ binding by each file's own header and a verdict on every line, so its lines are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dailybars.functions.names import column, quoted
+
 # The spellings of a missing value that spreadsheets and pandas produce.
 MISSING_TOKENS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -42,9 +44,8 @@ def cell_count(cells: Column) -> Column:
 
 
 def cell_at(cells: Column, index: Column) -> Column:
-    """The cell at a zero-based index; null if it is missing or the line ends before it."""
-    cell = F.get(cells, index)
-    return F.when(~cell.isin(_END_MARK, *MISSING_TOKENS), cell)
+    """The cell at a zero-based index; null if the line ends before it."""
+    return F.when(index < cell_count(cells), F.get(cells, index))
 
 
 def header_names(header: Column) -> Column:
@@ -54,26 +55,29 @@ def header_names(header: Column) -> Column:
     return F.when(is_well_quoted(cells), names).otherwise(F.split(header, ","))
 
 
-def null_if_missing(text: Column) -> Column:
-    """The text, with null in place of a missing token."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def null_if_missing(name: str) -> Column:
+    """The named text column, with null in place of a missing token."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"CASE WHEN {quoted(name)} NOT IN ({tokens}) THEN {quoted(name)} END")
 
 
-def cell_value(cell: Column, data_type: str) -> Column:
-    """A cell as ``string``, ``double`` or ``bigint``; null if it is no such number."""
+def cell_value(name: str, data_type: str) -> Column:
+    """The named cell as ``string``, ``double`` or ``bigint``; null if missing or unreadable."""
+    cell = column(name)
     if data_type == "double":
         return F.when(cell.rlike(_DECIMAL), cell.try_cast("double"))
     if data_type == "bigint":
         return F.when(cell.rlike(_INTEGER), F.substring_index(cell, ".", 1).try_cast("bigint"))
-    return _unescape(cell)
+    return _unescape(null_if_missing(name))
 
 
-def inferred_type(cell: Column) -> Column:
+def inferred_type(name: str) -> Column:
     """Aggregate: the narrowest of ``empty``, ``bigint``, ``double`` and ``string`` that fits.
 
-    As in pandas, a single missing value turns a column of integers into doubles.
+    As in pandas, a single null turns a column of integers into doubles.
     """
-    is_integer = ~cell.contains(".") & cell_value(cell, "bigint").isNotNull()
+    cell = column(name)
+    is_integer = ~cell.contains(".") & cell_value(name, "bigint").isNotNull()
     return (
         F.when(F.count(cell) == 0, "empty")
         .when(F.count_if(is_integer) == F.count("*"), "bigint")

@@ -92,6 +92,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(24, 6)")).cast("bigint")
 
 
+def ledger_stamp(timestamp: Column) -> Column:
+    """A zoneless timestamp as the ledger writes it, ``YYYY-MM-DD HHMMSS``."""
+    return F.translate(F.substring(timestamp.cast("string"), 1, 19), ":", "")
+
+
+def report_stamp(timestamp: Column) -> Column:
+    """A zoneless timestamp as report names have it, ``YYYYMMDD_HHMMSS``."""
+    return F.translate(ledger_stamp(timestamp), " -", "_")
+
+
 def stamp_time(stamp: Column) -> Column:
     """The time of a ledger stamp, ``YYYY-MM-DD HHMMSS`` with or without colons."""
     with_colons = F.regexp_replace(stamp, _STAMP, "$1 $2:$4:$5")

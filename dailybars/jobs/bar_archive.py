@@ -76,11 +76,10 @@ def export_bars(bars: DataFrame, folder: str, file_format: str = "csv") -> bool:
 
 def read_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The typed bars of a CSV export, each with the date ``folder`` that holds it."""
-    storage = Storage(spark, folder)
-    if not storage.exists(folder):
+    if not Storage(spark, folder).exists(folder):
         return empty_frame(spark, f"folder string, {BAR_SCHEMA}")
     text = files.read_csv_text(spark, [escape_glob(folder)], [f.csv_name for f in BAR_FIELDS])
-    key = storage.relative_key(folder, F.col("_metadata.file_path"))
+    key = F.substring_index("_metadata.file_path", "/", -2)
     return text.select(
         F.substring_index(key, "/", 1).alias("folder"),
         *(F.col(csv_name).cast(data_type).alias(name) for name, csv_name, data_type in BAR_FIELDS),

@@ -1,13 +1,14 @@
 """The daily report as one stored table that new and late bars keep correct."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailybars.functions.bars import all_of
+from dailybars.functions.dates import UNDATED
 from dailybars.operators import daily
 from dailybars.schema import REPORT_COLUMNS, REPORT_MEASURES, REPORT_SCHEMA, SECURITY_DAY
-from dailybars.scratch import cached
-from dailybars.sources.table import StoredTable, by_day
+from dailybars.scratch import cached, lookup_table, temporary_table
+from dailybars.sources.table import StoredTable, by_day, by_security
 
 _SCHEMA = (
     f"{REPORT_SCHEMA}, {daily.SUMMARY_SCHEMA}, previous_open double, "
@@ -16,54 +17,43 @@ _SCHEMA = (
 
 
 class ReportTable:
-    """A daily report in ``folder``, partitioned by day.
+    """A daily report in ``folder/days``, partitioned by day.
 
     Beside the rounded measures, each row keeps its unrounded summary, so that more bars can be
-    merged in without reading the old ones. Days before the ``cutoff`` are stored, because they
-    feed the change, but are not shown. ``inserted_by`` and ``changed_by`` name the delivery or
-    backfill that added the row and the one that last set its measures.
+    merged in without reading the old ones. ``folder/latest`` repeats each security's last row,
+    which spares a delivery the search through history for the previous opening.
+
+    Days before the ``cutoff`` are stored, because they feed the change, but are not shown.
+    ``inserted_by`` and ``changed_by`` name the delivery or backfill that added a row and the one
+    that last set its measures.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: str | None = None):
-        self._table = StoredTable(spark, folder, _SCHEMA, by_day(F.col("trade_date")))
+        self._days = StoredTable(spark, f"{folder}/days", _SCHEMA, by_day(F.col("trade_date")))
+        self._latest = StoredTable(spark, f"{folder}/latest", _SCHEMA, by_security())
         self._cutoff = cutoff
 
     def report(self, *extra: str) -> DataFrame:
         """The report's eight columns, and any ``extra`` stored ones."""
-        return daily.from_date(self._table.read(), self._cutoff).select(*REPORT_COLUMNS, *extra)
+        return daily.from_date(self._days.read(), self._cutoff).select(*REPORT_COLUMNS, *extra)
 
     def add_bars(self, bars: DataFrame, delivery: str) -> None:
         """Merge a delivery of bars of any dates. A delivery of the same name is taken once.
 
         A bar that alters an opening or adds a day also corrects the change on the security's
-        next day. Only the days that hold such rows are rewritten.
+        next day. Only the days that hold such rows are rewritten. After a failure, repeat the
+        delivery before going on to the next.
         """
-        if self._table.has_applied(delivery):
+        self._days.recover()
+        if self._latest.has_applied(delivery):
             return
-        new_days = daily.complete_days(bars).select(*SECURITY_DAY, *daily.SUMMARY_TYPES)
-        stored = self._table.read().select(
-            *new_days.columns,
-            F.struct(
-                *REPORT_MEASURES, "bar_count", "previous_open", "inserted_by", "changed_by"
-            ).alias("old"),
-        )
-        # At most two rows per security and day, so one shuffle can serve the merge and the lag.
-        both = stored.unionByName(new_days, allowMissingColumns=True).repartition("isin")
-        merged = daily.merge_summaries(both, SECURITY_DAY, F.max("old").alias("old"))
-        days = daily.with_report_measures(daily.with_previous_open(merged))
-
-        old = F.col("old")
-
-        def same(*names):
-            return all_of(F.col(name).eqNullSafe(old[name]) for name in names)
-
-        touched = days.where(~same("bar_count", "previous_open")).withColumns(
-            {
-                "inserted_by": F.coalesce(old["inserted_by"], F.lit(delivery)),
-                "changed_by": F.when(same(*REPORT_MEASURES), old["changed_by"]).otherwise(delivery),
-            }
-        )
-        self._table.upsert(touched, SECURITY_DAY, delivery)
+        summaries = daily.complete_days(bars).select(*SECURITY_DAY, *daily.SUMMARY_TYPES)
+        with cached(summaries):
+            merged = _merged(self._tails(summaries), summaries, delivery)
+            # A cache would not do: the first write moves the files it would be rebuilt from.
+            with temporary_table(merged) as days:
+                self._days.upsert(days.where("is_touched"), SECURITY_DAY, delivery)
+                self._latest.replace_partitions(days.where("is_latest"), delivery)
 
     def backfill(self, bars: DataFrame, first_date: str, last_date: str, label: str) -> None:
         """Replace a range of dates with what all ``bars`` give. Other days keep their files.
@@ -72,7 +62,8 @@ class ReportTable:
         """
         in_range = F.col("trade_date").between(first_date, last_date)
         days = daily.complete_days(bars.where(F.col("trade_date") <= last_date))
-        stored = self._table.read()
+        self._days.recover()
+        stored = self._days.read()
         fresh = (
             daily.with_report_measures(daily.with_previous_open(days))
             .where(in_range)
@@ -80,7 +71,56 @@ class ReportTable:
             .select(*stored.columns)
         )
         with cached(fresh):
-            touched = self._table.partitions_of(fresh.unionByName(stored.where(in_range)))
+            touched = self._days.partitions_of(fresh.unionByName(stored.where(in_range)))
             # Malformed dates share a partition, so it can also hold rows from outside the range.
-            kept = self._table.read(touched).where(~in_range)
-            self._table.replace_partitions(fresh.unionByName(kept), cleared=touched)
+            kept = self._days.read(touched).where(~in_range)
+            self._days.replace_partitions(fresh.unionByName(kept), cleared=touched)
+        latest = self._days.read().withColumn("is_latest", _is_latest()).where("is_latest")
+        self._latest.replace_partitions(latest, cleared=self._latest.partitions())
+
+    def _tails(self, summaries: DataFrame) -> DataFrame:
+        """Each security's stored rows from its earliest new day on, and at least its last row."""
+        latest = self._latest.read()
+        since, until = F.col("since"), F.col("until")
+        reopened = lookup_table(
+            summaries.groupBy("isin")
+            .agg(F.min("trade_date").alias("since"))
+            .join(latest.select("isin", F.col("trade_date").alias("until")), "isin")
+            .where(since < until)
+        )
+        (earliest,) = reopened.agg(F.min(since)).first()
+        if earliest is None:
+            return latest
+        recent = (day for day in self._days.partitions() if day == UNDATED or day >= earliest)
+        earlier = self._days.read(recent).join(reopened, "isin")
+        date = F.col("trade_date")
+        return latest.union(earlier.where((date >= since) & (date < until)).select(*latest.columns))
+
+
+def _merged(tails: DataFrame, summaries: DataFrame, delivery: str) -> DataFrame:
+    kept = F.struct(*REPORT_MEASURES, "bar_count", "previous_open", "inserted_by", "changed_by")
+    stored = tails.select(*summaries.columns, kept.alias("old"))
+    # At most two rows per security and day, so one shuffle can serve the merge and the lag.
+    both = stored.unionByName(summaries, allowMissingColumns=True).repartition("isin")
+    merged = daily.merge_summaries(both, SECURITY_DAY, F.max("old").alias("old"))
+
+    old = F.col("old")
+    whole = daily.traded_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before_tail = F.first(old, ignorenulls=True).over(whole)["previous_open"]
+    previous_open = F.coalesce(F.lag("open_price").over(daily.traded_days()), before_tail)
+    days = merged.withColumns({"previous_open": previous_open, "is_latest": _is_latest()})
+
+    def same(*names: str) -> Column:
+        return all_of(F.col(name).eqNullSafe(old[name]) for name in names)
+
+    return daily.with_report_measures(days).withColumns(
+        {
+            "is_touched": ~same("bar_count", "previous_open"),
+            "inserted_by": F.coalesce(old["inserted_by"], F.lit(delivery)),
+            "changed_by": F.when(same(*REPORT_MEASURES), old["changed_by"]).otherwise(delivery),
+        }
+    )
+
+
+def _is_latest() -> Column:
+    return F.lead("trade_date").over(daily.traded_days()).isNull()

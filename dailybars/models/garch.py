@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.operators.daily import daily_returns
+from dailybars.operators.frames import across_all_cores
 
 MAX_PERSISTENCE = 0.98
 GRID_STEP = 0.02
@@ -22,11 +23,9 @@ def forecast_volatility(bars: DataFrame, min_returns: int = 40) -> DataFrame:
     is searched instead of climbing from one start. A series has one value per traded day.
     """
     in_order = F.sort_array(F.collect_list(F.struct("trade_date", "daily_return")))
-    # Fitting costs far more than the rows' size suggests, so they are not left to be coalesced.
-    spread = daily_returns(bars).groupBy("isin").agg(in_order["daily_return"].alias("returns"))
-    series = spread.where(
-        (F.size("returns") >= min_returns) & F.exists("returns", lambda value: value != 0)
-    ).repartition(bars.sparkSession.sparkContext.defaultParallelism, "isin")
+    series = daily_returns(bars).groupBy("isin").agg(in_order["daily_return"].alias("returns"))
+    has_moved = F.exists("returns", lambda value: value != 0)
+    series = across_all_cores(series.where((F.size("returns") >= min_returns) & has_moved))
     fit_schema = ", ".join(f"{name} double" for name in _FIT_COLUMNS)
     return series.mapInPandas(_fit_all, f"isin string, observations bigint, {fit_schema}")
 

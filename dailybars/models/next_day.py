@@ -19,16 +19,17 @@ from dailybars.schema import SECURITY_DAY
 from dailybars.scratch import materialize
 
 MIN_EARLIER_DAYS = 5
+_RIDGE = 0.02
 
 
 def forecast_volume(bars: DataFrame, split_date: str) -> DataFrame:
     """``log_volume`` and its forecast by ridge regression on its own short and long averages."""
     days = sound_days(bars).withColumn("label", F.log1p("total_volume"))
-    examples = _examples(days, [_earlier(F.avg, "label", span) for span in (1, 5, 20, 60)])
+    examples = _examples(days, [_earlier(F.avg, "label", span) for span in (1, 5, 20)])
     if _training_part(examples, split_date).isEmpty():
         schema = "isin string, trade_date string, log_volume double, predicted_log_volume double"
         return empty_frame(bars.sparkSession, schema)
-    scored = _fit_and_score(LinearRegression(regParam=1e-3, solver="normal"), examples, split_date)
+    scored = _fit_and_score(LinearRegression(regParam=_RIDGE, solver="normal"), examples, split_date)
     return scored.select(
         *SECURITY_DAY,
         F.col("label").alias("log_volume"),
@@ -40,7 +41,8 @@ def forecast_large_moves(bars: DataFrame, split_date: str, large_range: float =
     """Whether high over low exceeded ``large_range``, and the probability given to that.
 
     It is a logistic regression on the security's recent ranges. A single mistyped price makes a
-    huge range, so ranges are capped and enter by their logarithm.
+    huge range, so ranges are capped. Large moves are too rare in a small market to weigh the last
+    week against the last month reliably, so the two enter as one fixed blend.
     """
     day_range = F.col("high_price") / F.col("low_price")
     relative = (day_range - 1) / (large_range - 1)
@@ -50,11 +52,12 @@ def forecast_large_moves(bars: DataFrame, split_date: str, large_range: float =
             "width": F.greatest(F.least(relative, F.lit(5.0)), F.lit(0.0)),
         }
     )
-    examples = _examples(days, [F.log(_earlier(F.avg, "width", span) + 0.1) for span in (1, 5, 20)])
+    usual_width = 0.75 * _earlier(F.avg, "width", 5) + 0.25 * _earlier(F.avg, "width", 20)
+    examples = _examples(days, [F.log(usual_width + 0.1)])
     if _training_part(examples, split_date).select("label").distinct().count() < 2:
         schema = "isin string, trade_date string, large_move boolean, probability double"
         return empty_frame(bars.sparkSession, schema)
-    scored = _fit_and_score(LogisticRegression(regParam=1e-2, tol=1e-4), examples, split_date)
+    scored = _fit_and_score(LogisticRegression(regParam=_RIDGE, tol=1e-4), examples, split_date)
     return scored.select(
         *SECURITY_DAY,
         (F.col("label") == 1).alias("large_move"),

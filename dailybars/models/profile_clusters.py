@@ -66,7 +66,9 @@ def hourly_profiles(bars: DataFrame) -> DataFrame:
 
 def _first_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
     features = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    condensed = KMeans(k=clusters * _CONDENSED_PER_CLUSTER, maxIter=3, seed=seed).fit(features)
+    # The default block solver fails if there are fewer distinct profiles than centres.
+    condenser = KMeans(k=clusters * _CONDENSED_PER_CLUSTER, maxIter=3, seed=seed, solver="row")
+    condensed = condenser.fit(features)
     points = np.array(condensed.clusterCenters())
     weights = np.array(condensed.summary.clusterSizes[: len(points)])
     random = np.random.default_rng(seed)

@@ -77,11 +77,12 @@ def feed_schemas(feed: Feed) -> DataFrame:
         & (csv_text.cell_count(cells) <= width)
     )
     indexed = lines.withColumn("index", F.explode(F.sequence(F.lit(0), width - 1)))
-    values = computed_once(indexed, {"cell": csv_text.cell_at(cells, F.col("index"))})
+    raw = indexed.withColumn("raw", csv_text.cell_at(cells, F.col("index")))
+    values = computed_once(raw, {"cell": csv_text.null_if_missing("raw")})
     profiles = values.groupBy("file_key", "index").agg(
         F.count("cell").alias("present_values"),
         F.count_if(F.col("cell").isNull()).alias("missing_values"),
-        csv_text.inferred_type(F.col("cell")).alias("inferred_type"),
+        csv_text.inferred_type("cell").alias("inferred_type"),
     )
 
     required = [field.csv_name for field in BAR_FIELDS if field.name in REQUIRED_COLUMNS]

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dailybars.functions.bars import is_complete, is_sound, turnover
+from dailybars.functions.names import column
 from dailybars.functions.numbers import clip, finite_or_null, percent_change, round_cents
 from dailybars.operators.frames import (
-    column,
     drop_incomplete_rows,
     join_per_key,
     project_columns,

@@ -7,11 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.errors import MissingColumnError
-
-
-def column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col(_quoted(name))
+from dailybars.functions.names import quoted
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -29,14 +25,14 @@ def require_columns(present: Iterable[str], wanted: Iterable[str]) -> None:
 def project_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named columns, in that order. An absent one is an error."""
     require_columns(rows.columns, names)
-    return rows.selectExpr(*map(_quoted, names))
+    return rows.selectExpr(*map(quoted, names))
 
 
 def drop_incomplete_rows(rows: DataFrame) -> DataFrame:
     """The rows without any null or NaN. Unlike with ``dropna``, the tests reach the scan."""
-    tests = [f"{_quoted(name)} IS NOT NULL" for name in rows.columns]
+    tests = [f"{quoted(name)} IS NOT NULL" for name in rows.columns]
     floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
-    return rows.where(" AND ".join([*tests, *(f"NOT isnan({_quoted(name)})" for name in floats)]))
+    return rows.where(" AND ".join([*tests, *(f"NOT isnan({quoted(name)})" for name in floats)]))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,5 +64,6 @@ def join_per_key(
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def across_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that cost far more than their size suggests; Spark would pack them by size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

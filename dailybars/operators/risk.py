@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dailybars.functions.numbers import pearson, varies
 from dailybars.operators.daily import daily_returns, sound_days, traded_days, with_returns
+from dailybars.operators.frames import across_all_cores
 from dailybars.schema import SECURITY_DAY
 from dailybars.scratch import materialize
 
@@ -94,7 +95,7 @@ def correlation_matrix(bars: DataFrame, size: int = 200, min_shared_days: int =
     returns = with_returns(days.join(F.broadcast(chosen), "isin", "left_semi"))
     returns = returns.where(F.col("daily_return").isNotNull()).select(*SECURITY_DAY, "daily_return")
 
-    rows = returns.toDF("isin_a", "trade_date", "return_a")
+    rows = across_all_cores(returns).toDF("isin_a", "trade_date", "return_a")
     columns = returns.toDF("isin_b", "trade_date", "return_b")
     cells = rows.join(F.broadcast(columns), "trade_date").where(F.col("isin_a") < F.col("isin_b"))
     matrix = cells.groupBy("isin_a", "isin_b").agg(

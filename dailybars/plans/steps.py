@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.functions import numbers
-from dailybars.functions.dates import is_real_date
+from dailybars.functions.dates import is_real_date, ledger_stamp, report_stamp
 from dailybars.operators import calendars, daily, frames
 from dailybars.plans.reports import bars_with_open_close, daily_report
 from dailybars.plans.site import Site
@@ -20,7 +20,7 @@ _PRICES = ("open_price", "close_price", "low_price", "high_price")
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published reports as CSV files, read back with types inferred from the text."""
-    return _round_trip(load_table(spark, data_dir, "published_reports").drop("change_prev_closing_pct"), "csv")
+    return _round_trip(load_table(spark, data_dir, "published_reports"), "csv")
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored daily report after a write of no rows to the same place, which leaves it alone."""
-    report = daily_report(spark, data_dir)
+    """The stored daily report after a Sunday's, which has no rows, was written over it."""
     path = f"{scratch_folder(spark, 'files')}/report.parquet"
-    files.replace_files(report, path)
-    files.write_files(report.where(F.lit(False)), path, "parquet")
+    files.replace_files(daily_report(spark, data_dir), path)
+    sunday = load_bars(spark, data_dir).where(F.col("trade_date") == "2022-01-09")
+    files.write_files(daily.daily_report(sunday), path, "parquet")
     return files.read_files(spark, path, "parquet")
 
 
@@ -116,12 +116,12 @@ def ordered_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For a run at each delivery time, its date, its ledger stamp and its report's stamp."""
-    return load_bars(spark, data_dir).select("delivered_at").distinct().withColumns(
-        {
-            "run_date": F.col("delivered_at").cast("date").cast("string"),
-            "ledger_stamp": F.translate(F.col("delivered_at").cast("string").substr(1, 19), ":", ""),
-            "report_stamp": F.translate(F.col("delivered_at").cast("string").substr(1, 19), " :-", "_"),
-        }
+    time = F.col("delivered_at")
+    return load_bars(spark, data_dir).select(time).distinct().select(
+        time,
+        time.cast("date").cast("string").alias("run_date"),
+        ledger_stamp(time).alias("ledger_stamp"),
+        report_stamp(time).alias("report_stamp"),
     )
 
 
@@ -153,4 +153,6 @@ def earliest_missing_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def _round_trip(rows: DataFrame, file_format: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'files')}/table.{file_format}"
     files.replace_files(rows, path, file_format)
-    return files.read_files(rows.sparkSession, path, file_format)
+    stored = files.read_files(rows.sparkSession, path, file_format)
+    # A CSV column without any value shows no type.
+    return stored.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.errors import ConfigError
-from dailybars.sources.storage import escape_glob
+from dailybars.sources.storage import Storage, escape_glob
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 << 20
@@ -41,10 +41,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and tells Spark the true size, so that a later join broadcasts the
     rows only if they are within ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for long-running jobs: the folder made here is removed afterwards."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    with Storage(rows.sparkSession, folder).temporary_folder(folder):
+        yield _written(rows, f"{folder}/rows")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
@@ -57,14 +67,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute the usually small side of a join once.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the usually small side of a join ahead of it.
 
     It is broadcast if it proves to be within the row and byte limits. Beyond them it becomes a
     written table, which Spark joins like any other.
     """
-    with cached(rows):
-        head = rows.limit(max_rows + 1).toArrow()
-        if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES:
-            return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-        return materialize(rows)
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+        return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return materialize(rows)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from dailybars.functions import csv_text
 from dailybars.functions.bars import any_of
-from dailybars.operators.frames import column, computed_once, empty_frame
+from dailybars.functions.names import column
+from dailybars.operators.frames import computed_once, empty_frame
 from dailybars.schema import BAR_FIELDS, BAR_SCHEMA, Field
-from dailybars.scratch import lookup_table
+from dailybars.scratch import cached, lookup_table
 from dailybars.sources import files as file_io
 from dailybars.sources.storage import Storage
 
@@ -47,7 +48,8 @@ class Feed:
     def from_scan(cls, lines: DataFrame, folder: str) -> "Feed":
         """A feed from the ``located_lines`` of whole files below ``folder``."""
         key = Storage(lines.sparkSession, folder).relative_key(folder, F.col("file_id"))
-        files = lookup_table(file_io.first_lines(lines).withColumn("file_key", key))
+        with cached(file_io.first_lines(lines).withColumn("file_key", key)) as headers:
+            files = lookup_table(headers)
         return cls(files, lines.select("file_id", "line_text"), has_headers=True)
 
     @classmethod
@@ -89,21 +91,15 @@ class Feed:
         layouts = self.layouts().withColumns(
             {"width": F.size("column_names"), "indexes": F.array(*positions).cast("array<int>")}
         )
-        cells = F.col("cells")
+        cells, indexes = F.col("cells"), F.col("indexes")
         raw = {field: f"_cell_{number}" for number, field in enumerate(fields)}
-        lines = computed_once(
-            self.split_lines(layouts),
-            {
-                name: csv_text.cell_at(cells, F.col("indexes")[number])
-                for number, name in enumerate(raw.values())
-            },
-        )
-        lines = computed_once(
-            lines,
-            {field.name: csv_text.cell_value(F.col(raw[field]), field.data_type) for field in fields},
+        bound = self.split_lines(layouts).withColumns(
+            {name: csv_text.cell_at(cells, indexes[at]) for at, name in enumerate(raw.values())}
         )
+        typed = {field.name: csv_text.cell_value(raw[field], field.data_type) for field in fields}
+        lines = computed_once(bound, typed)
         unreadable = any_of(
-            F.col(raw[field]).isNotNull() & column(field.name).isNull()
+            F.isnull(column(field.name)) & F.isnotnull(csv_text.null_if_missing(raw[field]))
             for field in fields
             if field.data_type != "string"
         )

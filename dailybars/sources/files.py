@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from dailybars.errors import MissingSourceError, UnsupportedFormatError
 from dailybars.functions.csv_text import inferred_type, null_if_missing
-from dailybars.operators.frames import column, empty_frame, union_by_name
+from dailybars.functions.names import column
+from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.sources.storage import Storage, escape_glob, staging_path
 
 FORMATS = ("csv", "parquet")
@@ -25,6 +26,7 @@ CSV_OPTIONS = {
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 LINE_SCHEMA = "file_id string, split_start bigint, line_text string"
 
+_INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
@@ -91,7 +93,7 @@ def read_csv_text(
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
     options = {**CSV_OPTIONS, "lineSep": line_end, "multiLine": True, "enforceSchema": False}
     text = reader.options(recursiveFileLookup=True, **options).csv(list(patterns))
-    return text.select(*(null_if_missing(column(name)).alias(name) for name in names))
+    return text.select(*(null_if_missing(name).alias(name) for name in names))
 
 
 def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
@@ -125,9 +127,14 @@ def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     if not layouts:
         raise MissingSourceError(f"there is no CSV file with a header at {path}")
     text = union_by_name(layouts)
-    types = text.agg(*(inferred_type(column(name)) for name in text.columns)).first()
-    numbers = {name: kind for name, kind in zip(text.columns, types) if kind in ("bigint", "double")}
-    return text.withColumns({name: column(name).cast(kind) for name, kind in numbers.items()})
+    as_digits = {name: F.regexp_replace(column(name), _INFINITY, "1e999") for name in text.columns}
+    types = text.withColumns(as_digits).agg(*map(inferred_type, text.columns)).first()
+    return text.select(
+        *(
+            column(name).cast("string" if kind == "empty" else kind)
+            for name, kind in zip(text.columns, types)
+        )
+    )
 
 
 def stage_files(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.config import TargetConfig
-from dailybars.operators.frames import column, empty_frame
+from dailybars.functions.names import column
+from dailybars.operators.frames import empty_frame
 from dailybars.schema import REPORT_COLUMNS, REPORT_SCHEMA, REPORT_TYPES
 from dailybars.sources.files import CSV_OPTIONS, check_format
 from dailybars.sources.storage import COMPLETE_MARKER, Storage, escape_glob

@@ -3,6 +3,8 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def _parent(path: str) -> str:
 class Storage:
     """The file system that holds ``location``, with the session's Hadoop settings.
 
-    It has no way to delete: output that is replaced goes to a ``_replaced`` folder beside it.
+    Nothing that existed before is ever deleted. Replaced output goes to a ``_replaced`` folder.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -56,6 +58,17 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, path: str) -> Iterator[None]:
+        """Make a folder that does not exist yet, and remove it again on leaving."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -39,7 +39,7 @@ def by_day(date: Column) -> Partitioning:
     return Partitioning("day", date_folder(date))
 
 
-def by_security(buckets: int) -> Partitioning:
+def by_security(buckets: int = 8) -> Partitioning:
     """A fixed number of partitions, each with all rows of its securities."""
     return Partitioning("bucket", F.pmod(F.xxhash64("isin"), F.lit(buckets)).cast("string"))
 
@@ -69,15 +69,24 @@ class StoredTable:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def partitions(self) -> list[str]:
+        """The partitions that the table has."""
+        folders = self._storage.names(self._folder, f"{self._partitioning.name}=*")
+        return [folder.partition("=")[2] for folder in folders]
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which the rows belong."""
         return [value for (value,) in rows.select(self._partitioning.value).distinct().collect()]
 
-    def has_applied(self, change: str | None) -> bool:
-        """Whether the change is in the table, after finishing any that was interrupted."""
+    def recover(self) -> None:
+        """Finish a change that was fully written but stopped while being moved into place."""
         ready = f"{escape_glob(self._folder)}/_pending/*/{{{_REPLACE},{_APPEND}}}"
         for marker in self._storage.glob(ready):
             self._move_into_place(*posixpath.split(marker))
+
+    def has_applied(self, change: str | None) -> bool:
+        """Whether the change is in the table, after recovery."""
+        self.recover()
         return change is not None and self._storage.exists(self._receipt(_file_name(change)))
 
     def append(self, rows: DataFrame, change: str | None = None) -> None:

@@ -19,20 +19,20 @@ def replay_bars(bars: DataFrame, inbox: BarInbox, job: StreamingJob, deliveries:
     delivery = sum(((minute > cut).cast("int") for cut in cuts), F.lit(0))
     staged = stage_files(bars.withColumn("delivery", delivery), inbox.bar_folder, "parquet", ["delivery"])
 
-    storage = Storage(inbox.spark, staged)
+    storage, writers = Storage(inbox.spark, staged), job.writers()
     for number in range(deliveries):
         if storage.exists(f"{staged}/delivery={number}"):
             storage.move(f"{staged}/delivery={number}", f"{inbox.bar_folder}/delivery-{number}")
         if number == deliveries - 1:
             inbox.close()
-        catch_up(inbox.spark, job)
+        catch_up(inbox.spark, writers)
 
 
 def replay_feed(spark: SparkSession, feed: FeedReplay, job: StreamingJob, deliveries: int = 3) -> None:
     """Feed all files to the job in order of delivery, in about equally many at a time."""
-    times = feed.delivery_times()
+    times, writers = feed.delivery_times(), job.writers()
     for number in range(1, deliveries + 1):
         due = times[: len(times) * number // deliveries]
         if due:
             feed.deliver(until=due[-1])
-        catch_up(spark, job)
+        catch_up(spark, writers)

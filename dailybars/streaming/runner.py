@@ -1,6 +1,7 @@
 """Starting a streaming job, either to catch up once or to keep running."""
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 class StreamingJob(Protocol):
@@ -21,9 +23,9 @@ class StreamingJob(Protocol):
         """What the job has stored so far."""
 
 
-def catch_up(spark: SparkSession, job: StreamingJob) -> None:
-    """Process all that has arrived since the job's saved progress, then stop."""
-    for writer in job.writers():
+def catch_up(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
+    """Process all that has arrived since the queries' saved progress, then stop."""
+    for writer in writers:
         with _state_defaults(spark):
             query = writer.trigger(availableNow=True).start()
         try:
@@ -32,10 +34,12 @@ def catch_up(spark: SparkSession, job: StreamingJob) -> None:
             query.stop()
 
 
-def run_live(spark: SparkSession, job: StreamingJob, every: str = "1 minute") -> list[StreamingQuery]:
-    """Start the job's queries and leave them running."""
+def run_live(
+    spark: SparkSession, writers: Iterable[DataStreamWriter], every: str = "1 minute"
+) -> list[StreamingQuery]:
+    """Start the queries and leave them running."""
     with _state_defaults(spark):
-        return [writer.trigger(processingTime=every).start() for writer in job.writers()]
+        return [writer.trigger(processingTime=every).start() for writer in writers]
 
 
 def append_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
@@ -58,14 +62,16 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, defaults[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with the DuckDB statement of the same query."""
+"""Helpers for comparing results and folders."""
 
 from pathlib import Path
 
@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 TABLES = ("bars", "feed_files", "feed_lines", "load_ledger", "published_reports")
 
@@ -33,3 +34,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(own, wanted, rtol=1e-9, atol=1e-10, err_msg=name)
         else:
             assert own.to_pylist() == wanted.to_pylist(), name
+
+
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or some of their columns, as tuples in ascending order, nulls first."""
+    found = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def snapshot(folder: Path) -> dict[str, bytes]:
+    """The content of every file below a folder that readers can see."""
+    keys = {path: path.relative_to(folder) for path in folder.rglob("*") if path.is_file()}
+    visible = (path for path, key in keys.items() if not any(p[0] in "._" for p in key.parts))
+    return {str(keys[path]): path.read_bytes() for path in visible}
