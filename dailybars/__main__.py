@@ -21,8 +21,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
+        default=datetime.now(),
         help="run as of this time, such as 2022-04-22T19:00:00 (default: now)",
     )
+    parser.add_argument(
+        "--redo-from", metavar="DATE", help="report the days from this one again, even if recorded"
+    )
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dailybars").setLevel(logging.INFO)
@@ -30,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         config = load_config(spark, options.config)
-        result = run_report_job(spark, config, options.run_time or datetime.now())
+        result = run_report_job(spark, config, options.run_time, redo_from=options.redo_from)
     except DailyBarsError as error:
         parser.exit(1, f"dailybars: {error}\n")
     print(json.dumps(asdict(result)))

@@ -11,7 +11,7 @@ from dailybars.operators.reports import latest_versions
 from dailybars.schema import BAR_FIELDS, BAR_SCHEMA, DELIVERED_BAR_SCHEMA, REQUIRED_COLUMNS, ddl
 from dailybars.sources import files
 from dailybars.sources.storage import Storage, escape_glob
-from dailybars.sources.table import StoredTable, by_day
+from dailybars.sources.table import StoredTable, by_trade_date
 
 _ARCHIVE_COLUMNS = (*REQUIRED_COLUMNS, "security_id", "delivered_at")
 
@@ -20,18 +20,18 @@ class BarArchive:
     """The latest version of each order book's minute in ``folder``, partitioned by day."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, ddl(_ARCHIVE_COLUMNS), by_day(F.col("trade_date")))
+        self._table = StoredTable(spark, folder, ddl(_ARCHIVE_COLUMNS), by_trade_date())
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, bars: DataFrame, delivery: str | None = None) -> None:
+    def merge(self, bars: DataFrame) -> None:
         """Insert new minutes and replace beaten versions, rewriting only the days of ``bars``.
 
-        Merging the same bars again changes nothing. Naming the ``delivery`` also skips the work.
+        Merging the same bars again changes nothing, and neither does the order of merges.
         """
         incoming = bars.where(is_complete()).select(*_ARCHIVE_COLUMNS)
-        self._table.merge(incoming, lambda old, new: latest_versions(old.unionByName(new)), delivery)
+        self._table.merge(incoming, lambda old, new: latest_versions(old.unionByName(new)))
 
 
 class ValidatedBars:

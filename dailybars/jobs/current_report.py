@@ -11,7 +11,7 @@ from dailybars.schema import (
     REPORT_SCHEMA,
     SECURITY_DAY,
 )
-from dailybars.sources.table import StoredTable, by_day
+from dailybars.sources.table import StoredTable, by_trade_date
 
 _SCHEMA = f"{REPORT_SCHEMA}, report_key string, change_key string, merged_keys array<string>"
 
@@ -25,7 +25,7 @@ class CurrentReport:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, folder, _SCHEMA, by_day(F.col("trade_date")))
+        self._table = StoredTable(spark, folder, _SCHEMA, by_trade_date())
 
     def read(self) -> DataFrame:
         """The current rows, with the latest ``report_key`` and the number of ``versions``."""

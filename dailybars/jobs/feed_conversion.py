@@ -8,11 +8,10 @@ from dailybars.operators.frames import union_by_name
 from dailybars.schema import BAR_COLUMNS, BAR_SCHEMA
 from dailybars.scratch import materialize
 from dailybars.sources.feed import EMPTY_LINE, Feed
-from dailybars.sources.files import read_parquet
+from dailybars.sources.files import read_parquet, save
 from dailybars.sources.storage import Storage, staging_path
 
 UNSOUND_BAR = "unsound_bar"
-_BALANCE = ("total_lines", "empty_lines", "bad_lines", "unsound_bars", "stored_bars", "stored_volume")
 
 
 class ConvertedFeed:
@@ -39,14 +38,14 @@ class ConvertedFeed:
 
         staged = staging_path(self._folder)
         sound = lines.where(reason.isNull()).select("file_key", *BAR_COLUMNS)
-        sound.hint("rebalance", "trade_date").write.parquet(f"{staged}/bars", partitionBy="trade_date")
+        save(sound.hint("rebalance", "trade_date"), f"{staged}/bars", partition_by=["trade_date"])
         rejected = lines.where(reason != EMPTY_LINE).select("file_key", "line_text", reason)
-        rejected.write.parquet(f"{staged}/quarantine")
+        save(rejected, f"{staged}/quarantine")
         counts = lines.groupBy("file_key").agg(
             F.count("*").alias("total_lines"), F.count_if(reason == EMPTY_LINE).alias("empty_lines")
         )
         per_file = feed.files.select("file_key").join(counts, "file_key", "left").fillna(0)
-        per_file.write.parquet(f"{staged}/files")
+        save(per_file, f"{staged}/files")
         Storage(self._spark, self._folder).promote(staged, self._folder)
 
     def bars(self) -> DataFrame:
@@ -73,8 +72,9 @@ class ConvertedFeed:
                 F.col("traded_volume").alias("stored_volume"),
             ),
         ]
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _BALANCE]
-        return union_by_name(parts).groupBy("file_key").agg(*sums)
+        entries = union_by_name(parts)
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in entries.drop("file_key").columns]
+        return entries.groupBy("file_key").agg(*sums)
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_parquet(self._spark, f"{self._folder}/{table}", f"file_key string, {schema}")

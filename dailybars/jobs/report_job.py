@@ -48,6 +48,8 @@ def run_report_job(
     spark: SparkSession,
     config: JobConfig,
     run_time: datetime,
+    *,
+    redo_from: str | None = None,
     on_step: Callable[[Step], None] = _log_step,
 ) -> RunResult:
     """Report every day that the ledger lacks, up to the day of ``run_time``.
@@ -55,10 +57,13 @@ def run_report_job(
     The report appears whole or not at all, and the ledger is written last. A run that stops at
     any point is therefore repeated by the next one, never lost. Reports of successive runs
     overlap by at least the look-back day. With no date pending, nothing is written.
+
+    The ledger does not notice a file that arrives after its day was recorded. To pick it up, name
+    its date as ``redo_from``: the days from then on count as missing for this run.
     """
     target = config.target
     ledger = read_ledger(spark, target.ledger_path)
-    plan = plan_dates(ledger, config.source.first_date, run_time.date())
+    plan = plan_dates(ledger, config.source.first_date, run_time.date(), redo_from)
     days = sorted(plan.where("to_read").collect())
     if not days:
         _log.info("no date is pending")

@@ -8,7 +8,7 @@ from dailybars.functions.dates import UNDATED
 from dailybars.operators import daily
 from dailybars.schema import REPORT_COLUMNS, REPORT_MEASURES, REPORT_SCHEMA, SECURITY_DAY
 from dailybars.scratch import cached, lookup_table, temporary_table
-from dailybars.sources.table import StoredTable, by_day, by_security
+from dailybars.sources.table import StoredTable, by_security, by_trade_date
 
 _SCHEMA = (
     f"{REPORT_SCHEMA}, {daily.SUMMARY_SCHEMA}, previous_open double, "
@@ -29,7 +29,7 @@ class ReportTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: str | None = None):
-        self._days = StoredTable(spark, f"{folder}/days", _SCHEMA, by_day(F.col("trade_date")))
+        self._days = StoredTable(spark, f"{folder}/days", _SCHEMA, by_trade_date())
         self._latest = StoredTable(spark, f"{folder}/latest", _SCHEMA, by_security())
         self._cutoff = cutoff
 

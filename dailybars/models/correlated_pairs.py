@@ -19,6 +19,7 @@ from dailybars.models.return_vectors import return_vectors
 from dailybars.operators.frames import empty_frame, join_per_key
 from dailybars.scratch import lookup_table, materialize
 
+_HASHED_SCHEMA = "isin string, unit array<double>, buckets array<bigint>"
 _PAIR_SCHEMA = "isin_a string, isin_b string, correlation double"
 
 
@@ -46,17 +47,16 @@ def correlated_pairs(
     planes = np.random.default_rng(seed).standard_normal((bands, bits, vectors.days))
 
     moving = vectors.rows.where(F.col("squared_length") > 0).select("isin", "vector")
-    hashed = moving.mapInArrow(
-        partial(_with_buckets, planes=planes), "isin string, unit array<double>, buckets array<bigint>"
-    )
+    hashed = moving.mapInArrow(partial(_with_buckets, planes=planes), _HASHED_SCHEMA)
     members = materialize(hashed).select("isin", "unit", F.explode("buckets").alias("bucket"))
     found = (
         _in_tiles(members, slice_size)
         .groupBy("bucket", "row_slice", "column_slice")
         .applyInArrow(lambda tile: _close_pairs(tile, threshold), _PAIR_SCHEMA)
     )
-    ordered = [F.least("isin_a", "isin_b").alias("isin_a"), F.greatest("isin_a", "isin_b").alias("isin_b")]
-    return found.groupBy(*ordered).agg(F.max("correlation").alias("correlation"))
+    return found.groupBy(
+        F.least("isin_a", "isin_b").alias("isin_a"), F.greatest("isin_a", "isin_b").alias("isin_b")
+    ).agg(F.max("correlation").alias("correlation"))
 
 
 def _in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
@@ -79,7 +79,9 @@ def _in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
     )
 
 
-def _with_buckets(batches: Iterator[pa.RecordBatch], planes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _with_buckets(
+    batches: Iterator[pa.RecordBatch], planes: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     bit_values = 1 << np.arange(planes.shape[1])
     for batch in batches:
         vectors = _matrix(batch["vector"])

@@ -36,8 +36,9 @@ def _fit_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # The sum of two doubles can pass the limit in its last digit.
     beta = np.where(alpha + beta > MAX_PERSISTENCE, beta - np.spacing(1.0), beta)
     for batch in batches:
-        fits = pd.DataFrame([_fit(row, alpha, beta) for row in batch["returns"]], columns=_FIT_COLUMNS)
-        yield fits.assign(isin=batch["isin"], observations=batch["returns"].map(len))
+        series = batch["returns"]
+        fits = pd.DataFrame([_fit(own, alpha, beta) for own in series], columns=_FIT_COLUMNS)
+        yield fits.assign(isin=batch["isin"], observations=series.map(len))
 
 
 def _fit(returns: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[float, ...]:

@@ -29,7 +29,7 @@ def forecast_volume(bars: DataFrame, split_date: str) -> DataFrame:
     if _training_part(examples, split_date).isEmpty():
         schema = "isin string, trade_date string, log_volume double, predicted_log_volume double"
         return empty_frame(bars.sparkSession, schema)
-    scored = _fit_and_score(LinearRegression(regParam=_RIDGE, solver="normal"), examples, split_date)
+    scored = _fit_and_score(LinearRegression(regParam=_RIDGE), examples, split_date)
     return scored.select(
         *SECURITY_DAY,
         F.col("label").alias("log_volume"),

@@ -19,7 +19,14 @@ from dailybars.schema import SECURITY_DAY
 from dailybars.scratch import materialize
 
 FEATURES = (
-    "intercept", "move_1", "move_5", "move_30", "move_today", "volume_surge", "activity", "time_of_day",
+    "intercept",
+    "move_1",
+    "move_5",
+    "move_30",
+    "move_today",
+    "volume_surge",
+    "activity",
+    "time_of_day",
 )
 
 _RIDGE = 1.0

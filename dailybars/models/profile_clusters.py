@@ -71,8 +71,9 @@ def _first_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
     condensed = condenser.fit(features)
     points = np.array(condensed.clusterCenters())
     weights = np.array(condensed.summary.clusterSizes[: len(points)])
+    points, weights = points[weights > 0], weights[weights > 0]
     random = np.random.default_rng(seed)
-    tries = (_group(points[weights > 0], weights[weights > 0], clusters, random) for _ in range(_STARTS))
+    tries = (_group(points, weights, clusters, random) for _ in range(_STARTS))
     return min(tries, key=lambda attempt: attempt[0])[1]
 
 
@@ -96,7 +97,9 @@ def _group(
     return cost, centres
 
 
-def _refine(profiles: DataFrame, centres: np.ndarray, clusters: int) -> tuple[np.ndarray, list[Row]]:
+def _refine(
+    profiles: DataFrame, centres: np.ndarray, clusters: int
+) -> tuple[np.ndarray, list[Row]]:
     """Lloyd's steps until the split is settled; returns its centres and a row per cluster."""
     summaries = _summarize(profiles, centres, centres)
     while True:

@@ -49,5 +49,6 @@ def return_vectors(bars: DataFrame, min_returns: int) -> ReturnVectors:
     )
     vectors = series.where(F.size(points) >= min_returns).select("isin", vector.alias("vector"))
     rows = materialize(vectors.withColumn("squared_length", dot(F.col("vector"), F.col("vector"))))
-    moving, days = rows.agg(F.count_if(F.col("squared_length") > 0), F.max(F.size("vector"))).first()
+    is_moving = F.col("squared_length") > 0
+    moving, days = rows.agg(F.count_if(is_moving), F.max(F.size("vector"))).first()
     return ReturnVectors(rows, moving, days or 0)

@@ -1,6 +1,7 @@
 """Scores for days with an unusual mix of price move, range and volume."""
 
 from itertools import product
+from operator import mul
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -38,10 +39,11 @@ def unusual_days(bars: DataFrame, split_date: str, limit: float = UNUSUAL_SCORE)
     size = len(features)
     whitening = _whitening(np.reshape(covariances, (size, size))) if count > size else None
     if whitening is None:
-        return empty_frame(bars.sparkSession, "isin string, trade_date string, score double, unusual boolean")
+        schema = "isin string, trade_date string, score double, unusual boolean"
+        return empty_frame(bars.sparkSession, schema)
 
     centred = [F.col(name) - centre for name, centre in zip(features, mean)]
-    axes = [sum(weight * value for weight, value in zip(row, centred)) for row in whitening.tolist()]
+    axes = [sum(map(mul, centred, weights)) for weights in whitening.tolist()]
     scored = days.where(F.col("trade_date") >= split_date).select(
         *SECURITY_DAY, sum(axis * axis for axis in axes).alias("score")
     )

@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.functions import csv_text
-from dailybars.functions.bars import all_of, has_values, is_complete, is_sound
+from dailybars.functions.bars import all_of, bar_minute, has_values, is_complete, is_sound
 from dailybars.functions.dates import (
+    ceil_minute,
     epoch_minute,
     leading_date,
     minute_timestamp,
@@ -15,7 +16,7 @@ from dailybars.functions.dates import (
     stamp_time,
 )
 from dailybars.operators.calendars import calendar_days, ledger_entries
-from dailybars.operators.frames import computed_once, join_per_key
+from dailybars.operators.frames import computed_once, join_per_key, union_by_name
 from dailybars.operators.ranking import exact_medians
 from dailybars.schema import BAR_FIELDS, PRICE_COLUMNS, REQUIRED_COLUMNS, SECURITY_DAY
 from dailybars.scratch import materialize
@@ -63,6 +64,52 @@ def price_spikes(bars: DataFrame, factor: float = 2.0, min_bars: int = 3) -> Dat
     return join_per_key(suspects, medians, SECURITY_DAY).where(is_spike)
 
 
+def delivery_delays(bars: DataFrame, grace_minutes: int = 120) -> DataFrame:
+    """Per day, how many minutes its sound bars took to arrive: a guide to watermarks and run times.
+
+    The percentiles are exact. They come from a count per whole minute of delay, rounded up, so a
+    day's window has one row per minute however many bars the day has.
+    """
+    delay, count = F.col("delay"), F.col("count")
+    counts = (
+        bars.where(is_sound())
+        .withColumn("delay", ceil_minute(F.col("delivered_at")) - bar_minute())
+        .groupBy("trade_date", delay)
+        .count()
+    )
+    day = Window.partitionBy("trade_date")
+    arrived = counts.withColumn(
+        "percent", 100 * F.sum(count).over(day.orderBy(delay)) / F.sum(count).over(day)
+    )
+    return arrived.groupBy("trade_date").agg(
+        F.sum(count).alias("bar_count"),
+        F.sum(F.when(delay > grace_minutes, count).otherwise(0)).alias("late_bars"),
+        F.min(F.when(F.col("percent") >= 50, delay)).alias("median_minutes"),
+        F.min(F.when(F.col("percent") >= 99, delay)).alias("p99_minutes"),
+        F.max(delay).alias("longest_minutes"),
+    )
+
+
+def source_differences(archive: DataFrame, feed: DataFrame, first: date, last: date) -> DataFrame:
+    """The securities and days of a range on which two sources of complete bars disagree.
+
+    Bars are matched on all they say, copy for copy. What is left over counts against its source.
+    """
+    identity = (*REQUIRED_COLUMNS, "security_id")
+    in_range = is_complete() & F.col("trade_date").between(first.isoformat(), last.isoformat())
+    signed = union_by_name(
+        bars.where(in_range).select(*identity, F.lit(sign).alias("sign"))
+        for bars, sign in ((archive, 1), (feed, -1))
+    )
+    surplus = F.col("surplus")
+    unmatched = signed.groupBy(*identity).agg(F.sum("sign").alias("surplus")).where(surplus != 0)
+    return unmatched.groupBy(*SECURITY_DAY).agg(
+        F.sum(F.greatest(surplus, F.lit(0))).alias("archive_only_bars"),
+        F.sum(F.greatest(-surplus, F.lit(0))).alias("feed_only_bars"),
+        F.sum(surplus * F.col("traded_volume")).alias("archive_excess_volume"),
+    )
+
+
 def feed_schemas(feed: Feed) -> DataFrame:
     """Per file and header field, how many values are present and which type they suggest.
 
@@ -86,10 +133,11 @@ def feed_schemas(feed: Feed) -> DataFrame:
     )
 
     required = [field.csv_name for field in BAR_FIELDS if field.name in REQUIRED_COLUMNS]
+    has_required = all_of(F.array_contains("column_names", name) for name in required)
     fields = layouts.select(
         "file_key",
         F.posexplode("column_names").alias("index", "column_name"),
-        all_of(F.array_contains("column_names", name) for name in required).alias("header_complete"),
+        has_required.alias("header_complete"),
     )
     return fields.join(profiles, ["file_key", "index"], "left").select(
         "file_key",
@@ -102,19 +150,21 @@ def feed_schemas(feed: Feed) -> DataFrame:
     )
 
 
-def late_files(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The dated files that arrived after their day was last processed, with the bars they hold.
-
-    Only the lines of those files are parsed.
-    """
+def late_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The dated files that arrived after their ``file_date`` was ``last_processed_at``."""
     processed = ledger_entries(ledger).groupBy(F.col("calendar_date").alias("file_date")).agg(
         F.max(stamp_time(F.col(STAMP_COLUMN))).alias("last_processed_at")
     )
-    late = (
+    return (
         files.withColumn("file_date", leading_date(F.col("file_key")))
         .join(processed, "file_date")
         .where(F.col("delivered_at") > F.col("last_processed_at"))
     )
+
+
+def missed_in_late_files(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each late file with the complete bars and the volume it holds. No other file is parsed."""
+    late = late_files(files, ledger)
     missed = Feed.from_tables(late, lines).bars().where(is_complete()).groupBy("file_key").agg(
         F.count("*").alias("missed_bars"), F.sum("traded_volume").alias("missed_volume")
     )
@@ -131,7 +181,8 @@ def feed_completeness(
         F.col("calendar_date").alias("file_date"), F.explode(F.lit(list(hours))).alias("file_hour")
     ).withColumn("file_key", F.format_string("%1$s/%1$s_BARS_%2$02d.csv", "file_date", "file_hour"))
 
-    parsed = Feed.from_tables(files, lines).parsed_lines().where(F.col("line_text") != "")
+    hourly = files.join(slots, "file_key", "left_semi")
+    parsed = Feed.from_tables(hourly, lines).parsed_lines().where(F.col("line_text") != "")
     isin = F.when(F.col("problem").isNull() & is_complete(), F.col("isin"))
     contents = (
         parsed.groupBy("file_key", isin.alias("isin"))

@@ -63,14 +63,19 @@ def missing_dates(ledger: DataFrame, first_date: str, run_date: date) -> DataFra
     return due.join(recorded_dates(ledger), "calendar_date", "left_anti")
 
 
-def plan_dates(ledger: DataFrame, first_date: str, run_date: date) -> DataFrame:
+def plan_dates(
+    ledger: DataFrame, first_date: str, run_date: date, redo_from: str | None = None
+) -> DataFrame:
     """Per day of the spine, whether it is ``recorded``, ``to_read`` and ``to_record``.
 
     A run reads everything from the day before the earliest unrecorded day, recorded or not. That
     look-back day supplies the previous opening and picks up bars that came after the last run.
+    Days from ``redo_from`` on count as not recorded.
     """
     day = F.col("calendar_date")
     recorded = recorded_dates(ledger).withColumn("recorded", F.lit(True))
+    if redo_from is not None:
+        recorded = recorded.where(day < parse_date(redo_from).isoformat())
     spine = date_spine(ledger.sparkSession, first_date, run_date)
     days = spine.join(recorded, "calendar_date", "left").fillna({"recorded": False})
     is_due = day >= first_date
@@ -83,5 +88,8 @@ def market_days(rows: DataFrame) -> DataFrame:
     """The distinct real ``trade_date`` values, with ``day_number`` from 0 and ``day_count``."""
     in_order = Window.orderBy("trade_date")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbers = {"day_number": F.row_number().over(in_order) - 1, "day_count": F.count("*").over(whole)}
+    numbers = {
+        "day_number": F.row_number().over(in_order) - 1,
+        "day_count": F.count("*").over(whole),
+    }
     return lookup_table(rows.select("trade_date").distinct().withColumns(numbers))

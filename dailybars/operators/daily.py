@@ -28,6 +28,7 @@ from dailybars.schema import (
 )
 
 RETURN_LIMIT = 0.2
+SUMMARY_PRICES = ("open_price", "close_price", "low_price", "high_price")
 
 # What has to be stored of a summary to merge it with more bars later.
 _TIMED_PRICE = "struct<bar_time: string, start_price: double>"
@@ -68,7 +69,9 @@ def summarize_bars(bars: DataFrame, keys: Sequence[Column | str], *extra: Column
     return _with_open_close(groups)
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
+def merge_summaries(
+    summaries: DataFrame, keys: Sequence[Column | str], *extra: Column
+) -> DataFrame:
     """Fold summaries of the same day as if their bars had been summarized together."""
     groups = summaries.groupBy(*keys).agg(
         F.min("first_bar").alias("first_bar"),

@@ -19,12 +19,12 @@ from dailybars.functions.dates import (
     slot_of_day,
 )
 from dailybars.operators.calendars import market_days
-from dailybars.operators.daily import merge_summaries, summarize_bars
+from dailybars.operators.daily import SUMMARY_PRICES, merge_summaries, summarize_bars
 from dailybars.operators.frames import union_by_name
 from dailybars.schema import SECURITY_DAY
 from dailybars.scratch import materialize
 
-CANDLE_FIGURES = ("open_price", "close_price", "low_price", "high_price", "total_volume", "bar_count")
+CANDLE_FIGURES = (*SUMMARY_PRICES, "total_volume", "bar_count")
 
 
 def minute_figures(bars: DataFrame) -> DataFrame:

@@ -25,9 +25,9 @@ def top_movers(report: DataFrame, places: int = 10) -> DataFrame:
     )
     by_size = Window.partitionBy("trade_date", "direction").orderBy(F.abs(change).desc(), "isin")
     placed = movers.withColumn("place", F.row_number().over(by_size))
-    return placed.where(F.col("place") <= places).select(
-        "trade_date", "direction", "place", "isin", MeasureNames.opening, MeasureNames.volume, change
-    )
+    figures = (MeasureNames.opening, MeasureNames.volume, change)
+    leaders = placed.where(F.col("place") <= places)
+    return leaders.select("trade_date", "direction", "place", "isin", *figures)
 
 
 def turnover_rollup(bars: DataFrame) -> DataFrame:
@@ -47,13 +47,14 @@ def turnover_rollup(bars: DataFrame) -> DataFrame:
         )
     )
     levels = [keys, ("currency", "security_type"), ("currency", "trade_month"), ("currency",)]
+    amounts = ("turnover", "total_volume", "trades")
     level_names = F.lit(["type_month", "type", "month", "total"])
     totals = monthly.groupingSets(levels, *keys).agg(
         level_names[F.grouping_id()].alias("grouping_level"),
-        *(F.sum(name).alias(name) for name in ("turnover", "total_volume", "trades")),
+        *(F.sum(name).alias(name) for name in amounts),
         F.count_distinct("isin").alias("securities"),
     )
-    return totals.select("grouping_level", *keys, "turnover", "total_volume", "trades", "securities")
+    return totals.select("grouping_level", *keys, *amounts, "securities")
 
 
 def turnover_ranking(bars: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def market_breadth(bars: DataFrame, extreme_days: int = 20) -> DataFrame:
 
 def market_index(bars: DataFrame) -> DataFrame:
     """An equal-weighted index and one weighted by each security's turnover of the day before."""
-    days = with_returns(sound_days(bars)).withColumn("weight", F.lag("turnover").over(traded_days()))
+    previous_turnover = F.lag("turnover").over(traded_days())
+    days = with_returns(sound_days(bars)).withColumn("weight", previous_turnover)
     weighted = F.try_divide(F.sum(F.col("daily_return") * F.col("weight")), F.sum("weight"))
     means = days.groupBy("trade_date").agg(
         F.count("daily_return").alias("members"),

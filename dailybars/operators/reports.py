@@ -162,7 +162,8 @@ def restatements(reports: DataFrame) -> DataFrame:
     The change is not compared, because a run repeats its look-back day without one.
     """
     by_run = Window.partitionBy(*SECURITY_DAY).orderBy("report_key")
-    versions = reports.withColumn("old", F.lag(F.struct("report_key", *REPORT_FIGURES)).over(by_run))
+    version = F.struct("report_key", *REPORT_FIGURES)
+    versions = reports.withColumn("old", F.lag(version).over(by_run))
     old = F.col("old")
     changed = F.concat_ws(",", *(F.when(F.col(name) != old[name], name) for name in REPORT_FIGURES))
     return versions.where(changed != "").select(

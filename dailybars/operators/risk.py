@@ -104,4 +104,5 @@ def correlation_matrix(bars: DataFrame, size: int = 200, min_shared_days: int =
         pearson("return_a", "return_b").alias("correlation"),
     )
     covariance = F.when(F.col("correlation").isNotNull(), F.col("covariance")).otherwise(0.0)
-    return matrix.where(F.col("shared_days") >= min_shared_days).withColumn("covariance", covariance)
+    well_founded = matrix.where(F.col("shared_days") >= min_shared_days)
+    return well_founded.withColumn("covariance", covariance)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.jobs.bar_archive import ValidatedBars
 from dailybars.operators import audits, securities
-from dailybars.plans.timeline import FEED_START, RUN_TIME
+from dailybars.plans.timeline import ARCHIVE_END, FEED_START, RUN_TIME
 from dailybars.schema import REQUIRED_COLUMNS
 from dailybars.scratch import scratch_folder
-from dailybars.sources.dataset import load_bars, load_feed_tables, load_table
+from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_feed_tables, load_table
 from dailybars.sources.feed import Feed
 
 
@@ -38,6 +38,17 @@ def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return securities.security_lineage(load_bars(spark, data_dir))
 
 
+def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long its bars took to arrive and how many a stream would give up on."""
+    return audits.delivery_delays(load_bars(spark, data_dir))
+
+
+def feed_archive_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the archive and the feed disagree on the days that both of them cover."""
+    archive, feed = load_bars(spark, data_dir), load_dated_feed_bars(spark, data_dir)
+    return audits.source_differences(archive, feed, FEED_START, ARCHIVE_END)
+
+
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed file's columns and their types."""
     return audits.feed_schemas(Feed.from_tables(*load_feed_tables(spark, data_dir)))
@@ -46,7 +57,7 @@ def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files that arrived after their day was last processed."""
     ledger = load_table(spark, data_dir, "load_ledger")
-    return audits.late_files(*load_feed_tables(spark, data_dir), ledger)
+    return audits.missed_in_late_files(*load_feed_tables(spark, data_dir), ledger)
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

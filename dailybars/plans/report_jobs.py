@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from dailybars.config import JobConfig, load_config
 from dailybars.jobs.report_job import Step, run_report_job
+from dailybars.operators.audits import late_files
 from dailybars.plans.site import Site
 from dailybars.plans.timeline import RUN_TIME
 from dailybars.schema import REPORT_COLUMNS, SECURITY_DAY, MeasureNames
+from dailybars.sources.dataset import load_table
 from dailybars.sources.ledger import DATE_COLUMN, STAMP_COLUMN, read_ledger
 from dailybars.sources.reports import read_reports
 from dailybars.sources.storage import Storage
@@ -39,6 +41,16 @@ def first_run_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_reports(spark, site.target).select(*REPORT_COLUMNS)
 
 
+def late_file_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resume from the earliest day that got a file after it was processed, so none is missed."""
+    site = Site(spark, data_dir).with_feed().with_ledger()
+    ledger = read_ledger(spark, site.target.ledger_path)
+    late = late_files(load_table(spark, data_dir, "feed_files"), ledger)
+    (earliest,) = late.agg(F.min("file_date")).first()
+    run_report_job(spark, site.config, RUN_TIME, redo_from=earliest)
+    return read_reports(spark, site.target).select(*REPORT_COLUMNS)
+
+
 def repeated_report_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run at noon, again that evening and twice more while files arrive; return all reports."""
     site = Site(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.operators import daily, reports
+from dailybars.operators import daily, reports, securities
 from dailybars.plans.timeline import ARCHIVE_END, ARCHIVE_START, REPORT_CUTOFF
 from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_table
 
@@ -37,6 +37,11 @@ def calendar_filled_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.calendar_filled_report(load_bars(spark, data_dir), ARCHIVE_START, ARCHIVE_END)
 
 
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes with share splits detected and taken out."""
+    return securities.split_adjusted_closes(load_bars(spark, data_dir))
+
+
 def continuous_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unbroken history from the archive, the feed and old reports, trusted in that order."""
     origins = {

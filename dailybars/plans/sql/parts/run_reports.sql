@@ -21,6 +21,10 @@ FROM (
             FROM complete_feed_bars AS bar JOIN (VALUES
                 ('first', '2022-03-31', '2022-04-22', TIMESTAMP 'infinity'),
                 ('resumed', (SELECT min(calendar_date) FROM run_plan WHERE to_read), '2022-04-22', 'infinity'),
+                ('repair', least(
+                    (SELECT min(calendar_date) FROM run_plan WHERE to_read),
+                    (SELECT min(greatest(file_date::DATE - 1, '2022-03-31'))::VARCHAR FROM late_files)
+                ), '2022-04-22', 'infinity'),
                 ('20220406_123000', '2022-03-31', '2022-04-06', '2022-04-06 12:30:00'),
                 ('20220412_190000', '2022-04-06', '2022-04-12', '2022-04-12 19:00:00'),
                 ('20220422_190000', '2022-04-12', '2022-04-22', '2022-04-22 19:00:00')

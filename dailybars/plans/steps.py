@@ -15,8 +15,6 @@ from dailybars.sources import files
 from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_table
 from dailybars.sources.reports import read_reports
 
-_PRICES = ("open_price", "close_price", "low_price", "high_price")
-
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published reports as CSV files, read back with types inferred from the text."""
@@ -84,23 +82,25 @@ def closing_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded prices and the volume per security and day."""
     days = daily.complete_days(load_bars(spark, data_dir))
-    return days.select(*SECURITY_DAY, *_PRICES, "total_volume")
+    return days.select(*SECURITY_DAY, *daily.SUMMARY_PRICES, "total_volume")
 
 
 def previous_day_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's opening beside that of the security's preceding day."""
-    return daily.with_previous_open(daily_ohlcv(spark, data_dir).select(*SECURITY_DAY, "open_price"))
+    openings = daily_ohlcv(spark, data_dir).select(*SECURITY_DAY, "open_price")
+    return daily.with_previous_open(openings)
 
 
 def percent_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded change between the two openings."""
     change = numbers.percent_change(F.col("open_price"), F.col("previous_open"))
-    return previous_day_price(spark, data_dir).withColumn("change_pct", numbers.finite_or_null(change))
+    openings = previous_day_price(spark, data_dir)
+    return openings.withColumn("change_pct", numbers.finite_or_null(change))
 
 
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily prices in whole cents."""
-    rounded = {name: numbers.round_cents(F.col(name)) for name in _PRICES}
+    rounded = {name: numbers.round_cents(F.col(name)) for name in daily.SUMMARY_PRICES}
     return daily_ohlcv(spark, data_dir).withColumns(rounded)
 
 

@@ -11,6 +11,7 @@ from dailybars.errors import MissingSourceError, UnsupportedFormatError
 from dailybars.functions.csv_text import inferred_type, null_if_missing
 from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame, union_by_name
+from dailybars.session import unless_configured
 from dailybars.sources.storage import Storage, escape_glob, staging_path
 
 FORMATS = ("csv", "parquet")
@@ -28,6 +29,8 @@ LINE_SCHEMA = "file_id string, split_start bigint, line_text string"
 
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Small partitions cost per file, not per byte, so Spark should not pack them all into one task.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def check_format(file_format: str) -> None:
@@ -137,14 +140,22 @@ def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     )
 
 
+def save(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> None:
+    """Write rows to a folder that does not exist yet, without marking it complete."""
+    check_format(file_format)
+    options = {**_NO_MARKER, **(CSV_OPTIONS if file_format == "csv" else {})}
+    with unless_configured(rows.sparkSession, _MANY_WRITERS if partition_by else {}):
+        rows.write.save(folder, file_format, partitionBy=list(partition_by) or None, **options)
+
+
 def stage_files(
     rows: DataFrame, target: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> str:
     """Write rows out of sight beside ``target``; returns the folder to ``Storage.promote``."""
-    check_format(file_format)
     staged = staging_path(target)
-    options = {**_NO_MARKER, **(CSV_OPTIONS if file_format == "csv" else {})}
-    rows.write.save(staged, file_format, partitionBy=list(partition_by) or None, **options)
+    save(rows, staged, file_format, partition_by)
     return staged
 
 

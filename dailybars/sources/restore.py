@@ -51,7 +51,7 @@ class FeedReplay:
         bodies = lines.join(files, "file_key").select("slot", "line_text", "line_id")
         in_order = (
             headers.unionByName(bodies, allowMissingColumns=True)
-            .repartition("slot")
+            .repartition(files.sparkSession.sparkContext.defaultParallelism, "slot")
             .sortWithinPartitions("slot", F.col("line_id").asc_nulls_first())
         )
         staged = staging_path(self._folder)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from dailybars.functions.dates import date_folder
 from dailybars.operators.frames import empty_frame, join_per_key
 from dailybars.scratch import cached
-from dailybars.sources.files import read_parquet
+from dailybars.sources.files import read_parquet, save
 from dailybars.sources.storage import Storage, escape_glob
 
 _REPLACE = "_REPLACE"
@@ -39,6 +39,11 @@ def by_day(date: Column) -> Partitioning:
     return Partitioning("day", date_folder(date))
 
 
+def by_trade_date() -> Partitioning:
+    """``by_day`` of the rows' ``trade_date``."""
+    return by_day(F.col("trade_date"))
+
+
 def by_security(buckets: int = 8) -> Partitioning:
     """A fixed number of partitions, each with all rows of its securities."""
     return Partitioning("bucket", F.pmod(F.xxhash64("isin"), F.lit(buckets)).cast("string"))
@@ -134,7 +139,7 @@ class StoredTable:
         pending = f"{self._folder}/_pending/{_file_name(change or attempt)}.{attempt}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.select(*self._columns, value.alias(name)).hint("rebalance", name)
-        placed.write.partitionBy(name).parquet(pending)
+        save(placed, pending, partition_by=[name])
         for partition in cleared:
             self._storage.make_folder(f"{pending}/{name}={partition}")
         self._storage.write_text(f"{pending}/{action}")

@@ -14,6 +14,7 @@ from dailybars.sources.storage import Storage, escape_glob, staging_path
 
 _EPOCH = datetime(1970, 1, 1)
 _MINUTE = timedelta(minutes=1)
+_END_OF_TIME = (datetime.max - _EPOCH + timedelta(days=366)) // _MINUTE
 
 
 def to_event_time(minute: Column) -> Column:
@@ -48,7 +49,7 @@ class BarInbox:
 
     def late_bars(self) -> DataFrame:
         """The sound bars that ``timely_bars`` leaves out."""
-        return self.bars().where(is_sound() & self._is_late())
+        return self.bars().where(self._is_late() & is_sound())
 
     def timely_bars(self) -> DataFrame:
         """The sound bars that are not late, with their moment as a watermarked ``event_time``.
@@ -57,12 +58,13 @@ class BarInbox:
         it can then only arrive late, so no timely bar is ever dropped, wherever batches are cut
         and even if some bar is dated far in the future.
         """
-        announced = self.spark.readStream.schema("minute bigint").json(escape_glob(self._clock_folder))
+        announced = self.spark.readStream.json(escape_glob(self._clock_folder), "minute bigint")
         minutes = self.bars().select(floor_minute(F.col("delivered_at")).alias("minute"))
         clock = minutes.union(announced).select(to_event_time(F.col("minute")).alias("event_time"))
         watermarked = clock.withWatermark("event_time", f"{self._grace_minutes + 1} minutes")
-        # Event times are whole minutes, so the clock's rows move the watermark and go no further.
-        no_rows = watermarked.where(F.unix_seconds("event_time") % 60 != 0)
+        # The clock's rows move the watermark and go no further. A constant false would be
+        # planned away together with the watermark.
+        no_rows = watermarked.where(F.col("event_time") > to_event_time(F.lit(_END_OF_TIME)))
         timely = self.bars().where(is_sound() & ~self._is_late())
         return no_rows.unionByName(
             timely.withColumn("event_time", to_event_time(bar_minute())), allowMissingColumns=True
@@ -74,7 +76,7 @@ class BarInbox:
 
     def close(self) -> None:
         """Announce that no bar will follow, which makes every open window final."""
-        self._announce((datetime.max - _EPOCH + timedelta(days=366)) // _MINUTE)
+        self._announce(_END_OF_TIME)
 
     def _announce(self, minute: int) -> None:
         staged = staging_path(self._clock_folder)

@@ -3,22 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.functions.dates import floor_minute
-from dailybars.sources.files import stage_files
 from dailybars.sources.restore import FeedReplay
-from dailybars.sources.storage import Storage
+from dailybars.sources.storage import Storage, staging_path
 from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import StreamingJob, catch_up
 
+_MIN_BARS_PER_FILE = 10_000
+
 
 def replay_bars(bars: DataFrame, inbox: BarInbox, job: StreamingJob, deliveries: int = 3) -> None:
     """Feed all bars to the job in order of delivery, in about equally large parts."""
-    minute = floor_minute(F.col("delivered_at"))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = bars.select(minute.alias("minute")).approxQuantile("minute", shares, 0.01)
-    delivery = sum(((minute > cut).cast("int") for cut in cuts), F.lit(0))
-    staged = stage_files(bars.withColumn("delivery", delivery), inbox.bar_folder, "parquet", ["delivery"])
-
+    staged = staging_path(inbox.bar_folder)
+    _write_deliveries(bars, staged, deliveries)
     storage, writers = Storage(inbox.spark, staged), job.writers()
     for number in range(deliveries):
         if storage.exists(f"{staged}/delivery={number}"):
@@ -28,11 +24,25 @@ def replay_bars(bars: DataFrame, inbox: BarInbox, job: StreamingJob, deliveries:
         catch_up(inbox.spark, writers)
 
 
-def replay_feed(spark: SparkSession, feed: FeedReplay, job: StreamingJob, deliveries: int = 3) -> None:
-    """Feed all files to the job in order of delivery, in about equally many at a time."""
+def replay_feed(
+    spark: SparkSession, feed: FeedReplay, job: StreamingJob, deliveries: int = 3
+) -> None:
+    """Feed all files to the job in order of delivery, about equally many at a time."""
     times, writers = feed.delivery_times(), job.writers()
     for number in range(1, deliveries + 1):
         due = times[: len(times) * number // deliveries]
         if due:
             feed.deliver(until=due[-1])
         catch_up(spark, writers)
+
+
+def _write_deliveries(bars: DataFrame, folder: str, deliveries: int) -> None:
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    quantiles = F.percentile_approx("delivered_at", shares, 100).cast("array<string>")
+    count, ends = bars.agg(F.count("*"), quantiles).first()
+    is_later = (F.col("delivered_at") > F.to_timestamp_ntz(F.lit(end)) for end in (ends or [])[:-1])
+    numbered = bars.withColumn("delivery", sum((later.cast("int") for later in is_later), F.lit(0)))
+    # Enough files in each delivery for every core to read one.
+    per_core = count // (deliveries * bars.sparkSession.sparkContext.defaultParallelism)
+    writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_BARS_PER_FILE))
+    writer.partitionBy("delivery").parquet(folder)

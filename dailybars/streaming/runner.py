@@ -1,13 +1,14 @@
 """Starting a streaming job, either to catch up once or to keep running."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dailybars.session import unless_configured
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
@@ -26,8 +27,7 @@ class StreamingJob(Protocol):
 def catch_up(spark: SparkSession, writers: Iterable[DataStreamWriter]) -> None:
     """Process all that has arrived since the queries' saved progress, then stop."""
     for writer in writers:
-        with _state_defaults(spark):
-            query = writer.trigger(availableNow=True).start()
+        query = _start(spark, writer.trigger(availableNow=True))
         try:
             query.awaitTermination()
         finally:
@@ -38,8 +38,7 @@ def run_live(
     spark: SparkSession, writers: Iterable[DataStreamWriter], every: str = "1 minute"
 ) -> list[StreamingQuery]:
     """Start the queries and leave them running."""
-    with _state_defaults(spark):
-        return [writer.trigger(processingTime=every).start() for writer in writers]
+    return [_start(spark, writer.trigger(processingTime=every)) for writer in writers]
 
 
 def append_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
@@ -56,9 +55,8 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{folder}/progress/batches")
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a query copies them when it starts."""
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with its state off the heap. It keeps a copy of the session's settings."""
     defaults = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
@@ -66,12 +64,5 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _STARTING, unless_configured(spark, defaults):
+        return writer.start()

@@ -10,11 +10,11 @@ from dailybars.jobs.report_table import ReportTable
 from dailybars.operators.daily import sound_days
 from dailybars.operators.frames import join_per_key
 from dailybars.schema import BAR_SCHEMA, REQUIRED_COLUMNS, SECURITY_DAY, ddl
-from dailybars.scratch import cached
+from dailybars.scratch import cached, lookup_table
 from dailybars.sources.feed import Feed
 from dailybars.sources.files import TEXT_OPTIONS, located_lines
 from dailybars.sources.storage import escape_glob
-from dailybars.sources.table import StoredTable, by_day, by_security
+from dailybars.sources.table import StoredTable, by_day, by_security, by_trade_date
 from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import for_each_batch
 
@@ -69,7 +69,7 @@ class DistinctBars:
         self._inbox = inbox
         self._folder = folder
         schema = f"{ddl(_BAR_IDENTITY)}, first_delivered_at timestamp_ntz"
-        self._table = StoredTable(inbox.spark, f"{folder}/bars", schema, by_day(F.col("trade_date")))
+        self._table = StoredTable(inbox.spark, f"{folder}/bars", schema, by_trade_date())
 
     def writers(self) -> list[DataStreamWriter]:
         bars = self._inbox.bars().where(is_complete()).select(*_BAR_IDENTITY, "delivered_at")
@@ -128,10 +128,11 @@ class PriceBoard:
             last_bar.withField("volume", F.sum("volume")).alias("latest")
         )
         newest_first = Window.partitionBy("isin").orderBy(F.desc("trade_date"))
-        ranked = quotes.withColumns(
-            {"previous": F.lead("latest").over(newest_first), "age": F.row_number().over(newest_first)}
+        return (
+            quotes.withColumn("previous", F.lead("latest").over(newest_first))
+            .withColumn("age", F.row_number().over(newest_first))
+            .where(F.col("age") == 1)
         )
-        return ranked.where(F.col("age") == 1)
 
 
 class MarketActivity:
@@ -163,7 +164,9 @@ class MarketActivity:
     def writers(self) -> list[DataStreamWriter]:
         euro_bars = self._inbox.bars().where(is_sound() & (F.col("currency") == "EUR"))
         step = F.floor(bar_minute() / self._step_minutes) * self._step_minutes
-        rows = euro_bars.select(step.alias("step"), "security_type", "isin", turnover().alias("euros"))
+        rows = euro_bars.select(
+            step.alias("step"), "security_type", "isin", turnover().alias("turnover")
+        )
         return [for_each_batch(rows, self._folder, self._update)]
 
     def result(self) -> DataFrame:
@@ -173,25 +176,29 @@ class MarketActivity:
         if self._windows.has_applied(batch):
             return
         per_step = bars.groupBy("step", "security_type", "isin").agg(
-            F.count("*").alias("bar_count"), F.sum("euros").alias("turnover")
+            F.count("*").alias("bar_count"), F.sum("turnover").alias("turnover")
         )
         with cached(per_step):
             self._steps.append(per_step, batch)
-            touched = self._in_windows(per_step.select("step").distinct()).select("start").distinct()
-            covered = F.explode(F.array(*(F.col("start") + offset for offset in self._offsets)))
-            days = self._steps.partitions_of(touched.select(covered.alias("step")))
-            # One row per step of the days in the batch, so the calendar bounds the broadcast.
-            rows = self._in_windows(self._steps.read(days)).join(F.broadcast(touched), "start")
-            per_security = rows.groupBy("start", "security_type", "isin").agg(
-                F.sum("bar_count").alias("bar_count"), F.sum("turnover").alias("turnover")
-            )
-            windows = per_security.groupBy("start", "security_type").agg(
+            windows = self._count_windows(per_step.select("step").distinct())
+            self._windows.upsert(windows, ["window_start", "security_type"], batch)
+
+    def _count_windows(self, changed_steps: DataFrame) -> DataFrame:
+        """The figures of every window that covers one of the steps."""
+        touched = lookup_table(self._in_windows(changed_steps).select("start").distinct())
+        covered = F.explode(F.array(*(F.col("start") + offset for offset in self._offsets)))
+        days = self._steps.partitions_of(touched.select(covered.alias("step")))
+        return (
+            self._in_windows(self._steps.read(days))
+            .join(touched, "start")
+            .groupBy("start", "security_type")
+            .agg(
                 F.sum("bar_count").alias("bar_count"),
                 F.sum("turnover").alias("turnover_eur"),
-                F.count("*").alias("securities"),
+                F.count_distinct("isin").alias("securities"),
             )
-            windows = windows.withColumn("window_start", minute_timestamp(F.col("start")))
-            self._windows.upsert(windows, ["window_start", "security_type"], batch)
+            .withColumn("window_start", minute_timestamp(F.col("start")))
+        )
 
     def _in_windows(self, steps: DataFrame) -> DataFrame:
         starts = F.array(*(F.col("step") - offset for offset in self._offsets))

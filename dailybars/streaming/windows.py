@@ -137,4 +137,5 @@ def _raise_alerts(
             anchor = price
     state.update((anchor,))
     if alerts:
-        yield pd.DataFrame(alerts, columns=["isin", "minute", "direction", "price", "reference_price"])
+        columns = ["isin", "minute", "direction", "price", "reference_price"]
+        yield pd.DataFrame(alerts, columns=columns)

@@ -110,21 +110,33 @@ def write_odd_history(folder: Path) -> Path:
 def _odd_bars() -> list[dict]:
     chance = random.Random(7)
     # The last two sort one way by code point and the other way in UTF-16.
-    isins = ["XX0000000001", "XX0000000002", "xx0000000002", " XX1 ", "", "NA", "￮", "\U0001f4c8"]
+    isins = [
+        "XX0000000001",
+        "XX0000000002",
+        "xx0000000002",
+        " XX1 ",
+        "",
+        "NA",
+        "\uffee",
+        "\U0001f4c8",
+    ]
     bars = []
     for number, isin in enumerate(isins):
         price = 10.0 + number
         for day in weekdays(70, date(2021, 12, 29)):
             for _ in range(chance.choice([0, 1, 2, 3, 4, 5, 6])):
                 price = round(price * math.exp(chance.gauss(0, 0.015)), 3)
+                hour, minute = chance.choice([8, 9, 9 + number]), chance.choice([0, 1, 30, 31, 59])
                 bars.append(
                     timely_bar(
                         day,
-                        f"{chance.choice([8, 9, 9 + number])  :02d}:{chance.choice([0, 1, 30, 31, 59]):02d}",
+                        f"{hour:02d}:{minute:02d}",
                         price,
                         chance.choice([0, 1, 5, 20, 400]),
                         isin,
-                        minutes_late=chance.choice([-90, 0, 0.001, 3, 61, 120, 120.001, 3000, 50000]),
+                        minutes_late=chance.choice(
+                            [-90, 0, 0.001, 3, 61, 120, 120.001, 3000, 50000]
+                        ),
                         end_price=round(price * chance.uniform(0.99, 1.01), 3),
                         min_price=round(price * 0.992, 3),
                         max_price=round(price * 1.008, 3),
@@ -136,34 +148,72 @@ def _odd_bars() -> list[dict]:
                     )
                 )
     bars += [timely_bar(day, "12:00", 0.1, 0, "CONSTANT", security_id=None) for day in weekdays(64)]
-    bars += [timely_bar(day, "12:00", 2.0**n, 1, "DOUBLING", security_id=None) for n, day in enumerate(weekdays(45))]
+    bars += [
+        timely_bar(day, "12:00", 2.0**n, 1, "DOUBLING", security_id=None)
+        for n, day in enumerate(weekdays(45))
+    ]
 
     oddities = [{name: None} for name in BAR_ARROW_SCHEMA.names[:-1]]
     prices = (math.nan, math.inf, -math.inf, 0.0, -3.0, 1000.0, 0.1 + 0.2)
     oddities += [{name: value} for name in PRICE_COLUMNS for value in prices]
     oddities += [{"traded_volume": value} for value in (-5, 2**40)]
-    oddities += [{"bar_time": time} for time in ("9.05", "24:00", "09:60", "09:05:00", "09:05\n", "", "٠٩:٠٥")]
+    oddities += [
+        {"bar_time": time}
+        for time in ("9.05", "24:00", "09:60", "09:05:00", "09:05\n", "", "٠٩:٠٥")
+    ]
     oddities += [
         {"trade_date": day}
-        for day in ("14.02.2022", "2022-02-30", "2022-02-1", "2022-02-10 ", "2022-02-10\n", "a/b=c", "", "2031-05-05")
+        for day in (
+            "14.02.2022",
+            "2022-02-30",
+            "2022-02-1",
+            "2022-02-10 ",
+            "2022-02-10\n",
+            "a/b=c",
+            "",
+            "2031-05-05",
+        )
     ]
     oddities += [
         {"security_desc": text}
-        for text in ('A, "B"', " ", "\n", "a\r\nb", "a\rb", "\\", '\\"', '"', '""', "#", "null", "é" * 5000, "\0x")
+        for text in (
+            'A, "B"',
+            " ",
+            "\n",
+            "a\r\nb",
+            "a\rb",
+            "\\",
+            '\\"',
+            '"',
+            '""',
+            "#",
+            "null",
+            "é" * 5000,
+            "\0x",
+        )
     ]
     oddities += [{"bar_time": "00:00", "start_price": price} for price in (0.0, math.inf)]
     bars += [{**chance.choice(bars[:1000]), **oddity} for oddity in oddities for _ in range(2)]
-    bars += [{**row, "delivered_at": row["delivered_at"] + timedelta(days=40)} for row in bars[:1000:25]]
+    bars += [
+        {**row, "delivered_at": row["delivered_at"] + timedelta(days=40)} for row in bars[:1000:25]
+    ]
     bars += bars[::30]
 
-    night = [("2022-03-26", "23:45"), ("2022-03-27", "00:15"), ("2022-03-27", "02:30"), ("2022-03-27", "03:01")]
+    night = [
+        ("2022-03-26", "23:45"),
+        ("2022-03-27", "00:15"),
+        ("2022-03-27", "02:30"),
+        ("2022-03-27", "03:01"),
+    ]
     bars += [timely_bar(day, time, 50.0 + 3 * n) for n, (day, time) in enumerate(night)]
     bars.append(bar("1969-12-31", "23:59", isin="XX0000000002"))
     chance.shuffle(bars)
     return bars
 
 
-def _line(day: str, time: str = "09:00", price: str = "10", volume: str = "1", isin: str = "XX1") -> str:
+def _line(
+    day: str, time: str = "09:00", price: str = "10", volume: str = "1", isin: str = "XX1"
+) -> str:
     return f"{isin},XX,{day},{time},{price},{price},1,99,{volume}"
 
 
@@ -172,25 +222,52 @@ def _odd_feed() -> dict[str, list]:
     feed = {}
     for number, day in enumerate(weekdays(18, date(2022, 3, 30))):
         delivered = datetime.fromisoformat(day) + timedelta(hours=9, seconds=number * 1.5 - 5.25)
-        lines = [_line(day, "08:10", f"{10 + number}.575"), _line(day, "08:20", "7", isin='"X, ""2"" "')]
+        lines = [
+            _line(day, "08:10", f"{10 + number}.575"),
+            _line(day, "08:20", "7", isin='"X, ""2"" "'),
+        ]
         feed[f"{day}/{day}_BARS_08.csv"] = [delivered, HEADER, *lines]
 
     day = "2022-04-11"
-    decimals = ("+1.", "-.5", "1e2", "1E-2", " 3 ", '" 4"', "1e999", "0", '"12,5"', "inf", "1d", "0x1p3", ".", " ", " NA", "\t1", '"NA"', "")
-    integers = ("+7", "-7", "007", "7.0", " 7.0 ", "7.00", "7.", "7.5", "1e3", "8 pcs", "9223372036854775808", "٧", "#N/A N/A")
-    broken = ['X"1', '"X"1', '"X1', ' "X1"', '"X1" ', '"""', '""""', '""', "#X", "X\r1", "X 1"]
+    decimals = ["+1.", "-.5", "1e2", "1E-2", " 3 ", '" 4"', "1e999", "0", '"NA"', ""]
+    decimals += ['"12,5"', "inf", "1d", "0x1p3", ".", " ", " NA", "\t1"]
+    integers = ["+7", "-7", "007", "7.0", " 7.0 ", "#N/A N/A"]
+    integers += ["7.00", "7.", "7.5", "1e3", "8 pcs", "9223372036854775808", "٧"]
+    broken = ['X"1', '"X"1', '"X1', ' "X1"', '"X1" ', '"""', '""""', '""', "#X", "X\r1", "X\u20281"]
     odd_files = {
-        f"{day}/{day}_BARS_09.csv": [HEADER, *(_line(day, price=text, isin="NUMBERS") for text in decimals)],
+        f"{day}/{day}_BARS_09.csv": [
+            HEADER, *(_line(day, price=text, isin="NUMBERS") for text in decimals)
+        ],
         f"{day}/{day}_BARS_10.csv": [HEADER, *(_line(day, volume=text) for text in integers)],
         f"{day}/{day}_BARS_11.csv": [HEADER, *(_line(day, isin=text) for text in broken)],
-        f"{day}/{day}_BARS_12.csv": [HEADER, "", " ", ",", "XX1,XX", HEADER, HEADER, _line(day) + ",", _line(day) + "\r"],
+        f"{day}/{day}_BARS_12.csv": [
+            HEADER,
+            "",
+            " ",
+            ",",
+            "XX1,XX",
+            HEADER,
+            HEADER,
+            _line(day) + ",",
+            _line(day) + "\r",
+        ],
         f"{day}/{day}_BARS_13.csv": [HEADER, "", ""],
         f"{day}/{day}_BARS_14.csv": [HEADER],
         f"{day}/no header.csv": ["", "", "text", "a,b"],
-        f"{day}/deep/er/100% [a+b] {{ü}}*.csv": [HEADER, _line("2022-04-04"), _line("11.04.2022"), _line("31.03.2022")],
-        f"{day}/part=1/quoted.txt": [",".join(f'"{name}"' for name in HEADER.split(",")), _line(day)],
+        f"{day}/deep/er/100% [a+b] {{ü}}*.csv": [
+            HEADER,
+            _line("2022-04-04"),
+            _line("11.04.2022"),
+            _line("31.03.2022"),
+        ],
+        f"{day}/part=1/quoted.txt": [
+            ",".join(f'"{name}"' for name in HEADER.split(",")), _line(day)
+        ],
         f"{day}_resend/twice.csv": [f'{HEADER},StartPrice,"a,""b""",', _line(day) + ",text,1,2"],
-        f"{day}.csv": ["isin," + ",".join(reversed(HEADER.split(","))), f"x,5,9,1,3,4,10:00,{day},XX,XX3"],
+        f"{day}.csv": [
+            "isin," + ",".join(reversed(HEADER.split(","))),
+            f"x,5,9,1,3,4,10:00,{day},XX,XX3",
+        ],
         "2022-04-31/no_such_day.csv": [HEADER, _line(day)],
         "2022-04-25/future.csv": [HEADER, _line("2022-04-25")],
         "staging/waiting.csv": [HEADER, _line(day)],
@@ -202,11 +279,26 @@ def _odd_feed() -> dict[str, list]:
 
 
 def _odd_ledger() -> list[tuple]:
-    rows = [(f"2022-04-{day:02d}", f"2022-04-{day:02d} 190000") for day in (1, 1, 2, 4, 5, 6, 8, 11)]
-    rows += [("2022-04-03 00:00:00", None), ("2022-04-12T08", "2022-04-12 08:00:00"), ("2021-09-02", "x")]
+    rows = [
+        (f"2022-04-{day:02d}", f"2022-04-{day:02d} 190000") for day in (1, 1, 2, 4, 5, 6, 8, 11)
+    ]
+    rows += [
+        ("2022-04-03 00:00:00", None),
+        ("2022-04-12T08", "2022-04-12 08:00:00"),
+        ("2021-09-02", "x"),
+    ]
     stamps = ("2022-04-13 240000", "2022-04-13 08:0000", "2022-02-30 080000", " 2022-04-13 080000")
     rows += [("2022-04-13", stamp) for stamp in stamps]
-    texts = (None, "", "NA", " 2022-04-07", "2022-4-7", "2022-04-31", 'see "note",\nnext line', "a\r\nb")
+    texts = (
+        None,
+        "",
+        "NA",
+        " 2022-04-07",
+        "2022-4-7",
+        "2022-04-31",
+        'see "note",\nnext line',
+        "a\r\nb",
+    )
     return rows + [(text, text) for text in texts]
 
 

@@ -31,7 +31,11 @@ def test_worked_example(frame):
             id="previous opening of any age",
         ),
         pytest.param(
-            [bar(DAY, "08:00", 1.0, mnemonic=None), bar(DAY, end_price=math.nan), bar(DAY, price=5.0)],
+            [
+                bar(DAY, "08:00", 1.0, mnemonic=None),
+                bar(DAY, end_price=math.nan),
+                bar(DAY, price=5.0),
+            ],
             (5.0, 5.0, 1, None),
             id="columns that are never reported still drop a bar",
         ),
@@ -74,7 +78,8 @@ def test_an_absent_column_is_an_error(frame):
 
 def test_any_columns_can_play_the_roles(spark):
     quotes = spark.sql(
-        "SELECT * FROM VALUES ('a', DATE '2022-01-03', 2, 4.0D, 1L), ('a', DATE '2022-01-04', 9, 5.0D, 2L)"
+        "SELECT * FROM VALUES"
+        " ('a', DATE '2022-01-03', 2, 4.0D, 1L), ('a', DATE '2022-01-04', 9, 5.0D, 2L)"
         " AS quotes (`sym.bol`, day, tick, price, size)"
     )
     roles = ColumnRoles("sym.bol", "day", "tick", "price", "price", "price", "size")

@@ -48,7 +48,9 @@ def split_by_hand(line: str) -> list[str] | None:
 def test_every_short_line_is_split_as_by_hand(spark):
     lines = ["".join(text) for size in range(9) for text in product('a,"', repeat=size)]
     line = F.col("line")
-    fields = F.when(csv_text.is_well_quoted(csv_text.split_cells(line)), csv_text.header_names(line))
+    fields = F.when(
+        csv_text.is_well_quoted(csv_text.split_cells(line)), csv_text.header_names(line)
+    )
     split = spark.createDataFrame(pa.table({"line": lines})).select(line, fields)
     assert dict(split.collect()) == {line: split_by_hand(line) for line in lines}
 
@@ -60,26 +62,37 @@ def test_each_file_binds_its_own_header_and_other_dates_stay_unread(spark, tmp_p
         "2022-04-02/c.csv": ["ISIN", "C"],
     }
     bars = extract_dates(spark, write_files(tmp_path, files), ["2022-03-31", DAY])
-    assert rows(bars, "traded_volume", "isin", "mnemonic") == [(1, "A", None), (2, " B", None), (3, None, None)]
+    assert rows(bars, "traded_volume", "isin", "mnemonic") == [
+        (1, "A", None),
+        (2, " B", None),
+        (3, None, None),
+    ]
     assert len(bars.inputFiles()) == 2
 
 
 def test_byte_order_mark_windows_line_ends_and_compression(spark, tmp_path):
     write_files(tmp_path, {f"{DAY}/windows.csv": ["\ufeff" + HEADER, GOOD, ""]}, "\r\n")
     (tmp_path / DAY / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD}".encode()))
-    assert rows(extract_dates(spark, str(tmp_path), [DAY]), "isin", "traded_volume") == [("XX1", 5)] * 2
+    bars = extract_dates(spark, str(tmp_path), [DAY])
+    assert rows(bars, "isin", "traded_volume") == [("XX1", 5)] * 2
 
 
-def test_a_large_file_is_read_by_many_tasks_and_without_a_broadcast(spark, tmp_path, settings, monkeypatch):
+def test_a_large_file_is_read_by_many_tasks_and_without_a_broadcast(
+    spark, tmp_path, settings, monkeypatch
+):
     files = {
         f"{DAY}/large.csv": ["TradedVolume,ISIN", *(f"{number},L" for number in range(3000))],
         f"{DAY}/small.csv": ["ISIN,TradedVolume", "S,7"],
     }
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 1)
-    with settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         feed = Feed.from_folder(spark, write_files(tmp_path, files))
         assert feed.lines.select(F.spark_partition_id()).distinct().count() > 8
-        assert rows(feed.bars(), "isin", "traded_volume") == [*(("L", n) for n in range(3000)), ("S", 7)]
+        assert rows(feed.bars(), "isin", "traded_volume") == [
+            *(("L", n) for n in range(3000)), ("S", 7)
+        ]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -94,7 +107,9 @@ def test_an_export_can_serve_as_a_source(spark, frame, tmp_path, file_format):
     bars = frame([bar(DAY, price=0.1 + 0.2, security_desc=' "A", b '), bar("2022-04-04")])
     export_bars(bars, str(tmp_path / "export"), file_format)
     extracted = extract_dates(spark, str(tmp_path / "export"), [DAY], file_format)
-    assert rows(extracted, *BAR_COLUMNS) == rows(bars.where(F.col("trade_date") == DAY), *BAR_COLUMNS)
+    assert rows(extracted, *BAR_COLUMNS) == rows(
+        bars.where(F.col("trade_date") == DAY), *BAR_COLUMNS
+    )
 
 
 def test_an_unknown_source_format_is_rejected(spark, tmp_path):
@@ -110,11 +125,16 @@ def test_conversion_accounts_for_every_line_and_can_be_repeated(spark, tmp_path)
         GOOD + ",": "too_many_fields",
         GOOD.replace("09:00", "9.00"): "unsound_bar",
     }
-    source = write_files(tmp_path / "in", {"a.csv": [HEADER, GOOD, "", GOOD, *rejected], "b.csv": [HEADER]})
+    source = write_files(
+        tmp_path / "in", {"a.csv": [HEADER, GOOD, "", GOOD, *rejected], "b.csv": [HEADER]}
+    )
     converted = ConvertedFeed(spark, str(tmp_path / "out"))
     for _ in range(2):
         converted.load(source)
-        assert rows(converted.balance()) == [("a.csv", 8, 1, 4, 1, 2, 10), ("b.csv", 0, 0, 0, 0, 0, 0)]
+        assert rows(converted.balance()) == [
+            ("a.csv", 8, 1, 4, 1, 2, 10),
+            ("b.csv", 0, 0, 0, 0, 0, 0),
+        ]
         assert rows(converted.quarantine(), "line_text", "reason") == sorted(rejected.items())
     assert (tmp_path / "out" / "bars" / f"trade_date={DAY}").is_dir()
 
@@ -129,14 +149,18 @@ def test_restored_files_are_the_captured_ones_byte_for_byte(spark, odd_dir, tmp_
     tables, folder = load_feed_tables(spark, str(odd_dir)), tmp_path / "source"
     replay, noon = FeedReplay(*tables, str(folder)), datetime(2022, 4, 11, 12)
     replay.deliver(until=noon)
-    assert set(snapshot(folder)) == {file["file_key"] for file in files if file["delivered_at"] <= noon}
+    assert set(snapshot(folder)) == {
+        file["file_key"] for file in files if file["delivered_at"] <= noon
+    }
     replay.deliver()
     assert snapshot(folder) == {key: text.encode() for key, text in expected.items()}
     from_folder, from_tables = Feed.from_folder(spark, str(folder)), Feed.from_tables(*tables)
     assert rows(feed_schemas(from_folder)) == rows(feed_schemas(from_tables))
 
 
-@pytest.mark.parametrize("key", ["../outside.csv", "/absolute.csv", "a//b.csv", "a/_hidden.csv", "c:d.csv"])
+@pytest.mark.parametrize(
+    "key", ["../outside.csv", "/absolute.csv", "a//b.csv", "a/_hidden.csv", "c:d.csv"]
+)
 def test_keys_that_cannot_be_restored_are_refused(spark, tmp_path, key):
     file = {"file_key": key, "header_line": HEADER, "delivered_at": datetime(2022, 4, 1)}
     files = spark.createDataFrame(pa.Table.from_pylist([file], SCHEMAS["feed_files"]))

@@ -60,7 +60,9 @@ def test_a_failed_write_keeps_the_earlier_files(spark, tmp_path):
     write_files(spark.range(3), str(tmp_path / "table"), "parquet")
     before = snapshot(tmp_path)
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        write_files(spark.range(3).select(1 / (F.col("id") - 2)), str(tmp_path / "table"), "parquet")
+        write_files(
+            spark.range(3).select(1 / (F.col("id") - 2)), str(tmp_path / "table"), "parquet"
+        )
     assert snapshot(tmp_path) == before
 
 

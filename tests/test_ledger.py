@@ -33,7 +33,9 @@ def test_planned_dates(spark, tmp_path, has_ledger, first_day, run_day, days_to_
     ]
 
 
-@pytest.mark.parametrize("first_date", ["2022-04-17", "3000-12-30", "2022-02-30", "2022-4-1", "20220401"])
+@pytest.mark.parametrize(
+    "first_date", ["2022-04-17", "3000-12-30", "2022-02-30", "2022-4-1", "20220401"]
+)
 def test_a_future_or_malformed_first_date_is_rejected(spark, tmp_path, first_date):
     with pytest.raises(DateRangeError):
         plan_dates(read_ledger(spark, str(tmp_path / "absent")), first_date, NOON.date())

@@ -92,7 +92,9 @@ def test_leading_factor_is_the_first_singular_vector(spark, history, max_gram_da
     found = result(leading_factor(load_bars(spark, history), max_gram_days=max_gram_days), "isin")
     assert found.index.equals(vectors.index)
     np.testing.assert_allclose(found["loading"], loadings, atol=1e-8)
-    np.testing.assert_allclose(found["explained_share"], loadings**2 / (vectors**2).sum(axis=1), atol=1e-8)
+    np.testing.assert_allclose(
+        found["explained_share"], loadings**2 / (vectors**2).sum(axis=1), atol=1e-8
+    )
 
 
 def close_pairs(vectors: pd.DataFrame) -> dict[tuple[str, str], float]:
@@ -104,7 +106,9 @@ def close_pairs(vectors: pd.DataFrame) -> dict[tuple[str, str], float]:
 
 def test_correlated_pairs_equal_the_search_over_all_pairs(spark, history):
     found = result(forecasts.approx_correlated_pairs(spark, history), "isin_a", "isin_b")
-    assert found["correlation"].to_dict() == pytest.approx(close_pairs(centred_returns(history, 30)))
+    assert found["correlation"].to_dict() == pytest.approx(
+        close_pairs(centred_returns(history, 30))
+    )
 
 
 def test_no_pair_is_lost_when_a_third_of_the_market_shares_a_bucket(frame):
@@ -121,7 +125,12 @@ def test_no_pair_is_lost_when_a_third_of_the_market_shares_a_bucket(frame):
 
 def test_volume_forecast_holds_up_against_a_plain_regression(spark, history):
     volume = np.log1p(days_of(history)["total_volume"])
-    columns = {"true": volume, "one": 1.0, "last": earlier_mean(volume, 1), "five": earlier_mean(volume, 5)}
+    columns = {
+        "true": volume,
+        "one": 1.0,
+        "last": earlier_mean(volume, 1),
+        "five": earlier_mean(volume, 5),
+    }
     training, held_out = split(pd.DataFrame(columns))
     plain = held_out.iloc[:, 1:] @ np.linalg.lstsq(training.iloc[:, 1:], training["true"])[0]
 
@@ -135,21 +144,26 @@ def test_volume_forecast_holds_up_against_a_plain_regression(spark, history):
 def test_large_move_forecast_holds_up_against_the_recent_range(spark, history):
     days = days_of(history)
     ranges = days["high_price"] / days["low_price"]
-    training, held_out = split(pd.DataFrame({"large": ranges > 1.03, "five": earlier_mean(ranges, 5)}))
+    training, held_out = split(
+        pd.DataFrame({"large": ranges > 1.03, "five": earlier_mean(ranges, 5)})
+    )
     large = held_out["large"]
 
     found = result(forecasts.large_move_forecast(spark, history), *KEYS)
     probability = found["probability"]
     assert found["large_move"].equals(large) and probability.between(0, 1).all()
     assert area_under_curve(probability, large) >= area_under_curve(held_out["five"], large) - 0.03
-    assert ((probability - large) ** 2).mean() <= 1.01 * ((training["large"].mean() - large) ** 2).mean()
+    constant_error = ((training["large"].mean() - large) ** 2).mean()
+    assert ((probability - large) ** 2).mean() <= 1.01 * constant_error
 
 
 @pytest.mark.parametrize("forecast", [forecast_volume, forecast_large_moves])
 def test_a_forecast_ignores_its_own_day_and_all_later_ones(spark, data_root, forecast):
     bars = load_bars(spark, str(data_root / "sf0.001"))
     factor = F.when(F.col("trade_date") >= "2022-03-10", 3).otherwise(1)
-    altered = bars.withColumns({name: F.col(name) * factor for name in ("traded_volume", "max_price")})
+    altered = bars.withColumns(
+        {name: F.col(name) * factor for name in ("traded_volume", "max_price")}
+    )
 
     def forecasts_up_to_the_change(source):
         scored = forecast(source, SPLIT).where(F.col("trade_date") <= "2022-03-10")
@@ -160,7 +174,8 @@ def test_a_forecast_ignores_its_own_day_and_all_later_ones(spark, data_root, for
 
 def test_a_market_that_never_varies(frame):
     bars = frame(bar(day) for day in weekdays(45))
-    assert rows(forecast_volume(bars, SPLIT), "predicted_log_volume") == [(pytest.approx(np.log(2)),)] * 4
+    predicted = rows(forecast_volume(bars, SPLIT), "predicted_log_volume")
+    assert predicted == [(pytest.approx(np.log(2)),)] * 4
     assert forecast_large_moves(bars, SPLIT).isEmpty()
     assert unusual_days(bars, SPLIT).isEmpty()
     assert rows(leading_factor(bars), "loading", "explained_share") == [(0.0, None)]
@@ -202,7 +217,10 @@ def test_volatility_fits_are_the_best_on_the_grid(spark, history):
     assert fits.index.equals(series.index)
     for fit, returns in zip(fits.itertuples(), series):
         assert min(fit.alpha, fit.beta) >= 0 and fit.alpha + fit.beta <= 0.98
-        assert (fit.observations, fit.long_run_variance) == (len(returns), pytest.approx(np.mean(returns**2)))
+        assert (fit.observations, fit.long_run_variance) == (
+            len(returns),
+            pytest.approx(np.mean(returns**2)),
+        )
         own = likelihood_and_volatility(returns, fit.alpha, fit.beta)
         assert (fit.log_likelihood, fit.next_volatility) == pytest.approx(own)
         assert fit.log_likelihood >= likelihood_and_volatility(returns, *grid)[0].max() - 1e-9
@@ -235,8 +253,14 @@ def test_clusters_are_settled_and_close_to_the_best_of_many_starts(spark, histor
 
 def test_fewer_distinct_profiles_than_clusters(frame):
     sizes = {"A": ("08:00", 50), "B": ("08:30", 70), "C": ("23:59", 50), "RARE": ("12:00", 49)}
-    bars = frame(bar(time=time, isin=isin) for isin, (time, count) in sizes.items() for _ in range(count))
-    assert rows(profile_clusters(bars)) == [("A", 50, "A", 0.0), ("B", 70, "A", 0.0), ("C", 50, "C", 0.0)]
+    bars = frame(
+        bar(time=time, isin=isin) for isin, (time, count) in sizes.items() for _ in range(count)
+    )
+    assert rows(profile_clusters(bars)) == [
+        ("A", 50, "A", 0.0),
+        ("B", 70, "A", 0.0),
+        ("C", 50, "C", 0.0),
+    ]
 
 
 def test_direction_forecast_learns_a_trend_and_relearns_when_it_turns(frame):
@@ -248,16 +272,22 @@ def test_direction_forecast_learns_a_trend_and_relearns_when_it_turns(frame):
             for hour in range(8, 16):
                 price = 100 * np.exp(random.normal(0, 0.01))
                 hint = 0.01 * drift * (1 if number < 6 else -1) + random.normal(0, 0.004)
-                bars.append(bar(day, f"{hour:02d}:00", price, isin=isin, start_price=price / (1 + hint)))
+                bars.append(
+                    bar(day, f"{hour:02d}:00", price, isin=isin, start_price=price / (1 + hint))
+                )
                 bars.append(bar(day, f"{hour:02d}:20", price * (1 + 0.002 * drift), isin=isin))
     bars += [bar(days[4], "9.05"), bar(days[4], price=0.0), bar(None), bars[100]]
 
-    found = result(forecast_direction(frame(bars), training_days=3), *KEYS, "bar_time").reset_index()
+    found = result(
+        forecast_direction(frame(bars), training_days=3), *KEYS, "bar_time"
+    ).reset_index()
     assert sorted(set(found["trade_date"])) == days[3:]
     assert (found["trained_through"] < found["trade_date"]).all()
     assert found["rose"].isna().equals(found["bar_time"].str.endswith(":20"))
     judged = found.dropna()
-    accuracy = ((judged["probability"] > 0.5) == judged["rose"]).groupby(judged["trade_date"]).mean()
+    accuracy = (
+        (judged["probability"] > 0.5) == judged["rose"]
+    ).groupby(judged["trade_date"]).mean()
     assert accuracy[days[3:6] + days[9:]].min() > 0.85
     assert accuracy[days[6]] < 0.15
 

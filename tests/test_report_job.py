@@ -29,7 +29,10 @@ EVENING = datetime(2021, 4, 20, 19)
 @pytest.fixture
 def config(tmp_path):
     files = {
-        f"{day}/{day}_BARS_{time[:2]}.csv": [HEADER, ",".join(map(str, ["XX1", "XX", day, time, *rest]))]
+        f"{day}/{day}_BARS_{time[:2]}.csv": [
+            HEADER,
+            ",".join(map(str, ["XX1", "XX", day, time, *rest])),
+        ]
         for day, time, *rest in WORKED_BARS
     }
     source = SourceConfig(write_files(tmp_path / "source", files), "2021-04-17")
@@ -45,13 +48,20 @@ def with_target(config, **changes):
 
 
 def test_first_run_publishes_and_records(spark, config, tmp_path):
-    write_files(tmp_path / "source", {"2021-04-19/z.csv": [HEADER, "AA1,A,2021-04-19,09:00,1,1,1,1,1"]})
+    write_files(
+        tmp_path / "source", {"2021-04-19/z.csv": [HEADER, "AA1,A,2021-04-19,09:00,1,1,1,1,1"]}
+    )
     result = run_report_job(spark, config, EVENING)
 
     assert result.report_key == "report1/daily_report1_20210420_190000.parquet"
     assert result.dates_read == tuple(f"2021-04-{day}" for day in range(16, 21))
     published = pq.read_table(tmp_path / "target" / result.report_key)
-    assert published.column_names == ["ISIN", "Date", *REPORT_COLUMNS[2:-1], "change_prev_closing_%"]
+    assert published.column_names == [
+        "ISIN",
+        "Date",
+        *REPORT_COLUMNS[2:-1],
+        "change_prev_closing_%",
+    ]
     in_file_order = [tuple(row.values()) for row in published.to_pylist()]
     assert in_file_order == [("AA1", "2021-04-19", 1, 1, 1, 1, 1, None), *WORKED_REPORT]
     assert rows(read_ledger(spark, config.target.ledger_path)) == [
@@ -72,6 +82,17 @@ def test_rerun_writes_nothing_and_resumed_run_repeats_its_look_back_day(spark, c
     assert rows(report, *REPORT_COLUMNS) == [(*WORKED_REPORT[1][:-1], None), WORKED_REPORT[2]]
 
 
+def test_a_late_file_is_picked_up_by_redoing_its_date(spark, config, tmp_path):
+    run_report_job(spark, config, EVENING)
+    late_lines = [HEADER, "XX1,XX,2021-04-19,08:30,23,23,23,23,14"]
+    write_files(tmp_path / "source", {"2021-04-19/late/extra.csv": late_lines})
+
+    redone = run_report_job(spark, config, EVENING.replace(hour=21), redo_from="2021-04-19")
+    report = read_reports(spark, config.target, [redone.report_key])
+    volumes = rows(report, "trade_date", "daily_traded_volume")
+    assert volumes == [("2021-04-18", 10286), ("2021-04-19", 3586 + 14)]
+
+
 def test_days_without_files_are_recorded_without_a_report_in_any_format(spark, config, tmp_path):
     idle = with_target(with_source(config, first_date="2021-05-01"), report_format="orc")
     result = run_report_job(spark, idle, datetime(2021, 5, 1))
@@ -110,7 +131,9 @@ def test_other_columns_names_and_format(spark, tmp_path):
     roles = ColumnRoles("ticker", "date", "time", "px.last", "px.last", "px.last", "qty")
     columns = ("ticker", "date", "time", "px.last", "qty")
     source = SourceConfig(write_files(tmp_path / "in", files), "2021-04-20", columns, roles)
-    target = TargetConfig(str(tmp_path / "out"), "done", "r", "%Y/%d", "csv", MeasureNames(*"oclhvp"))
+    target = TargetConfig(
+        str(tmp_path / "out"), "done", "r", "%Y/%d", "csv", MeasureNames(*"oclhvp")
+    )
 
     assert run_report_job(spark, JobConfig(source, target), EVENING).report_key == "r2021/20.csv"
     assert list_reports(spark, target) == ["r2021/20.csv"]

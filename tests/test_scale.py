@@ -53,7 +53,9 @@ def data_dir(data_root) -> str:
         (analytics.approx_bar_size_quantiles, 1),
     ],
 )
-def test_bars_are_scanned_once_and_folded_before_the_first_shuffle(spark, data_dir, plan_of, query, shuffles):
+def test_bars_are_scanned_once_and_folded_before_the_first_shuffle(
+    spark, data_dir, plan_of, query, shuffles
+):
     plan = plan_of(query(spark, data_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
     assert "partial_" in plan.rpartition("Exchange")[2]
@@ -78,7 +80,9 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, settings,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    skewed = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999))
+    skewed = spark.range(60_000).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
+    )
     with settings(small_limits):
         joined = join_per_key(skewed, skewed.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
@@ -91,13 +95,20 @@ def test_running_totals_continue_across_slices(spark, settings):
         totals = with_running_totals(numbers, ["group"], [F.desc("id")], {"id": F.col("id")})
         found = rows(totals, "id", "running_id", "total_id")
     groups = [range(2500), range(2500, 3000, 2), range(2501, 3000, 2)]
-    assert found == sorted((n, sum(own[at:]), sum(own)) for own in groups for at, n in enumerate(own))
+    assert found == sorted(
+        (n, sum(own[at:]), sum(own)) for own in groups for at, n in enumerate(own)
+    )
 
 
 def test_medians_are_exact_across_slices(spark, settings):
     chance = random.Random(1)
-    values = {size: [chance.randint(0, size // 2) / 4 for _ in range(size)] for size in (*range(1, 30), 4000)}
-    table = pa.Table.from_pylist([{"size": size, "value": v} for size, own in values.items() for v in own])
+    values = {
+        size: [chance.randint(0, size // 2) / 4 for _ in range(size)]
+        for size in (*range(1, 30), 4000)
+    }
+    table = pa.Table.from_pylist(
+        [{"size": size, "value": v} for size, own in values.items() for v in own]
+    )
     with settings(KEEP_PARTITIONS):
         found = rows(exact_medians(spark.createDataFrame(table), ["size"], "value"))
     assert found == [(size, statistics.median(own), size) for size, own in values.items()]
@@ -106,7 +117,9 @@ def test_medians_are_exact_across_slices(spark, settings):
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(2).sample(range(1000), 500)
     chain, hub, ring = nodes[:200], nodes[200:490], nodes[490:499]
-    links = [*zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(ring, ring[1:] + ring[:1])]
+    links = [
+        *zip(chain, chain[1:]), *((max(hub), node) for node in hub), *zip(ring, ring[1:] + ring[:1])
+    ]
     links += [(nodes[-1], nodes[-1]), links[0]]
     edges = spark.createDataFrame(pa.table(dict(zip("ab", zip(*links)))))
     expected = [(node, min(own)) for own in (chain, hub, ring) for node in own if node != min(own)]

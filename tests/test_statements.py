@@ -33,12 +33,14 @@ def folders(data_root, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The selected cases, run side by side, since on small tables each mostly waits for planning."""
+    """The selected cases, run side by side: on small tables each mostly waits for planning."""
 
     def run(history, name):
         return QUERIES[name](spark, str(folders[history])).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(6)
     yield {(case["history"], case["name"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)

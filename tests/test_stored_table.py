@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailybars.sources.storage import Storage
-from dailybars.sources.table import StoredTable, by_day
+from dailybars.sources.table import StoredTable, by_trade_date
 from tests.compare import rows, snapshot
 from tests.made_up import bar
 
@@ -12,7 +12,7 @@ MONDAY, TUESDAY, WEDNESDAY = "2022-01-03", "2022-01-04", "2022-01-05"
 @pytest.fixture
 def table(spark, tmp_path):
     schema = "trade_date string, isin string, traded_volume bigint"
-    return StoredTable(spark, str(tmp_path), schema, by_day(F.col("trade_date")))
+    return StoredTable(spark, str(tmp_path), schema, by_trade_date())
 
 
 @pytest.fixture
@@ -31,7 +31,9 @@ def add_up(stored, incoming):
 
 def test_upsert_rewrites_only_the_touched_partitions(table, volumes, tmp_path):
     keys = ["trade_date", "isin"]
-    table.upsert(volumes((MONDAY, "A", 1), (TUESDAY, "A", 2), (TUESDAY, None, 3), ("x/y", "A", 4)), keys)
+    table.upsert(
+        volumes((MONDAY, "A", 1), (TUESDAY, "A", 2), (TUESDAY, None, 3), ("x/y", "A", 4)), keys
+    )
     monday = snapshot(tmp_path / f"day={MONDAY}")
     table.upsert(volumes((TUESDAY, None, 30), (None, "A", 5)), keys)
 
@@ -60,7 +62,9 @@ def test_a_partition_can_be_cleared(table, volumes):
 @pytest.mark.parametrize(
     ("write", "moves_done"), [*(("merge", done) for done in range(6)), ("append", 1), ("append", 3)]
 )
-def test_a_stop_between_any_two_renames_loses_and_repeats_nothing(table, volumes, write, moves_done):
+def test_a_stop_between_any_two_renames_loses_and_repeats_nothing(
+    table, volumes, write, moves_done
+):
     table.append(volumes((MONDAY, "A", 1), (TUESDAY, "A", 2)))
     delivery = volumes((MONDAY, "A", 10), (TUESDAY, "A", 20), (WEDNESDAY, "A", 30))
 

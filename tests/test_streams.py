@@ -36,7 +36,9 @@ def at(time: str) -> datetime:
 
 
 def deliver(inbox, time, *bars):
-    table = pa.Table.from_pylist([{**row, "delivered_at": at(time)} for row in bars], BAR_ARROW_SCHEMA)
+    table = pa.Table.from_pylist(
+        [{**row, "delivered_at": at(time)} for row in bars], BAR_ARROW_SCHEMA
+    )
     pq.write_table(table, f"{inbox.bar_folder}/_incoming")
     os.rename(f"{inbox.bar_folder}/_incoming", f"{inbox.bar_folder}/{uuid.uuid4().hex}.parquet")
 
@@ -51,7 +53,9 @@ def test_a_candle_is_written_once_the_delivery_clock_has_passed_it(spark, inbox,
     deliver(inbox, "11:04:01", bar(DAY, "09:04", 99.0))
     inbox.advance_clock(at("11:10"))
     catch_up(spark, job.writers())
-    assert rows(job.result(), "window_start", "open_price", "close_price") == [(at("09:00"), 10.0, 12.0)]
+    assert rows(job.result(), "window_start", "open_price", "close_price") == [
+        (at("09:00"), 10.0, 12.0)
+    ]
     assert rows(job.late_bars(), "start_price") == [(99.0,)]
 
     inbox.close()
@@ -127,7 +131,9 @@ def test_a_batch_that_fails_after_its_write_is_not_counted_twice(
 
 def test_ingest_takes_each_dated_file_once_however_old(spark, tmp_path):
     lines = [HEADER, f"XX1,XX,{DAY},09:00,1,1,1,1,5"]
-    source = write_files(tmp_path / "in", dict.fromkeys([f"{DAY}/a.csv", "staging/b.csv", "2022-13-01/c.csv"], lines))
+    source = write_files(
+        tmp_path / "in", dict.fromkeys([f"{DAY}/a.csv", "staging/b.csv", "2022-13-01/c.csv"], lines)
+    )
     job = FeedIngest(spark, source, str(tmp_path / "job"))
     catch_up(spark, job.writers())
 

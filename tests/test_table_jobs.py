@@ -61,7 +61,12 @@ def test_a_delivery_stopped_between_its_two_writes_counts_once(spark, frame, tmp
     days = weekdays(4)
     deliveries = [
         [bar(days[0], price=4.0), bar(days[1], price=5.0), bar(days[1], isin="B")],
-        [bar(days[0], "08:00", 2.0), bar(days[1], "08:00", 3.0), bar(days[2]), bar(days[1], isin="B")],
+        [
+            bar(days[0], "08:00", 2.0),
+            bar(days[1], "08:00", 3.0),
+            bar(days[2]),
+            bar(days[1], isin="B"),
+        ],
         [bar(days[2], "10:00"), bar(days[3]), bar(days[1], isin="B")],
     ]
 
@@ -80,10 +85,14 @@ def test_a_delivery_stopped_between_its_two_writes_counts_once(spark, frame, tmp
 
 def test_backfill_replaces_its_range_alone_and_later_deliveries_build_on_it(spark, frame, tmp_path):
     table = ReportTable(spark, str(tmp_path))
-    table.add_bars(frame(bar(day) for day in ("01.01.2022", "2022-01-31", "2022-02-01", "2022-02-09")), "old")
+    table.add_bars(
+        frame(bar(day) for day in ("01.01.2022", "2022-01-31", "2022-02-01", "2022-02-09")), "old"
+    )
     january = snapshot(tmp_path / "days" / "day=2022-01-31")
 
-    corrected = frame([bar("2022-01-31", price=5.0), bar("2022-02-01"), bar("2022-02-02 ", price=20.0)])
+    corrected = frame(
+        [bar("2022-01-31", price=5.0), bar("2022-02-01"), bar("2022-02-02 ", price=20.0)]
+    )
     for _ in range(2):
         table.backfill(corrected, "2022-02-01", "2022-02-28", "fix")
     table.add_bars(frame([bar("2022-03-01", price=30.0)]), "new")
@@ -122,7 +131,12 @@ def test_reports_that_are_single_files_can_be_read(spark, frame, tmp_path):
 
 def test_attribute_history_passes_over_days_it_has_merged(spark, bars, odd_dir, tmp_path):
     history = AttributeHistory(spark, str(tmp_path))
-    for first, last in [("", "2022-01-20"), ("2022-01-10", "2022-02-14"), ("2022-02-15", "9"), ("2022-03", "9")]:
+    for first, last in [
+        ("", "2022-01-20"),
+        ("2022-01-10", "2022-02-14"),
+        ("2022-02-15", "9"),
+        ("2022-03", "9"),
+    ]:
         history.merge(bars.where(F.col("trade_date").between(first, last)))
     assert_equals_statement(history.read(), "security_attribute_history", odd_dir)
 
