@@ -26,7 +26,7 @@ class MissingSourceError(DailyBarsError, FileNotFoundError):
 
 
 class UnsafeKeyError(DailyBarsError, ValueError):
-    """A file key would leave its folder, or name a file that Spark does not read."""
+    """A file key cannot be a path inside a folder."""
 
 
 class UnsupportedFormatError(DailyBarsError, ValueError):

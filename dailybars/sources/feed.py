@@ -38,11 +38,9 @@ class Feed:
     @classmethod
     def from_tables(cls, files: DataFrame, lines: DataFrame) -> "Feed":
         """A feed that was captured as tables. Lines whose ``file_key`` is unknown are left out."""
-        return cls(
-            lookup_table(files.withColumn("file_id", F.col("file_key"))),
-            lines.select(F.col("file_key").alias("file_id"), "line_text"),
-            has_headers=False,
-        )
+        files = lookup_table(files.withColumn("file_id", F.col("file_key")))
+        lines = lines.select(F.col("file_key").alias("file_id"), "line_text")
+        return cls(files, lines, has_headers=False)
 
     @classmethod
     def from_scan(cls, lines: DataFrame, folder: str) -> "Feed":

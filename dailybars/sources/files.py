@@ -12,7 +12,7 @@ from dailybars.functions.csv_text import inferred_type, null_if_missing
 from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.session import unless_configured
-from dailybars.sources.storage import Storage, escape_glob, staging_path
+from dailybars.sources.storage import Storage, decode_uri, escape_glob, staging_path, stored_name
 
 FORMATS = ("csv", "parquet")
 
@@ -50,7 +50,7 @@ def prefix_glob(spark: SparkSession, folder: str, prefixes: Iterable[str]) -> st
     for prefix in sorted(set(prefixes)):
         if not (widest and prefix.startswith(widest[-1])):
             widest.append(prefix)
-    choices = ",".join(f"{escape_glob(prefix)}*" for prefix in widest)
+    choices = ",".join(f"{escape_glob(stored_name(prefix))}*" for prefix in widest)
     pattern = f"{escape_glob(folder.rstrip('/'))}/{{{choices}}}"
     return pattern if widest and storage.has_match(pattern) else None
 
@@ -102,7 +102,7 @@ def read_csv_text(
 def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
     """The CSV files at a path as text columns, one DataFrame per distinct header."""
     lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(escape_glob(path)))
-    decoded = F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B")))
+    decoded = decode_uri(F.col("file_id"))
     layouts: dict[str, list[str]] = {}
     for header, file in sorted(first_lines(lines).select("header_line", decoded).collect()):
         layouts.setdefault(header, []).append(escape_glob(file))

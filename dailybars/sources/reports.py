@@ -10,7 +10,7 @@ from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame
 from dailybars.schema import REPORT_COLUMNS, REPORT_SCHEMA, REPORT_TYPES
 from dailybars.sources.files import CSV_OPTIONS, check_format
-from dailybars.sources.storage import COMPLETE_MARKER, Storage, escape_glob
+from dailybars.sources.storage import COMPLETE_MARKER, Storage, escape_glob, stored_name
 
 
 def list_reports(spark: SparkSession, target: TargetConfig) -> list[str]:
@@ -38,7 +38,7 @@ def read_reports(
     if not keys:
         return empty_frame(spark, f"report_key string, {REPORT_SCHEMA}")
     check_format(target.report_format)
-    paths = [escape_glob(f"{target.folder}/{key}") for key in keys]
+    paths = [escape_glob(f"{target.folder}/{stored_name(key)}") for key in keys]
     options = CSV_OPTIONS if target.report_format == "csv" else {}
     stored = spark.read.load(paths, target.report_format, **options)
     storage = Storage(spark, target.folder)

@@ -14,7 +14,7 @@ from dailybars.errors import UnsafeKeyError
 from dailybars.schema import REPORT_COLUMNS
 from dailybars.scratch import lookup_table
 from dailybars.sources.files import stage_files
-from dailybars.sources.storage import Storage, escape_glob, staging_path
+from dailybars.sources.storage import Storage, escape_glob, staging_path, stored_name
 
 
 class FeedReplay:
@@ -29,10 +29,10 @@ class FeedReplay:
         self._storage = Storage(files.sparkSession, folder)
         files = lookup_table(files.withColumn("slot", F.md5("file_key")))
         listing = files.select("delivered_at", "file_key", "slot").collect()
-        for file in listing:
-            _check_key(file.file_key)
         parts = self._write(files, lines)
-        self._waiting = sorted((time, key, parts[slot]) for time, key, slot in listing)
+        self._waiting = sorted(
+            (time, parts[slot], _path_of(key, folder)) for time, key, slot in listing
+        )
         self._storage.make_folder(folder)
 
     def delivery_times(self) -> list[datetime]:
@@ -43,8 +43,8 @@ class FeedReplay:
         """Let the files appear that had arrived by the given time."""
         due = [file for file in self._waiting if file[0] <= until]
         self._waiting = self._waiting[len(due):]
-        for _, key, part in due:
-            self._storage.move(part, f"{self._folder}/{key}")
+        for _, part, path in due:
+            self._storage.move(part, path)
 
     def _write(self, files: DataFrame, lines: DataFrame) -> dict[str, str]:
         headers = files.select("slot", F.col("header_line").alias("line_text"))
@@ -64,16 +64,15 @@ def restore_reports(reports: DataFrame, target: TargetConfig) -> list[str]:
     """Write one Parquet report per ``report_key`` into the target folder; returns the keys."""
     slotted = reports.withColumn("slot", F.md5("report_key"))
     slots = dict(slotted.select("report_key", "slot").distinct().collect())
-    for key in slots:
-        _check_key(key)
     rows = slotted.select(*REPORT_COLUMNS, "slot").hint("rebalance", "slot")
     staged = stage_files(rows, target.folder, "parquet", ["slot"])
     storage = Storage(reports.sparkSession, target.folder)
     for key, slot in slots.items():
-        storage.move(f"{staged}/slot={slot}", f"{target.folder}/{key}")
+        storage.move(f"{staged}/slot={slot}", _path_of(key, target.folder))
     return sorted(slots)
 
 
-def _check_key(key: str) -> None:
-    if ":" in key or any(not name or name[0] in "._" for name in key.split("/")):
-        raise UnsafeKeyError(f"{key!r} cannot be a visible file inside a Hadoop folder")
+def _path_of(key: str, folder: str) -> str:
+    if "" in key.split("/"):
+        raise UnsafeKeyError(f"the key {key!r} has an empty file or folder name")
+    return f"{folder}/{stored_name(key)}"

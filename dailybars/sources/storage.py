@@ -17,11 +17,25 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def stored_name(key: str) -> str:
+    """The key as a path that stays inside its folder and that Spark can read.
+
+    Spark skips names that start with ``_`` or ``.``, and Hadoop rejects ``:``. These get their
+    percent codes, which ``Storage.relative_key`` turns back.
+    """
+    return re.sub(r"(?<![^/])[._]|:", lambda found: f"%{ord(found[0]):02X}", key)
+
+
 def staging_path(target: str) -> str:
     """A new place beside ``target`` that readers skip, for output that is not complete yet."""
     return f"{_parent(target)}/_staging/_{uuid.uuid4().hex}"
 
 
+def decode_uri(uri: Column) -> Column:
+    """A URI without its percent codes. Unlike in a form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _parent(path: str) -> str:
     return posixpath.dirname(path.rstrip("/")) or "."
 
@@ -92,11 +106,15 @@ class Storage:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def set_aside(self, path: str) -> None:
+        """Free a path, keeping whatever is there in a ``_replaced`` folder beside it."""
+        if self.exists(path):
+            name = posixpath.basename(path.rstrip("/"))
+            self.move(path, f"{_parent(path)}/_replaced/.{name}.{uuid.uuid4().hex}")
+
     def replace(self, source: str, target: str) -> None:
-        """Rename ``source`` to ``target``, keeping what was there under ``_replaced``."""
-        if self.exists(target):
-            name = posixpath.basename(target.rstrip("/"))
-            self.move(target, f"{_parent(target)}/_replaced/.{name}.{uuid.uuid4().hex}")
+        """Rename ``source`` to ``target``, setting aside what was there."""
+        self.set_aside(target)
         self.move(source, target)
 
     def promote(self, staged: str, target: str) -> None:
@@ -108,7 +126,7 @@ class Storage:
         self.write_text(f"{target}/{COMPLETE_MARKER}")
 
     def relative_key(self, folder: str, file_uri: Column) -> Column:
-        """The path below ``folder`` of a file that Spark names by its URI."""
+        """The key below ``folder`` of a file that Spark names by its URI."""
         depth = self._files.makeQualified(self._path(folder)).depth()
         encoded = F.regexp_replace(file_uri, rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return decode_uri(F.regexp_replace(encoded, r"(?<![^/])%25(?=2E|5F)|%25(?=3A)", "%"))

@@ -23,6 +23,7 @@ from dailybars.scratch import cached
 from dailybars.sources.files import read_parquet, save
 from dailybars.sources.storage import Storage, escape_glob
 
+# A change is fully written once it has one of these markers, which says what is left to do.
 _REPLACE = "_REPLACE"
 _APPEND = "_APPEND"
 
@@ -86,8 +87,8 @@ class StoredTable:
     def recover(self) -> None:
         """Finish a change that was fully written but stopped while being moved into place."""
         ready = f"{escape_glob(self._folder)}/_pending/*/{{{_REPLACE},{_APPEND}}}"
-        for marker in self._storage.glob(ready):
-            self._move_into_place(*posixpath.split(marker))
+        for pending in set(map(posixpath.dirname, self._storage.glob(ready))):
+            self._move_into_place(pending)
 
     def has_applied(self, change: str | None) -> bool:
         """Whether the change is in the table, after recovery."""
@@ -143,18 +144,24 @@ class StoredTable:
         for partition in cleared:
             self._storage.make_folder(f"{pending}/{name}={partition}")
         self._storage.write_text(f"{pending}/{action}")
-        self._move_into_place(pending, action)
+        self._move_into_place(pending)
 
-    def _move_into_place(self, pending: str, action: str) -> None:
+    def _move_into_place(self, pending: str) -> None:
+        """Safe to repeat from any point, even where folders move one file at a time."""
         storage = self._storage
-        for partition in storage.names(pending, f"{self._partitioning.name}=*"):
+        partitions = storage.names(pending, f"{self._partitioning.name}=*")
+        if storage.exists(f"{pending}/{_REPLACE}"):
+            for partition in partitions:
+                storage.set_aside(f"{self._folder}/{partition}")
+            storage.replace(f"{pending}/{_REPLACE}", f"{pending}/{_APPEND}")
+        for partition in partitions:
             source, target = f"{pending}/{partition}", f"{self._folder}/{partition}"
-            if action == _APPEND and storage.exists(target):
+            if storage.exists(target):
                 for file in storage.names(source, "part-*"):
                     storage.replace(f"{source}/{file}", f"{target}/{file}")
             else:
-                storage.replace(source, target)
-        storage.move(pending, self._receipt(posixpath.basename(pending).rpartition(".")[0]))
+                storage.move(source, target)
+        storage.replace(pending, self._receipt(posixpath.basename(pending).rpartition(".")[0]))
 
     def _receipt(self, file_name: str) -> str:
         return f"{self._folder}/_applied/{file_name}"

@@ -268,6 +268,9 @@ def _odd_feed() -> dict[str, list]:
             "isin," + ",".join(reversed(HEADER.split(","))),
             f"x,5,9,1,3,4,10:00,{day},XX,XX3",
         ],
+        f"{day}/_late/.hidden 09:00.csv": [HEADER, _line(day, volume="77")],
+        f"{day}/../../outside.csv": [HEADER, _line(day, volume="88")],
+        "_SUCCESS": [""],
         "2022-04-31/no_such_day.csv": [HEADER, _line(day)],
         "2022-04-25/future.csv": [HEADER, _line("2022-04-25")],
         "staging/waiting.csv": [HEADER, _line(day)],

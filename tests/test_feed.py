@@ -19,6 +19,7 @@ from dailybars.schema import BAR_COLUMNS
 from dailybars.sources.dataset import load_feed_tables
 from dailybars.sources.feed import Feed, extract_dates
 from dailybars.sources.restore import FeedReplay
+from dailybars.sources.storage import stored_name
 from tests.compare import rows, snapshot
 from tests.made_up import HEADER, SCHEMAS, bar, write_files
 
@@ -153,14 +154,12 @@ def test_restored_files_are_the_captured_ones_byte_for_byte(spark, odd_dir, tmp_
         file["file_key"] for file in files if file["delivered_at"] <= noon
     }
     replay.deliver()
-    assert snapshot(folder) == {key: text.encode() for key, text in expected.items()}
+    assert snapshot(folder) == {stored_name(key): text.encode() for key, text in expected.items()}
     from_folder, from_tables = Feed.from_folder(spark, str(folder)), Feed.from_tables(*tables)
     assert rows(feed_schemas(from_folder)) == rows(feed_schemas(from_tables))
 
 
-@pytest.mark.parametrize(
-    "key", ["../outside.csv", "/absolute.csv", "a//b.csv", "a/_hidden.csv", "c:d.csv"]
-)
+@pytest.mark.parametrize("key", ["/absolute.csv", "a//b.csv", "folder/"])
 def test_keys_that_cannot_be_restored_are_refused(spark, tmp_path, key):
     file = {"file_key": key, "header_line": HEADER, "delivered_at": datetime(2022, 4, 1)}
     files = spark.createDataFrame(pa.Table.from_pylist([file], SCHEMAS["feed_files"]))

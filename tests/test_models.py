@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dailybars.models.correlated_pairs import correlated_pairs
 from dailybars.models.leading_factor import leading_factor
 from dailybars.models.next_day import forecast_large_moves, forecast_volume
-from dailybars.models.price_direction import forecast_direction
+from dailybars.models.price_direction import FEATURES, direction_examples, forecast_direction
 from dailybars.models.profile_clusters import profile_clusters
 from dailybars.models.unusual_days import unusual_days
 from dailybars.plans import analytics, forecasts, sql
@@ -278,20 +278,40 @@ def test_direction_forecast_learns_a_trend_and_relearns_when_it_turns(frame):
                 bars.append(bar(day, f"{hour:02d}:20", price * (1 + 0.002 * drift), isin=isin))
     bars += [bar(days[4], "9.05"), bar(days[4], price=0.0), bar(None), bars[100]]
 
-    found = result(
-        forecast_direction(frame(bars), training_days=3), *KEYS, "bar_time"
-    ).reset_index()
+    found = forecast_direction(frame(bars), training_days=3).toArrow().to_pandas()
     assert sorted(set(found["trade_date"])) == days[3:]
     assert (found["trained_through"] < found["trade_date"]).all()
     assert found["rose"].isna().equals(found["bar_time"].str.endswith(":20"))
     judged = found.dropna()
-    accuracy = (
-        (judged["probability"] > 0.5) == judged["rose"]
-    ).groupby(judged["trade_date"]).mean()
+    was_right = (judged["probability"] > 0.5) == judged["rose"]
+    accuracy = was_right.groupby(judged["trade_date"]).mean()
     assert accuracy[days[3:6] + days[9:]].min() > 0.85
     assert accuracy[days[6]] < 0.15
 
 
+def test_a_days_direction_model_is_the_regression_on_the_days_before_it(spark, history):
+    bars = load_bars(spark, history)
+    examples = result(direction_examples(bars, 30), "trade_date", "isin", "bar_time")
+    *earlier, day = examples.index.levels[0][20:26]
+    training = examples.loc[earlier].dropna()
+    features, rose = training[list(FEATURES)].to_numpy(), training["rose"].to_numpy(float)
+    weights, rate = np.zeros(len(FEATURES)), 1 / (np.square(features).sum() / 4 + 1)
+    for _ in range(20_000):
+        weights += rate * (features.T @ (rose - 1 / (1 + np.exp(-features @ weights))) - weights)
+
+    found = result(forecast_direction(bars), *examples.index.names).loc[day]
+    expected = 1 / (1 + np.exp(-examples.loc[day, list(FEATURES)] @ weights))
+    np.testing.assert_allclose(found["probability"], expected, atol=1e-4)
+
+
+def test_a_direction_forecast_is_the_same_without_later_bars(spark, data_root):
+    bars = load_bars(spark, str(data_root / "sf0.001"))
+    by_noon = F.concat("trade_date", "bar_time") <= "2022-02-1512:00"
+    in_hindsight = forecast_direction(bars).where(by_noon).drop("rose").toArrow()
+    assert in_hindsight.num_rows > 1000
+    assert_same_rows(forecast_direction(bars.where(by_noon)).drop("rose").toArrow(), in_hindsight)
+
+
 def test_direction_forecast_claims_no_skill_that_it_lacks(spark, data_root):
     found = forecasts.price_direction_forecast(spark, str(data_root / "sf0.01")).dropna()
     squared_error = F.pow(F.col("probability") - F.col("rose").cast("double"), 2)

@@ -60,7 +60,7 @@ def test_a_partition_can_be_cleared(table, volumes):
 
 
 @pytest.mark.parametrize(
-    ("write", "moves_done"), [*(("merge", done) for done in range(6)), ("append", 1), ("append", 3)]
+    ("write", "moves_done"), [*(("merge", done) for done in range(7)), ("append", 1), ("append", 3)]
 )
 def test_a_stop_between_any_two_renames_loses_and_repeats_nothing(
     table, volumes, write, moves_done
