@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.config import JobConfig
-from dailybars.operators.calendars import plan_dates
+from dailybars.operators.calendars import plan_run
 from dailybars.operators.daily import daily_report, in_report_order
 from dailybars.operators.frames import require_columns
 from dailybars.scratch import cached
@@ -63,13 +63,10 @@ def run_report_job(
     """
     target = config.target
     ledger = read_ledger(spark, target.ledger_path)
-    plan = plan_dates(ledger, config.source.first_date, run_time.date(), redo_from)
-    days = sorted(plan.where("to_read").collect())
-    if not days:
+    to_read, to_record = plan_run(ledger, config.source.first_date, run_time.date(), redo_from)
+    if not to_read:
         _log.info("no date is pending")
         return RunResult()
-    to_read = tuple(day.calendar_date for day in days)
-    to_record = tuple(day.calendar_date for day in days if day.to_record)
     on_step(Step.PLANNED)
 
     key = target.report_key(run_time)

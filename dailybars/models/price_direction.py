@@ -44,9 +44,7 @@ def forecast_direction(
     seen nothing after ``trained_through``; the first ``training_days`` market days get no rows.
     """
     examples = materialize(direction_examples(bars, horizon_minutes))
-    calendar = market_days(examples).withColumn(
-        "trained_through", F.lag("trade_date").over(Window.orderBy("trade_date"))
-    )
+    calendar = market_days(examples).withColumnRenamed("day_before", "trained_through")
     numbered = examples.join(calendar, "trade_date")
     day = F.col("day_number")
     lessons = numbered.where(F.col("rose").isNotNull()).withColumn(

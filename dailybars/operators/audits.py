@@ -162,27 +162,27 @@ def late_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def missed_in_late_files(files: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+def missed_in_late_files(feed: Feed, ledger: DataFrame) -> DataFrame:
     """Each late file with the complete bars and the volume it holds. No other file is parsed."""
-    late = late_files(files, ledger)
-    missed = Feed.from_tables(late, lines).bars().where(is_complete()).groupBy("file_key").agg(
+    late = feed.narrowed_to(late_files(feed.files, ledger))
+    missed = late.bars().where(is_complete()).groupBy("file_key").agg(
         F.count("*").alias("missed_bars"), F.sum("traded_volume").alias("missed_volume")
     )
-    findings = late.select("file_key", "file_date", "delivered_at", "last_processed_at")
+    findings = late.files.select("file_key", "file_date", "delivered_at", "last_processed_at")
     return findings.join(missed, "file_key", "left").fillna(0, ["missed_bars", "missed_volume"])
 
 
 def feed_completeness(
-    files: DataFrame, lines: DataFrame, first: date, last: date, hours: range = range(8, 17)
+    feed: Feed, first: date, last: date, hours: range = range(8, 17)
 ) -> DataFrame:
     """For each trading hour of each weekday, whether its file came, how late and how full."""
-    weekdays = calendar_days(files.sparkSession, first, last).where(F.weekday("calendar_date") < 5)
-    slots = weekdays.select(
+    days = calendar_days(feed.files.sparkSession, first, last)
+    slots = days.where(F.weekday("calendar_date") < 5).select(
         F.col("calendar_date").alias("file_date"), F.explode(F.lit(list(hours))).alias("file_hour")
     ).withColumn("file_key", F.format_string("%1$s/%1$s_BARS_%2$02d.csv", "file_date", "file_hour"))
 
-    hourly = files.join(slots, "file_key", "left_semi")
-    parsed = Feed.from_tables(hourly, lines).parsed_lines().where(F.col("line_text") != "")
+    hourly = feed.narrowed_to(feed.files.join(slots.select("file_key"), "file_key"))
+    parsed = hourly.below_headers(hourly.parsed_lines()).where(F.col("line_text") != "")
     isin = F.when(F.col("problem").isNull() & is_complete(), F.col("isin"))
     contents = (
         parsed.groupBy("file_key", isin.alias("isin"))
@@ -200,7 +200,7 @@ def feed_completeness(
         .otherwise("ok")
     )
     hour_end = minute_timestamp(epoch_minute(F.col("file_date"), (F.col("file_hour") + 1) * 60))
-    return slots.join(files, "file_key", "left").join(contents, "file_key", "left").select(
+    return slots.join(hourly.files, "file_key", "left").join(contents, "file_key", "left").select(
         "file_date",
         "file_hour",
         state.alias("file_state"),

@@ -1,23 +1,31 @@
 """Calendars of days, and the plan of which days a run has to read.
 
 Everything here has at most one row per calendar day, however large the market is. That is the
-bound behind the windows without a partition.
+bound on what is collected or broadcast.
 """
 
 import re
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.errors import DateRangeError
 from dailybars.functions.dates import leading_date
-from dailybars.scratch import lookup_table
 from dailybars.sources.ledger import DATE_COLUMN
 
 LOOK_BACK = timedelta(days=1)
 
 
+class RunPlan(NamedTuple):
+    """The dates whose files a run reads, and those of them that it records."""
+
+    to_read: tuple[str, ...]
+    to_record: tuple[str, ...]
+
+
 def parse_date(text: str) -> date:
     """The day that is written exactly as YYYY-MM-DD."""
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
@@ -28,13 +36,15 @@ def parse_date(text: str) -> date:
         raise DateRangeError(f"{text} is not a calendar day") from error
 
 
+def date_range(first: date, last: date) -> tuple[str, ...]:
+    """Every day from ``first`` through ``last`` as YYYY-MM-DD."""
+    return tuple(str(first + timedelta(days=offset)) for offset in range((last - first).days + 1))
+
+
 def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
-    """``calendar_date`` as YYYY-MM-DD for every day from ``first`` through ``last``."""
-    if first > last:
-        raise DateRangeError(f"the first date {first} is after {last}")
-    offsets = spark.range((last - first).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first.isoformat()), F.col("id").cast("int"))
-    return offsets.select(day.cast("string").alias("calendar_date"))
+    """The ``date_range`` as a ``calendar_date`` column."""
+    days = pa.array(date_range(first, last), pa.string())
+    return spark.createDataFrame(pa.table({"calendar_date": days}))
 
 
 def date_spine(spark: SparkSession, first_date: str, run_date: date) -> DataFrame:
@@ -63,33 +73,51 @@ def missing_dates(ledger: DataFrame, first_date: str, run_date: date) -> DataFra
     return due.join(recorded_dates(ledger), "calendar_date", "left_anti")
 
 
-def plan_dates(
+def earliest_missing_date(ledger: DataFrame, first_date: str, run_date: date) -> DataFrame:
+    """One row with the least of the ``missing_dates``, or with null if there is none."""
+    missing = missing_dates(ledger, first_date, run_date)
+    return missing.agg(F.min("calendar_date").alias("calendar_date"))
+
+
+def plan_run(
     ledger: DataFrame, first_date: str, run_date: date, redo_from: str | None = None
-) -> DataFrame:
-    """Per day of the spine, whether it is ``recorded``, ``to_read`` and ``to_record``.
+) -> RunPlan:
+    """Read everything from the day before the earliest missing one, recorded or not.
 
-    A run reads everything from the day before the earliest unrecorded day, recorded or not. That
-    look-back day supplies the previous opening and picks up bars that came after the last run.
-    Days from ``redo_from`` on count as not recorded.
+    That look-back day supplies the previous opening and picks up bars that came after the last
+    run. Days from ``redo_from`` on count as missing. With no day missing, the plan is empty.
     """
-    day = F.col("calendar_date")
-    recorded = recorded_dates(ledger).withColumn("recorded", F.lit(True))
     if redo_from is not None:
-        recorded = recorded.where(day < parse_date(redo_from).isoformat())
+        ledger = ledger.where(F.col(DATE_COLUMN) < parse_date(redo_from).isoformat())
+    (gap,) = earliest_missing_date(ledger, first_date, run_date).first()
+    if gap is None:
+        return RunPlan((), ())
+    to_read = date_range(parse_date(gap) - LOOK_BACK, run_date)
+    return RunPlan(to_read, tuple(day for day in to_read if day >= first_date))
+
+
+def describe_plan(ledger: DataFrame, first_date: str, run_date: date) -> DataFrame:
+    """Per day of the spine, whether it is ``recorded``, ``to_read`` and ``to_record``."""
+    plan, day = plan_run(ledger, first_date, run_date), F.col("calendar_date")
+    recorded = recorded_dates(ledger).withColumn("recorded", F.lit(True))
     spine = date_spine(ledger.sparkSession, first_date, run_date)
     days = spine.join(recorded, "calendar_date", "left").fillna({"recorded": False})
-    is_due = day >= first_date
-    gap = F.min(F.when(is_due & ~F.col("recorded"), day)).over(Window.partitionBy())
-    to_read = F.coalesce(F.datediff(gap, day) <= LOOK_BACK.days, F.lit(False))
-    return days.withColumn("to_read", to_read).withColumn("to_record", F.col("to_read") & is_due)
+    return days.withColumns({name: day.isin(*dates) for name, dates in plan._asdict().items()})
 
 
 def market_days(rows: DataFrame) -> DataFrame:
-    """The distinct real ``trade_date`` values, with ``day_number`` from 0 and ``day_count``."""
-    in_order = Window.orderBy("trade_date")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbers = {
-        "day_number": F.row_number().over(in_order) - 1,
-        "day_count": F.count("*").over(whole),
+    """The distinct real ``trade_date`` values of sound bars or their summaries, to broadcast.
+
+    Each has its ``day_number`` from 0, the market's ``day_before`` and ``day_after`` it, and the
+    ``day_count`` and ``last_market_day`` of the whole calendar.
+    """
+    dates = sorted(day for (day,) in rows.select("trade_date").distinct().collect())
+    calendar = {
+        "trade_date": pa.array(dates, pa.string()),
+        "day_number": pa.array(range(len(dates)), pa.int32()),
+        "day_before": pa.array([None, *dates][:-1], pa.string()),
+        "day_after": pa.array([*dates, None][1:], pa.string()),
+        "day_count": pa.array([len(dates)] * len(dates), pa.int64()),
+        "last_market_day": pa.array(dates[-1:] * len(dates), pa.string()),
     }
-    return lookup_table(rows.select("trade_date").distinct().withColumns(numbers))
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.table(calendar)))

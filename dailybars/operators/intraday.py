@@ -170,10 +170,8 @@ def point_in_time_prices(bars: DataFrame, hours: range = range(9, 19)) -> DataFr
 def _with_first_snapshot(known: DataFrame, calendar: DataFrame, hours: range) -> DataFrame:
     """Add the number of the first snapshot at or after ``known_hour``, if there is one."""
     market_day = F.unix_date(F.col("trade_date").try_cast("date"))
-    since = F.coalesce(F.lag(market_day).over(Window.orderBy("trade_date")) + 1, market_day)
-    next_market_day = calendar.withColumn("since", since).withColumn(
-        "any_day", F.explode(F.sequence("since", market_day))
-    )
+    since = F.coalesce(F.unix_date(F.col("day_before").try_cast("date")) + 1, market_day)
+    next_market_day = calendar.withColumn("any_day", F.explode(F.sequence(since, market_day)))
     # What becomes known after a day's last snapshot belongs to the next day.
     day = F.floor((F.col("known_hour") + 24 - hours.stop) / 24)
     within_day = F.greatest(F.col("known_hour") - market_day * 24 - hours.start, F.lit(0))

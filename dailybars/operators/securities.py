@@ -83,16 +83,8 @@ def trading_gaps(bars: DataFrame) -> DataFrame:
     is ever made for a day without trades. ``resumed_on`` is null for a gap that is still open.
     """
     traded = materialize(bars.where(is_sound()).select(*SECURITY_DAY).distinct())
-    in_order = Window.orderBy("trade_date")
-    calendar = market_days(traded).withColumns(
-        {
-            "day_before": F.lag("trade_date").over(in_order),
-            "day_after": F.lead("trade_date").over(in_order),
-            "last_market_day": F.max("trade_date").over(Window.partitionBy()),
-        }
-    )
     following = F.lead(F.struct("trade_date", "day_number", "day_before")).over(traded_days())
-    days = traded.join(calendar, "trade_date").withColumn("resumed", following)
+    days = traded.join(market_days(traded), "trade_date").withColumn("resumed", following)
     missed = F.coalesce("resumed.day_number", "day_count") - F.col("day_number") - 1
     return days.where(missed > 0).select(
         "isin",

@@ -7,8 +7,7 @@ from dailybars.operators import audits, securities
 from dailybars.plans.timeline import ARCHIVE_END, FEED_START, RUN_TIME
 from dailybars.schema import REQUIRED_COLUMNS
 from dailybars.scratch import scratch_folder
-from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_feed_tables, load_table
-from dailybars.sources.feed import Feed
+from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_feed, load_table
 
 
 def dropped_bars_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,18 +50,18 @@ def feed_archive_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed file's columns and their types."""
-    return audits.feed_schemas(Feed.from_tables(*load_feed_tables(spark, data_dir)))
+    return audits.feed_schemas(load_feed(spark, data_dir))
 
 
 def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files that arrived after their day was last processed."""
     ledger = load_table(spark, data_dir, "load_ledger")
-    return audits.missed_in_late_files(*load_feed_tables(spark, data_dir), ledger)
+    return audits.missed_in_late_files(load_feed(spark, data_dir), ledger)
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every trading hour's file."""
-    return audits.feed_completeness(*load_feed_tables(spark, data_dir), FEED_START, RUN_TIME.date())
+    return audits.feed_completeness(load_feed(spark, data_dir), FEED_START, RUN_TIME.date())
 
 
 def ledger_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

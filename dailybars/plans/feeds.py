@@ -1,11 +1,9 @@
 """The source folder and the ledger on their own."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.jobs.feed_conversion import ConvertedFeed
-from dailybars.operators.calendars import LOOK_BACK, parse_date, plan_dates
+from dailybars.operators.calendars import LOOK_BACK, date_range, describe_plan, parse_date
 from dailybars.plans.site import Site
 from dailybars.plans.timeline import FIRST_REPORT_DATE, RUN_TIME
 from dailybars.sources import ledger
@@ -13,6 +11,7 @@ from dailybars.sources.feed import extract_dates
 from dailybars.sources.files import list_files
 
 _PREFIXES = ("2022-", "2022-04-11", "2022-04-11/", "staging/", "2022-04-16")
+_FIRST_RUN_DATES = date_range(parse_date(FIRST_REPORT_DATE) - LOOK_BACK, RUN_TIME.date())
 
 
 def list_files_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def list_files_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of all CSV files that a first run reads, as one typed table."""
-    return extract_dates(spark, Site(spark, data_dir).with_feed().source.folder, _first_run_dates())
+    return extract_dates(spark, Site(spark, data_dir).with_feed().source.folder, _FIRST_RUN_DATES)
 
 
 def feed_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,18 +39,12 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run would read and record, without starting it."""
-    return plan_dates(read_ledger(spark, data_dir), FIRST_REPORT_DATE, RUN_TIME.date())
+    return describe_plan(read_ledger(spark, data_dir), FIRST_REPORT_DATE, RUN_TIME.date())
 
 
 def append_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured ledger after a full reload has recorded its dates."""
     path = Site(spark, data_dir).with_ledger().target.ledger_path
-    dates = [date for date in _first_run_dates() if date >= FIRST_REPORT_DATE]
+    dates = [date for date in _FIRST_RUN_DATES if date >= FIRST_REPORT_DATE]
     ledger.append_ledger(spark, path, dates, RUN_TIME)
     return ledger.read_ledger(spark, path)
-
-
-def _first_run_dates() -> list[str]:
-    start = parse_date(FIRST_REPORT_DATE) - LOOK_BACK
-    days = range((RUN_TIME.date() - start).days + 1)
-    return [(start + timedelta(days=day)).isoformat() for day in days]

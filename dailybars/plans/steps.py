@@ -147,7 +147,8 @@ def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def earliest_missing_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day from which the next run resumes; null if none is missing."""
-    return missing_dates(spark, data_dir).agg(F.min("calendar_date").alias("calendar_date"))
+    ledger = load_table(spark, data_dir, "load_ledger")
+    return calendars.earliest_missing_date(ledger, FIRST_REPORT_DATE, RUN_TIME.date())
 
 
 def _round_trip(rows: DataFrame, file_format: str) -> DataFrame:

@@ -23,6 +23,11 @@ def load_feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return load_table(spark, data_dir, "feed_files"), load_table(spark, data_dir, "feed_lines")
 
 
+def load_feed(spark: SparkSession, data_dir: str) -> Feed:
+    """The whole feed, without restoring its files."""
+    return Feed.from_tables(*load_feed_tables(spark, data_dir))
+
+
 def load_dated_feed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the feed files whose key starts with a date."""
     files, lines = load_feed_tables(spark, data_dir)

@@ -5,7 +5,7 @@ own file's header, so the plan is the same for any number of files and layouts.
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +26,9 @@ EMPTY_LINE = "empty_line"
 class Feed:
     """CSV files and their raw lines.
 
-    ``files`` has one row per file with ``file_id``, ``file_key`` and ``header_line``; any further
-    columns are passed on to its lines. ``lines`` has ``file_id`` and ``line_text``, and holds the
-    header lines as well if ``has_headers``.
+    ``files`` has one row per file with ``file_id``, ``file_key``, ``header_line`` and
+    ``delivered_at``. ``lines`` has ``file_id`` and ``line_text``, and holds the header lines as
+    well if ``has_headers``.
     """
 
     files: DataFrame
@@ -44,10 +44,14 @@ class Feed:
 
     @classmethod
     def from_scan(cls, lines: DataFrame, folder: str) -> "Feed":
-        """A feed from the ``located_lines`` of whole files below ``folder``."""
+        """A feed from the ``located_lines`` of whole files below ``folder``.
+
+        A file counts as delivered when it was last modified, by the session's time zone.
+        """
         key = Storage(lines.sparkSession, folder).relative_key(folder, F.col("file_id"))
-        with cached(file_io.first_lines(lines).withColumn("file_key", key)) as headers:
-            files = lookup_table(headers)
+        described = {"file_key": key, "delivered_at": F.col("modified_at").cast("timestamp_ntz")}
+        with cached(file_io.first_lines(lines).withColumns(described)) as headers:
+            files = lookup_table(headers.drop("modified_at"))
         return cls(files, lines.select("file_id", "line_text"), has_headers=True)
 
     @classmethod
@@ -55,12 +59,16 @@ class Feed:
         cls, spark: SparkSession, folder: str, prefixes: Iterable[str] = ("",)
     ) -> "Feed":
         """The files whose keys start with one of the prefixes. No other file is opened."""
-        pattern = file_io.prefix_glob(spark, folder, prefixes)
-        if pattern is None:
+        paths = file_io.prefixed_paths(spark, folder, prefixes)
+        if not paths:
             return cls.from_scan(empty_frame(spark, file_io.LINE_SCHEMA), folder)
-        text = spark.read.options(**file_io.TEXT_OPTIONS).text(pattern)
+        text = spark.read.options(**file_io.TEXT_OPTIONS).text(paths)
         return cls.from_scan(file_io.located_lines(text), folder)
 
+    def narrowed_to(self, files: DataFrame) -> "Feed":
+        """The feed of some rows of ``files``. Lines of the other files are not parsed."""
+        return replace(self, files=lookup_table(files))
+
     def layouts(self) -> DataFrame:
         """The files with their ``column_names``. A header that ends in CRLF sets ``crlf``."""
         header = F.col("header_line")
@@ -109,8 +117,9 @@ class Feed:
             .when(unreadable, "bad_number")
         )
         return lines.select(
-            *(name for name in self.files.columns if name not in ("file_id", "header_line")),
+            "file_key",
             *(column(field.name) for field in fields),
+            "delivered_at",
             "line_text",
             "is_header",
             problem.alias("problem"),
@@ -136,12 +145,12 @@ def extract_dates(
     """The bars, with their ``file_key``, of all files whose key starts with one of the dates."""
     file_io.check_format(file_format)
     if file_format == "csv":
-        return Feed.from_folder(spark, folder, dates).bars()
-    pattern = file_io.prefix_glob(spark, folder, dates)
-    if pattern is None:
+        return Feed.from_folder(spark, folder, dates).bars().drop("delivered_at")
+    paths = file_io.prefixed_paths(spark, folder, dates)
+    if not paths:
         return empty_frame(spark, f"file_key string, {BAR_SCHEMA}")
     schema = ", ".join(f"{field.csv_name} {field.data_type}" for field in BAR_FIELDS)
-    stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
+    stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     key = Storage(spark, folder).relative_key(folder, F.col("_metadata.file_path"))
     return stored.select(
         key.alias("file_key"), *(F.col(field.csv_name).alias(field.name) for field in BAR_FIELDS)

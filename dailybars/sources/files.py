@@ -25,7 +25,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-LINE_SCHEMA = "file_id string, split_start bigint, line_text string"
+LINE_SCHEMA = "file_id string, split_start bigint, modified_at timestamp, line_text string"
 
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
@@ -38,8 +38,8 @@ def check_format(file_format: str) -> None:
         raise UnsupportedFormatError(f"expected csv or parquet, got {file_format!r}")
 
 
-def prefix_glob(spark: SparkSession, folder: str, prefixes: Iterable[str]) -> str | None:
-    """One glob for all that starts with any of the raw key prefixes; None if nothing does.
+def prefixed_paths(spark: SparkSession, folder: str, prefixes: Iterable[str]) -> list[str]:
+    """The topmost files and folders that start with any of the raw key prefixes, for a reader.
 
     An absent folder is an error, or a mistyped name would pass for days without trading.
     """
@@ -52,7 +52,7 @@ def prefix_glob(spark: SparkSession, folder: str, prefixes: Iterable[str]) -> st
             widest.append(prefix)
     choices = ",".join(f"{escape_glob(stored_name(prefix))}*" for prefix in widest)
     pattern = f"{escape_glob(folder.rstrip('/'))}/{{{choices}}}"
-    return pattern if widest and storage.has_match(pattern) else None
+    return [escape_glob(path) for path in storage.glob(pattern)] if widest else []
 
 
 def list_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
@@ -60,10 +60,10 @@ def list_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> Dat
 
     A prefix need not end at a folder boundary and matches at any depth. No file is opened.
     """
-    pattern = prefix_glob(spark, folder, prefixes)
-    if pattern is None:
+    paths = prefixed_paths(spark, folder, prefixes)
+    if not paths:
         return empty_frame(spark, "key_prefix string, file_key string, size_bytes bigint")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     listed = found.select(
         F.explode(F.lit(sorted(set(prefixes)))).alias("key_prefix"),
         Storage(spark, folder).relative_key(folder, F.col("_metadata.file_path")).alias("file_key"),
@@ -77,16 +77,18 @@ def located_lines(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("line_text"),
     )
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """``file_id`` and ``header_line`` of each file in a scan that has not been shuffled."""
+    """``file_id``, ``modified_at`` and ``header_line`` of each file in an unshuffled scan."""
     numbered = lines.where(F.col("split_start") == 0).withColumn(
         "position", F.monotonically_increasing_id()
     )
-    return numbered.groupBy("file_id").agg(F.min_by("line_text", "position").alias("header_line"))
+    header = F.min_by("line_text", "position").alias("header_line")
+    return numbered.groupBy("modified_at", "file_id").agg(header)
 
 
 def read_csv_text(

@@ -1,6 +1,7 @@
 """The feed reader. All lines are made up, and many are corrupted on purpose."""
 
 import gzip
+import os
 from datetime import datetime
 from itertools import product
 
@@ -14,10 +15,11 @@ from dailybars.errors import UnsafeKeyError, UnsupportedFormatError
 from dailybars.functions import csv_text
 from dailybars.jobs.bar_archive import export_bars
 from dailybars.jobs.feed_conversion import ConvertedFeed
-from dailybars.operators.audits import feed_schemas
+from dailybars.operators.audits import feed_completeness, feed_schemas, missed_in_late_files
 from dailybars.schema import BAR_COLUMNS
 from dailybars.sources.dataset import load_feed_tables
 from dailybars.sources.feed import Feed, extract_dates
+from dailybars.sources.ledger import append_ledger, read_ledger
 from dailybars.sources.restore import FeedReplay
 from dailybars.sources.storage import stored_name
 from tests.compare import rows, snapshot
@@ -140,6 +142,23 @@ def test_conversion_accounts_for_every_line_and_can_be_repeated(spark, tmp_path)
     assert (tmp_path / "out" / "bars" / f"trade_date={DAY}").is_dir()
 
 
+def test_a_folder_is_audited_by_its_modification_times(spark, tmp_path):
+    files = {f"{DAY}/{DAY}_BARS_08.csv": [HEADER], f"{DAY}/{DAY}_BARS_09.csv": [HEADER, GOOD]}
+    source = write_files(tmp_path / "source", files)
+    for key, time in zip(files, ("09:01", "20:00")):
+        modified = datetime.fromisoformat(f"{DAY} {time}+02:00").timestamp()
+        os.utime(f"{source}/{key}", (modified, modified))
+    evening = datetime(2022, 4, 1, 19)
+    append_ledger(spark, str(tmp_path / "ledger"), [DAY], evening)
+
+    feed = Feed.from_folder(spark, source)
+    slots = feed_completeness(feed, evening.date(), evening.date(), range(8, 11))
+    states = rows(slots, "file_hour", "file_state", "delay_seconds")
+    assert states == [(8, "empty", 60), (9, "ok", 36000), (10, "absent", None)]
+    missed = missed_in_late_files(feed, read_ledger(spark, str(tmp_path / "ledger")))
+    assert rows(missed, "file_key", "missed_volume") == [(f"{DAY}/{DAY}_BARS_09.csv", 5)]
+
+
 def test_restored_files_are_the_captured_ones_byte_for_byte(spark, odd_dir, tmp_path):
     files = pq.read_table(odd_dir / "feed_files.parquet").to_pylist()
     expected = {file["file_key"]: file["header_line"] + "\n" for file in files}

@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from dailybars.errors import DateRangeError, LedgerError
-from dailybars.operators.calendars import plan_dates
+from dailybars.operators.calendars import describe_plan
 from dailybars.sources.ledger import append_ledger, read_ledger
 from tests.compare import rows, snapshot
 from tests.made_up import write_files
@@ -26,7 +26,7 @@ NOON = datetime(2022, 4, 16, 12)
 def test_planned_dates(spark, tmp_path, has_ledger, first_day, run_day, days_to_read):
     write_files(tmp_path, {"ledger.csv": OLD_LINES} if has_ledger else {})
     ledger = read_ledger(spark, str(tmp_path / "ledger.csv"))
-    plan = sorted(plan_dates(ledger, f"2022-04-{first_day}", date(2022, 4, run_day)).collect())
+    plan = sorted(describe_plan(ledger, f"2022-04-{first_day}", date(2022, 4, run_day)).collect())
     assert [int(day.calendar_date[-2:]) for day in plan if day.to_read] == list(days_to_read)
     assert [int(day.calendar_date[-2:]) for day in plan if day.to_record] == [
         day for day in days_to_read if day >= first_day
@@ -38,7 +38,7 @@ def test_planned_dates(spark, tmp_path, has_ledger, first_day, run_day, days_to_
 )
 def test_a_future_or_malformed_first_date_is_rejected(spark, tmp_path, first_date):
     with pytest.raises(DateRangeError):
-        plan_dates(read_ledger(spark, str(tmp_path / "absent")), first_date, NOON.date())
+        describe_plan(read_ledger(spark, str(tmp_path / "absent")), first_date, NOON.date())
 
 
 def test_appending_creates_the_ledger_but_not_for_no_dates(spark, tmp_path):
