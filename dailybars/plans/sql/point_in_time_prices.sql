@@ -3,7 +3,8 @@ SELECT isin, snapshot_time, quote.price AS price, quote.moment AS price_time,
 FROM (
     SELECT isin, snapshot_time, max(quote) AS quote
     FROM (
-        SELECT isin, greatest(moment, delivered_at) AS known_at, max({moment: moment, price: start_price}) AS quote
+        SELECT isin, greatest(moment, delivered_at) AS known_at,
+               max({moment: moment, price: start_price}) AS quote
         FROM sound_bars GROUP BY ALL
     ) JOIN (
         SELECT DISTINCT trade_date::DATE + to_hours(hour) AS snapshot_time

@@ -1,4 +1,5 @@
-SELECT isin, trade_date, count(move) AS moves, sqrt(sum(move * move)) AS volatility, max(abs(move)) AS largest_move
+SELECT isin, trade_date, count(move) AS moves,
+       sqrt(sum(move * move)) AS volatility, max(abs(move)) AS largest_move
 FROM (
     SELECT *, ln(price / lag(price) OVER (PARTITION BY isin, trade_date ORDER BY slot)) AS move
     FROM (

@@ -1,5 +1,6 @@
 SELECT *, close_price / coalesce(product(split_ratio) OVER (
-    PARTITION BY isin ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS adjusted_close
+    PARTITION BY isin ORDER BY trade_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+), 1) AS adjusted_close
 FROM (
     SELECT isin, trade_date, close_price,
            list_filter([2, 3, 4, 5, 10, 20, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10, 1 / 20], lambda ratio:

@@ -1,7 +1,8 @@
 WITH ranked AS (
     SELECT *, row_number() OVER places AS place,
            turnover_eur / nullif(sum(turnover_eur) OVER (PARTITION BY month), 0) AS market_share,
-           sum(turnover_eur) OVER places / nullif(sum(turnover_eur) OVER (PARTITION BY month), 0) AS cumulative_share
+           sum(turnover_eur) OVER places
+               / nullif(sum(turnover_eur) OVER (PARTITION BY month), 0) AS cumulative_share
     FROM (
         SELECT date_trunc('month', moment) AS month, isin,
                sum(floor(start_price * traded_volume)::BIGINT)::BIGINT AS turnover_eur

@@ -129,9 +129,16 @@ class Feed:
         """Split or parsed lines without each file's own header; repeats of a header stay."""
         if not self.has_headers:
             return lines
-        copy = F.row_number().over(Window.partitionBy("file_key").orderBy("line_text"))
-        repeats = lines.where("is_header").withColumn("copy", copy).where(F.col("copy") > 1)
-        return lines.where(~F.col("is_header")).unionByName(repeats.drop("copy"))
+        # Copies are counted per scan task, in case a file consists mostly of them.
+        headers = lines.where("is_header").withColumn("task", F.spark_partition_id())
+        is_own = F.row_number().over(Window.partitionBy("file_key").orderBy("task")) == 1
+        repeats = (
+            headers.groupBy(*headers.columns)
+            .count()
+            .withColumn("repeats", (F.col("count") - is_own.cast("int")).cast("int"))
+            .withColumn("repeat", F.explode(F.array_repeat(F.lit(0), "repeats")))
+        )
+        return lines.where(~F.col("is_header")).union(repeats.select(*lines.columns))
 
     def bars(self, fields: Sequence[Field] = BAR_FIELDS) -> DataFrame:
         """One typed row per readable line, repeated and incomplete bars included."""

@@ -27,6 +27,7 @@ CSV_OPTIONS = {
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 LINE_SCHEMA = "file_id string, split_start bigint, modified_at timestamp, line_text string"
 
+_CLOSED_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # Small partitions cost per file, not per byte, so Spark should not pack them all into one task.
@@ -92,16 +93,23 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_csv_text(
-    spark: SparkSession, patterns: Sequence[str], names: Sequence[str], line_end: str = "\n"
+    spark: SparkSession,
+    patterns: Sequence[str],
+    names: Sequence[str],
+    line_end: str = "\n",
+    multiline: bool = True,
 ) -> DataFrame:
-    """CSV files that all have the header ``names``, as text with missing tokens as null."""
+    """CSV files that all have the header ``names``, as text with missing tokens as null.
+
+    With ``multiline`` a value may hold line breaks, but no file can be split over tasks.
+    """
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    options = {**CSV_OPTIONS, "lineSep": line_end, "multiLine": True, "enforceSchema": False}
+    options = {**CSV_OPTIONS, "lineSep": line_end, "multiLine": multiline, "enforceSchema": False}
     text = reader.options(recursiveFileLookup=True, **options).csv(list(patterns))
     return text.select(*(null_if_missing(name).alias(name) for name in names))
 
 
-def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+def read_csv_layouts(spark: SparkSession, path: str, multiline: bool = True) -> list[DataFrame]:
     """The CSV files at a path as text columns, one DataFrame per distinct header."""
     lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(escape_glob(path)))
     decoded = decode_uri(F.col("file_id"))
@@ -114,6 +122,7 @@ def read_csv_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
             files if len(layouts) > 1 else [escape_glob(path)],
             names=next(csv.reader([header])),
             line_end="\r\n" if header.endswith("\r") else "\n",
+            multiline=multiline,
         )
         for header, files in layouts.items()
     ]
@@ -128,7 +137,9 @@ def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     check_format(file_format)
     if file_format == "parquet":
         return spark.read.parquet(escape_glob(path))
-    layouts = read_csv_layouts(spark, path)
+    lines = spark.read.options(**TEXT_OPTIONS).text(escape_glob(path))
+    open_ended = lines.where(~F.col("value").rlike(_CLOSED_QUOTES))
+    layouts = read_csv_layouts(spark, path, multiline=not open_ended.isEmpty())
     if not layouts:
         raise MissingSourceError(f"there is no CSV file with a header at {path}")
     text = union_by_name(layouts)

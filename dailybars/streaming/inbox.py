@@ -59,13 +59,15 @@ class BarInbox:
         and even if some bar is dated far in the future.
         """
         announced = self.spark.readStream.json(escape_glob(self._clock_folder), "minute bigint")
-        minutes = self.bars().select(floor_minute(F.col("delivered_at")).alias("minute"))
-        clock = minutes.union(announced).select(to_event_time(F.col("minute")).alias("event_time"))
+        bars = self.bars()
+        # Announcements are listed first, so none is seen without the bars that preceded it.
+        minutes = announced.union(bars.select(floor_minute(F.col("delivered_at"))))
+        clock = minutes.select(to_event_time(F.col("minute")).alias("event_time"))
         watermarked = clock.withWatermark("event_time", f"{self._grace_minutes + 1} minutes")
         # The clock's rows move the watermark and go no further. A constant false would be
         # planned away together with the watermark.
         no_rows = watermarked.where(F.col("event_time") > to_event_time(F.lit(_END_OF_TIME)))
-        timely = self.bars().where(is_sound() & ~self._is_late())
+        timely = bars.where(is_sound() & ~self._is_late())
         return no_rows.unionByName(
             timely.withColumn("event_time", to_event_time(bar_minute())), allowMissingColumns=True
         )

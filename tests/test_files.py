@@ -46,6 +46,14 @@ def test_csv_files_are_aligned_by_name_and_typed_like_pandas(spark, tmp_path):
     ]
 
 
+def test_a_large_csv_file_without_line_breaks_in_values_is_split(spark, tmp_path, settings):
+    lines = ["number,text", *(f'{number},"a,""b"""' for number in range(1000))]
+    with settings({"spark.sql.files.maxPartitionBytes": "1k"}):
+        table = read_files(spark, made_up.write_files(tmp_path, {"large.csv": lines}), "csv")
+        assert table.select(F.spark_partition_id()).distinct().count() > 8
+        assert rows(table) == [(number, 'a,"b"') for number in range(1000)]
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_write_replaces_and_an_empty_one_does_not(spark, tmp_path, file_format):
     path = str(tmp_path / "table")

@@ -4,27 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from dailybars.plans import (
-    analytics,
-    audits,
-    feeds,
-    maintenance,
-    report_jobs,
-    reports,
-    sql,
-    steps,
-    streams,
-)
+from dailybars.plans import sql
+from dailybars.plans.catalog import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
-MODULES = (analytics, audits, feeds, maintenance, report_jobs, reports, steps, streams)
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__
-}
-
 
 @pytest.fixture(scope="module")
 def folders(data_root, odd_dir, empty_dir):

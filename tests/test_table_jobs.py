@@ -83,6 +83,15 @@ def test_a_delivery_stopped_between_its_two_writes_counts_once(spark, frame, tmp
     assert rows(table.report()) == rows(daily_report(frame(sum(deliveries, []))))
 
 
+def test_a_delivery_survives_the_loss_of_all_cached_rows(spark, frame, tmp_path, monkeypatch):
+    early, late = [bar(day) for day in weekdays(3)], [bar(weekdays(1)[0], "08:00", 5.0)]
+    monkeypatch.setattr(type(frame([])), "persist", lambda rows: rows)
+    table = ReportTable(spark, str(tmp_path))
+    table.add_bars(frame(early), "early")
+    table.add_bars(frame(late), "late")
+    assert rows(table.report()) == rows(daily_report(frame(early + late)))
+
+
 def test_backfill_replaces_its_range_alone_and_later_deliveries_build_on_it(spark, frame, tmp_path):
     table = ReportTable(spark, str(tmp_path))
     table.add_bars(
