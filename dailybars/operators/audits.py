@@ -1,27 +1,16 @@
-"""Checks of the bars, the feed and the ledger for what the report would silently get wrong."""
+"""Checks of the bars for what the report would silently get wrong."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailybars.functions import csv_text
-from dailybars.functions.bars import all_of, bar_minute, has_values, is_complete, is_sound
-from dailybars.functions.dates import (
-    ceil_minute,
-    epoch_minute,
-    leading_date,
-    minute_timestamp,
-    seconds_between,
-    stamp_time,
-)
-from dailybars.operators.calendars import calendar_days, ledger_entries
-from dailybars.operators.frames import computed_once, join_per_key, union_by_name
+from dailybars.functions.bars import bar_minute, has_values, is_complete, is_sound
+from dailybars.functions.dates import ceil_minute
+from dailybars.operators.frames import join_per_key, union_by_name
 from dailybars.operators.ranking import exact_medians
-from dailybars.schema import BAR_FIELDS, PRICE_COLUMNS, REQUIRED_COLUMNS, SECURITY_DAY
+from dailybars.schema import BAR_IDENTITY, PRICE_COLUMNS, SECURITY_DAY
 from dailybars.scratch import materialize
-from dailybars.sources.feed import Feed
-from dailybars.sources.ledger import STAMP_COLUMN
 
 
 def dropped_bars(bars: DataFrame) -> DataFrame:
@@ -95,135 +84,15 @@ def source_differences(archive: DataFrame, feed: DataFrame, first: date, last: d
 
     Bars are matched on all they say, copy for copy. What is left over counts against its source.
     """
-    identity = (*REQUIRED_COLUMNS, "security_id")
     in_range = is_complete() & F.col("trade_date").between(first.isoformat(), last.isoformat())
     signed = union_by_name(
-        bars.where(in_range).select(*identity, F.lit(sign).alias("sign"))
+        bars.where(in_range).select(*BAR_IDENTITY, F.lit(sign).alias("sign"))
         for bars, sign in ((archive, 1), (feed, -1))
     )
     surplus = F.col("surplus")
-    unmatched = signed.groupBy(*identity).agg(F.sum("sign").alias("surplus")).where(surplus != 0)
-    return unmatched.groupBy(*SECURITY_DAY).agg(
+    matched = signed.groupBy(*BAR_IDENTITY).agg(F.sum("sign").alias("surplus"))
+    return matched.where(surplus != 0).groupBy(*SECURITY_DAY).agg(
         F.sum(F.greatest(surplus, F.lit(0))).alias("archive_only_bars"),
         F.sum(F.greatest(-surplus, F.lit(0))).alias("feed_only_bars"),
         F.sum(surplus * F.col("traded_volume")).alias("archive_excess_volume"),
     )
-
-
-def feed_schemas(feed: Feed) -> DataFrame:
-    """Per file and header field, how many values are present and which type they suggest.
-
-    Lines with unreadable numbers count, since they are what turns a column into text.
-    ``header_complete`` tells whether the file has every column that the report requires.
-    """
-    layouts = feed.layouts()
-    cells, width = F.col("cells"), F.size("column_names")
-    lines = feed.below_headers(feed.split_lines(layouts)).where(
-        (F.col("line_text") != "")
-        & csv_text.is_well_quoted(cells)
-        & (csv_text.cell_count(cells) <= width)
-    )
-    indexed = lines.withColumn("index", F.explode(F.sequence(F.lit(0), width - 1)))
-    raw = indexed.withColumn("raw", csv_text.cell_at(cells, F.col("index")))
-    values = computed_once(raw, {"cell": csv_text.null_if_missing("raw")})
-    profiles = values.groupBy("file_key", "index").agg(
-        F.count("cell").alias("present_values"),
-        F.count_if(F.col("cell").isNull()).alias("missing_values"),
-        csv_text.inferred_type("cell").alias("inferred_type"),
-    )
-
-    required = [field.csv_name for field in BAR_FIELDS if field.name in REQUIRED_COLUMNS]
-    has_required = all_of(F.array_contains("column_names", name) for name in required)
-    fields = layouts.select(
-        "file_key",
-        F.posexplode("column_names").alias("index", "column_name"),
-        has_required.alias("header_complete"),
-    )
-    return fields.join(profiles, ["file_key", "index"], "left").select(
-        "file_key",
-        (F.col("index") + 1).alias("column_position"),
-        "column_name",
-        F.zeroifnull("present_values").alias("present_values"),
-        F.zeroifnull("missing_values").alias("missing_values"),
-        F.coalesce("inferred_type", F.lit("empty")).alias("inferred_type"),
-        "header_complete",
-    )
-
-
-def late_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The dated files that arrived after their ``file_date`` was ``last_processed_at``."""
-    processed = ledger_entries(ledger).groupBy(F.col("calendar_date").alias("file_date")).agg(
-        F.max(stamp_time(F.col(STAMP_COLUMN))).alias("last_processed_at")
-    )
-    return (
-        files.withColumn("file_date", leading_date(F.col("file_key")))
-        .join(processed, "file_date")
-        .where(F.col("delivered_at") > F.col("last_processed_at"))
-    )
-
-
-def missed_in_late_files(feed: Feed, ledger: DataFrame) -> DataFrame:
-    """Each late file with the complete bars and the volume it holds. No other file is parsed."""
-    late = feed.narrowed_to(late_files(feed.files, ledger))
-    missed = late.bars().where(is_complete()).groupBy("file_key").agg(
-        F.count("*").alias("missed_bars"), F.sum("traded_volume").alias("missed_volume")
-    )
-    findings = late.files.select("file_key", "file_date", "delivered_at", "last_processed_at")
-    return findings.join(missed, "file_key", "left").fillna(0, ["missed_bars", "missed_volume"])
-
-
-def feed_completeness(
-    feed: Feed, first: date, last: date, hours: range = range(8, 17)
-) -> DataFrame:
-    """For each trading hour of each weekday, whether its file came, how late and how full."""
-    days = calendar_days(feed.files.sparkSession, first, last)
-    slots = days.where(F.weekday("calendar_date") < 5).select(
-        F.col("calendar_date").alias("file_date"), F.explode(F.lit(list(hours))).alias("file_hour")
-    ).withColumn("file_key", F.format_string("%1$s/%1$s_BARS_%2$02d.csv", "file_date", "file_hour"))
-
-    hourly = feed.narrowed_to(feed.files.join(slots.select("file_key"), "file_key"))
-    parsed = hourly.below_headers(hourly.parsed_lines()).where(F.col("line_text") != "")
-    isin = F.when(F.col("problem").isNull() & is_complete(), F.col("isin"))
-    contents = (
-        parsed.groupBy("file_key", isin.alias("isin"))
-        .count()
-        .groupBy("file_key")
-        .agg(
-            F.sum(F.when(F.col("isin").isNotNull(), F.col("count"))).alias("complete_bars"),
-            F.count("isin").alias("securities"),
-        )
-    )
-    state = (
-        F.when(F.col("delivered_at").isNull(), "absent")
-        .when(F.col("securities").isNull(), "empty")
-        .when(F.col("securities") == 0, "unusable")
-        .otherwise("ok")
-    )
-    hour_end = minute_timestamp(epoch_minute(F.col("file_date"), (F.col("file_hour") + 1) * 60))
-    return slots.join(hourly.files, "file_key", "left").join(contents, "file_key", "left").select(
-        "file_date",
-        "file_hour",
-        state.alias("file_state"),
-        F.zeroifnull("complete_bars").alias("complete_bars"),
-        F.zeroifnull("securities").alias("securities"),
-        seconds_between(hour_end, F.col("delivered_at")).alias("delay_seconds"),
-    )
-
-
-def reconcile_ledger(ledger: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per date, what the ledger and the published reports say, and whether both know it."""
-    marked = ledger_entries(ledger).groupBy(F.col("calendar_date").alias("trade_date")).agg(
-        F.count("*").alias("ledger_rows")
-    )
-    reported = reports.groupBy("trade_date").agg(
-        F.count_distinct("report_key").alias("reports"),
-        F.count("*").alias("report_rows"),
-        F.count_distinct("isin").alias("securities"),
-        F.max("report_key").alias("latest_report_key"),
-    )
-    finding = (
-        F.when(F.col("reports").isNull(), "ledger_only")
-        .when(F.col("ledger_rows").isNull(), "report_only")
-        .otherwise("both")
-    )
-    return marked.join(reported, "trade_date", "full").withColumn("finding", finding).fillna(0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dailybars.errors import DateRangeError
 from dailybars.functions.dates import leading_date
-from dailybars.sources.ledger import DATE_COLUMN
+from dailybars.schema import LEDGER_DATE
 
 LOOK_BACK = timedelta(days=1)
 
@@ -57,7 +57,7 @@ def date_spine(spark: SparkSession, first_date: str, run_date: date) -> DataFram
 
 def ledger_entries(ledger: DataFrame) -> DataFrame:
     """The ledger rows that record a day, with that day as ``calendar_date``."""
-    entries = ledger.withColumn("calendar_date", leading_date(F.col(DATE_COLUMN)))
+    entries = ledger.withColumn("calendar_date", leading_date(F.col(LEDGER_DATE)))
     return entries.where(F.col("calendar_date").isNotNull())
 
 
@@ -88,7 +88,7 @@ def plan_run(
     run. Days from ``redo_from`` on count as missing. With no day missing, the plan is empty.
     """
     if redo_from is not None:
-        ledger = ledger.where(F.col(DATE_COLUMN) < parse_date(redo_from).isoformat())
+        ledger = ledger.where(F.col(LEDGER_DATE) < parse_date(redo_from).isoformat())
     (gap,) = earliest_missing_date(ledger, first_date, run_date).first()
     if gap is None:
         return RunPlan((), ())

@@ -1,11 +1,11 @@
 """Technical indicators over each security's own traded days."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.operators.daily import sound_days, traded_days
@@ -23,7 +23,7 @@ _INDICATOR_SCHEMA = (
 def moving_average_signals(bars: DataFrame, short_days: int = 5, long_days: int = 20) -> DataFrame:
     """A short and a long moving average, bands two deviations wide, and the days they cross."""
 
-    def once_filled(aggregate, days):
+    def once_filled(aggregate: Callable[[str], Column], days: int) -> Column:
         frame = traded_days().rowsBetween(1 - days, 0)
         return F.when(F.col("day_number") >= days, aggregate("close_price").over(frame))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.jobs.bar_archive import ValidatedBars
-from dailybars.operators import audits, securities
+from dailybars.operators import audits, feed_audits, securities
 from dailybars.plans.timeline import ARCHIVE_END, FEED_START, RUN_TIME
 from dailybars.schema import REQUIRED_COLUMNS
 from dailybars.scratch import scratch_folder
@@ -50,22 +50,22 @@ def feed_archive_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed file's columns and their types."""
-    return audits.feed_schemas(load_feed(spark, data_dir))
+    return feed_audits.feed_schemas(load_feed(spark, data_dir))
 
 
 def late_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed files that arrived after their day was last processed."""
     ledger = load_table(spark, data_dir, "load_ledger")
-    return audits.missed_in_late_files(load_feed(spark, data_dir), ledger)
+    return feed_audits.missed_in_late_files(load_feed(spark, data_dir), ledger)
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every trading hour's file."""
-    return audits.feed_completeness(load_feed(spark, data_dir), FEED_START, RUN_TIME.date())
+    return feed_audits.feed_completeness(load_feed(spark, data_dir), FEED_START, RUN_TIME.date())
 
 
 def ledger_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that the ledger records, set against the days that the reports hold."""
-    return audits.reconcile_ledger(
+    return feed_audits.reconcile_ledger(
         load_table(spark, data_dir, "load_ledger"), load_table(spark, data_dir, "published_reports")
     )

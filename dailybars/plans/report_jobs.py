@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from dailybars.config import JobConfig, load_config
 from dailybars.jobs.report_job import Step, run_report_job
-from dailybars.operators.audits import late_files
+from dailybars.operators.feed_audits import late_files
 from dailybars.plans.site import Site
 from dailybars.plans.timeline import RUN_TIME
-from dailybars.schema import REPORT_COLUMNS, SECURITY_DAY, MeasureNames
+from dailybars.schema import LEDGER_DATE, LEDGER_STAMP, REPORT_COLUMNS, SECURITY_DAY, MeasureNames
 from dailybars.sources.dataset import load_table
-from dailybars.sources.ledger import DATE_COLUMN, STAMP_COLUMN, read_ledger
+from dailybars.sources.ledger import read_ledger
 from dailybars.sources.reports import read_reports
 from dailybars.sources.storage import Storage
 
@@ -78,8 +78,8 @@ def report_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(MeasureNames.volume).alias("report_volume"),
     )
     new_rows = read_ledger(spark, site.target.ledger_path).exceptAll(old_ledger)
-    recorded = new_rows.groupBy(F.col(DATE_COLUMN).alias("trade_date")).agg(
-        F.count("*").alias("new_ledger_rows"), F.max(STAMP_COLUMN).alias("new_stamp")
+    recorded = new_rows.groupBy(F.col(LEDGER_DATE).alias("trade_date")).agg(
+        F.count("*").alias("new_ledger_rows"), F.max(LEDGER_STAMP).alias("new_stamp")
     )
     return reported.join(recorded, "trade_date", "full").fillna(0)
 

@@ -1,4 +1,4 @@
-"""The columns of minute bars and of the daily report."""
+"""The columns of minute bars, the ledger and the daily report."""
 
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass
@@ -44,9 +44,14 @@ DELIVERED_BAR_SCHEMA = ddl([*BAR_COLUMNS, "delivered_at"])
 
 PRICE_COLUMNS = ("start_price", "end_price", "min_price", "max_price")
 REQUIRED_COLUMNS = ("isin", "mnemonic", "trade_date", "bar_time", *PRICE_COLUMNS, "traded_volume")
-
+# Bars that agree in these are copies of each other.
+BAR_IDENTITY = (*REQUIRED_COLUMNS, "security_id")
 SECURITY_DAY = ("isin", "trade_date")
 
+# The ledger's columns: the processed date, and the time of the run that processed it.
+LEDGER_DATE = "source_data"
+LEDGER_STAMP = "datetime_of_processing"
+
 
 @dataclass(frozen=True)
 class ColumnRoles:

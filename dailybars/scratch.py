@@ -47,8 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for long-running jobs: the folder made here is removed afterwards."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    with Storage(rows.sparkSession, folder).temporary_folder(folder):
+    shared = _shared_folder(rows.sparkSession)
+    with Storage(rows.sparkSession, shared).temporary_folder(shared) as folder:
         yield _written(rows, f"{folder}/rows")
 
 

@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # One batch of a stream generates more classes than the default cache of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

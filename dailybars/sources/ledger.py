@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 
 from dailybars.errors import LedgerError
 from dailybars.operators.frames import empty_frame, union_by_name
+from dailybars.schema import LEDGER_DATE, LEDGER_STAMP
 from dailybars.sources.files import CSV_OPTIONS, read_csv_layouts
 from dailybars.sources.storage import Storage, staging_path
 
-# The ledger's column names and the format of a run's stamp.
-DATE_COLUMN = "source_data"
-STAMP_COLUMN = "datetime_of_processing"
 STAMP_FORMAT = "%Y-%m-%d %H%M%S"
 
 
@@ -24,9 +22,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     is an error: taking it for empty would process the whole history again.
     """
     parts = read_csv_layouts(spark, path) if Storage(spark, path).exists(path) else []
-    if any(DATE_COLUMN not in part.columns for part in parts):
-        raise LedgerError(f"the ledger {path} has no {DATE_COLUMN} column")
-    no_rows = empty_frame(spark, f"{DATE_COLUMN} string, {STAMP_COLUMN} string")
+    if any(LEDGER_DATE not in part.columns for part in parts):
+        raise LedgerError(f"the ledger {path} has no {LEDGER_DATE} column")
+    no_rows = empty_frame(spark, f"{LEDGER_DATE} string, {LEDGER_STAMP} string")
     return union_by_name([no_rows, *parts])
 
 
@@ -34,7 +32,8 @@ def append_ledger(spark: SparkSession, path: str, dates: Sequence[str], run_time
     """Record the dates under the run's stamp, whether or not they are recorded already.
 
     The dates go into one new file, so they appear all at once and old rows are never rewritten.
-    A ledger that is a single file first becomes a folder that holds this file.
+    A ledger that is a single file first becomes a folder that holds this file. One that
+    ``read_ledger`` rejects is left as it is.
     """
     read_ledger(spark, path)
     if not dates:
@@ -45,7 +44,7 @@ def append_ledger(spark: SparkSession, path: str, dates: Sequence[str], run_time
         storage.move(path, f"{folder}/earlier-runs.csv")
         storage.move(folder, path)
     rows = spark.range(1, numPartitions=1).select(
-        F.explode(F.split(F.lit(",".join(dates)), ",")).alias(DATE_COLUMN),
-        F.lit(run_time.strftime(STAMP_FORMAT)).alias(STAMP_COLUMN),
+        F.explode(F.split(F.lit(",".join(dates)), ",")).alias(LEDGER_DATE),
+        F.lit(run_time.strftime(STAMP_FORMAT)).alias(LEDGER_STAMP),
     )
     rows.write.mode("append").options(**CSV_OPTIONS).csv(path)

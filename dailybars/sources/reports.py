@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.config import TargetConfig
 from dailybars.functions.names import column
-from dailybars.operators.frames import empty_frame
+from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.schema import REPORT_COLUMNS, REPORT_SCHEMA, REPORT_TYPES
 from dailybars.sources.files import CSV_OPTIONS, check_format
 from dailybars.sources.storage import COMPLETE_MARKER, Storage, escape_glob, stored_name
@@ -29,18 +30,18 @@ def list_reports(spark: SparkSession, target: TargetConfig) -> list[str]:
 def read_reports(
     spark: SparkSession, target: TargetConfig, keys: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows of the given reports, or of all finished ones, in a single scan.
+    """The rows of the given reports, or of all finished ones.
 
     The columns are ``report_key`` and the report's eight under the library's standard names,
-    whatever they were published as.
+    whatever they were published as. Reports of one schema are read in a single scan.
     """
     keys = list_reports(spark, target) if keys is None else keys
     if not keys:
         return empty_frame(spark, f"report_key string, {REPORT_SCHEMA}")
-    check_format(target.report_format)
-    paths = [escape_glob(f"{target.folder}/{stored_name(key)}") for key in keys]
-    options = CSV_OPTIONS if target.report_format == "csv" else {}
-    stored = spark.read.load(paths, target.report_format, **options)
+    stored = _scan_together(spark, target, keys)
+    if stored is None:
+        halves = (keys[: len(keys) // 2], keys[len(keys) // 2 :])
+        return union_by_name(read_reports(spark, target, half) for half in halves)
     storage = Storage(spark, target.folder)
     file_key = storage.relative_key(target.folder, F.col("_metadata.file_path"))
     columns = zip(stored.columns, REPORT_COLUMNS, REPORT_TYPES, strict=True)
@@ -48,3 +49,22 @@ def read_reports(
         F.regexp_replace(file_key, r"/part-[^/]*\z", "").alias("report_key"),
         *(column(published).cast(kind).alias(name) for published, name, kind in columns),
     )
+
+
+def _scan_together(
+    spark: SparkSession, target: TargetConfig, keys: Sequence[str]
+) -> DataFrame | None:
+    """One scan of the reports; None if runs stored them with different names or types."""
+    check_format(target.report_format)
+    paths = [escape_glob(f"{target.folder}/{stored_name(key)}") for key in keys]
+    if target.report_format == "csv":
+        return spark.read.options(**CSV_OPTIONS).csv(paths)
+    if len(paths) == 1:
+        return spark.read.parquet(*paths)
+    try:
+        stored = spark.read.parquet(*paths, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" in str(error):
+            return None
+        raise
+    return stored if len(stored.columns) == len(REPORT_COLUMNS) else None

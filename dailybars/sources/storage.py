@@ -73,15 +73,14 @@ class Storage:
         self._files.mkdirs(self._path(path))
 
     @contextmanager
-    def temporary_folder(self, path: str) -> Iterator[None]:
-        """Make a folder that does not exist yet, and remove it again on leaving."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self.make_folder(path)
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new random name in ``parent``, and remove just that on leaving."""
+        made = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(made)
         try:
-            yield
+            yield made
         finally:
-            self._files.delete(self._path(path), True)
+            self._files.delete(self._path(made), True)
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

@@ -9,7 +9,7 @@ from dailybars.functions.dates import leading_date, minute_timestamp
 from dailybars.jobs.report_table import ReportTable
 from dailybars.operators.daily import sound_days
 from dailybars.operators.frames import join_per_key
-from dailybars.schema import BAR_SCHEMA, REQUIRED_COLUMNS, SECURITY_DAY, ddl
+from dailybars.schema import BAR_IDENTITY, BAR_SCHEMA, SECURITY_DAY, ddl
 from dailybars.scratch import cached, lookup_table
 from dailybars.sources.feed import Feed
 from dailybars.sources.files import TEXT_OPTIONS, located_lines
@@ -19,7 +19,6 @@ from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import for_each_batch
 
 _DATED_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
-_BAR_IDENTITY = (*REQUIRED_COLUMNS, "security_id")
 
 
 class FeedIngest:
@@ -68,11 +67,11 @@ class DistinctBars:
     def __init__(self, inbox: BarInbox, folder: str):
         self._inbox = inbox
         self._folder = folder
-        schema = f"{ddl(_BAR_IDENTITY)}, first_delivered_at timestamp_ntz"
+        schema = f"{ddl(BAR_IDENTITY)}, first_delivered_at timestamp_ntz"
         self._table = StoredTable(inbox.spark, f"{folder}/bars", schema, by_trade_date())
 
     def writers(self) -> list[DataStreamWriter]:
-        bars = self._inbox.bars().where(is_complete()).select(*_BAR_IDENTITY, "delivered_at")
+        bars = self._inbox.bars().where(is_complete()).select(*BAR_IDENTITY, "delivered_at")
         return [for_each_batch(bars, self._folder, self._pass_on)]
 
     def result(self) -> DataFrame:
@@ -82,9 +81,9 @@ class DistinctBars:
         if self._table.has_applied(batch):
             return
         first_seen = F.min("delivered_at").alias("first_delivered_at")
-        with cached(bars.groupBy(*_BAR_IDENTITY).agg(first_seen)) as distinct:
-            seen = self._table.read(self._table.partitions_of(distinct)).select(*_BAR_IDENTITY)
-            self._table.append(join_per_key(distinct, seen, _BAR_IDENTITY, "left_anti"), batch)
+        with cached(bars.groupBy(*BAR_IDENTITY).agg(first_seen)) as distinct:
+            seen = self._table.read(self._table.partitions_of(distinct)).select(*BAR_IDENTITY)
+            self._table.append(join_per_key(distinct, seen, BAR_IDENTITY, "left_anti"), batch)
 
 
 class PriceBoard:

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # On small tables, compiling and describing plans takes longer than running them.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -15,7 +15,7 @@ from dailybars.errors import UnsafeKeyError, UnsupportedFormatError
 from dailybars.functions import csv_text
 from dailybars.jobs.bar_archive import export_bars
 from dailybars.jobs.feed_conversion import ConvertedFeed
-from dailybars.operators.audits import feed_completeness, feed_schemas, missed_in_late_files
+from dailybars.operators.feed_audits import feed_completeness, feed_schemas, missed_in_late_files
 from dailybars.schema import BAR_COLUMNS
 from dailybars.sources.dataset import load_feed_tables
 from dailybars.sources.feed import Feed, extract_dates

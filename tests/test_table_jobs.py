@@ -131,11 +131,14 @@ def test_current_report_does_not_depend_on_the_order_of_merges(spark, odd_dir, t
     assert_equals_statement(current.read(), "consolidate_report_runs", odd_dir)
 
 
-def test_reports_that_are_single_files_can_be_read(spark, frame, tmp_path):
+def test_single_file_reports_of_differing_names_and_types_are_read(spark, frame, tmp_path):
     report = daily_report(frame([bar()]))
-    report.toArrow().to_pandas().to_parquet(tmp_path / "r_1.parquet")
+    plain = report.toArrow().to_pandas()
+    with_float_volume = plain.astype({"daily_traded_volume": float})
+    for run, variant in enumerate([plain, plain.add_prefix("old_"), plain, with_float_volume]):
+        variant.to_parquet(tmp_path / f"r_{run}.parquet")
     stored = read_reports(spark, TargetConfig(str(tmp_path), report_prefix="r_"))
-    assert rows(stored) == [("r_1.parquet", *row) for row in rows(report)]
+    assert rows(stored) == [(f"r_{run}.parquet", *report.first()) for run in range(4)]
 
 
 def test_attribute_history_passes_over_days_it_has_merged(spark, bars, odd_dir, tmp_path):
