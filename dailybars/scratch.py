@@ -4,18 +4,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.errors import ConfigError
+from dailybars.session import unless_configured
 from dailybars.sources.storage import Storage, escape_glob
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder name under the shared folder that ``spark.checkpoint.dir`` names."""
@@ -44,6 +47,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables, made in a new folder, are removed afterwards.
+
+    Meanwhile Spark drops each query's shuffle files when it ends, so that a job of many steps
+    needs the disk of its largest step and not of all.
+    """
+    shared = _shared_folder(spark)
+    early_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with Storage(spark, shared).temporary_folder(shared) as folder:
+        with unless_configured(spark, early_cleanup):
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for long-running jobs: the folder made here is removed afterwards."""
