@@ -4,7 +4,8 @@ The unlabelled text is a mix of good and bad. Its share of good text, the class
 estimated from the best bin of a first model (Garg et al., "Mixture Proportion Estimation and PU
 Learning", 2021). The risk on bad text is then the risk on the mix less that share of the risk on
 good text, kept from going below zero (Kiryo et al., "Positive-Unlabeled Learning with
-Non-Negative Risk Estimator", 2017).
+Non-Negative Risk Estimator", 2017). The model that minimises it gives a better prior, and is fitted
+once more with that.
 
 The features describe a text's form and not its vocabulary, so one model serves all languages
 that put spaces between words.
@@ -13,6 +14,7 @@ that put spaces between words.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ from dailybars.scratch import temporary_table
 _CHARACTER_KINDS = (r"\PL", r"\p{Lu}", r"\pN", r"[!?]", r"[^\pL\pN\pM.,;:!?'\"()-]")
 _WORD_KINDS = (r"^\PL+$", r"[.!?]$", r"^.{20}")
 N_FEATURES = len(_CHARACTER_KINDS) + len(_WORD_KINDS) + 6
-_SCORE_BINS = 1000
+_SCORE_BINS = 50
+_PRIOR_ESTIMATES = 2
 _STEPS = 400
 _PENALTY = 1e-3
 
@@ -80,10 +83,11 @@ def fit_quality_model(
             bias = float(fitted[-1] - weights @ centre)
             return QualityModel(tuple(weights.tolist()), bias, prior)
 
-        first = _descend(lambda w: _contrast_gradient(w, good, mixed), np.zeros(N_FEATURES + 1))
-        prior = _class_prior(model(first), unlabelled, trusted)
-    first[-1] += 2
-    return model(_descend(lambda w: _risk_gradient(w, good, mixed, prior), first), prior)
+        fitted = _descend(partial(_contrast_gradient, good, mixed), np.zeros(N_FEATURES + 1))
+        for _ in range(_PRIOR_ESTIMATES):
+            prior = _class_prior(model(fitted), unlabelled, trusted)
+            fitted = _descend(partial(_risk_gradient, good, mixed, prior), fitted)
+    return model(fitted, prior)
 
 
 def _matrix(features: DataFrame, max_documents: int) -> np.ndarray:
@@ -114,14 +118,14 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _contrast_gradient(weights: np.ndarray, good: np.ndarray, mixed: np.ndarray) -> np.ndarray:
+def _contrast_gradient(good: np.ndarray, mixed: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Of the logistic loss for telling the two tables apart."""
     on_good = (_sigmoid(good @ weights) - 1) @ good / len(good)
     return on_good + _sigmoid(mixed @ weights) @ mixed / len(mixed)
 
 
 def _risk_gradient(
-    weights: np.ndarray, good: np.ndarray, mixed: np.ndarray, prior: float
+    good: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray
 ) -> np.ndarray:
     """Of ``prior * risk on good + max(0, risk on bad)`` under the sigmoid loss."""
     good_scores, mixed_scores = _sigmoid(good @ weights), _sigmoid(mixed @ weights)

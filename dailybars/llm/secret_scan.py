@@ -6,11 +6,11 @@ identifiers. A scan is one projection: it shuffles nothing, and its cost is near
 text however many secrets that holds.
 """
 
-import json
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ class SecretModel:
     min_mean_log_ratio: float = 0.5
 
     def log_ratio(self, candidate: Column) -> Column:
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = F.lit(np.array(self.log_ratios))
         return F.aggregate(_transitions(candidate), F.lit(0.0), lambda sum_, at: sum_ + table[at])
 
     def is_random(self, candidate: Column) -> Column:
@@ -70,13 +70,13 @@ class SecretModel:
 
 
 def labelled_samples(
-    docs: DataFrame, max_documents: int = 200, per_document: int = 100
+    docs: DataFrame, max_documents: int = 200, per_document: int = 60
 ) -> DataFrame:
     """Training rows ``sample`` and ``is_secret`` for a corpus that comes without any.
 
     From each of at most ``max_documents``, up to ``per_document`` different words are drawn. A word
-    gives ordinary samples, alone and in names of the usual styles, and seeds a random string in
-    one of the usual encodings.
+    is an ordinary sample. It seeds another, a name in one of the usual styles or a filler like a
+    row of dashes, and a random string in one of the usual encodings.
     """
     words = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(r"\b[A-Za-z]{2,40}\b"), 0))
     drawn = F.transform(words, lambda word: F.struct(F.xxhash64("doc_id", word), word))
@@ -99,6 +99,7 @@ def labelled_samples(
         F.concat_ws("_", *parts),
         F.concat_ws("-", parts[0], "word", number, parts[1]),
         F.concat_ws("/", *parts, F.concat(F.lit("v"), number)),
+        F.repeat(choice(F.split(F.lit(_ALPHABET), ""), 6), 40),
     )
     digest = F.sha2(F.col("seed").cast("string"), 256)
     base64 = F.base64(F.unhex(F.left(digest, F.lit(48))))
@@ -114,11 +115,12 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
 
     Rows with a null are ignored. Without samples of both classes the model finds nothing.
     """
-    pairs = samples.where(F.col("is_secret").isNotNull()).select(
-        "is_secret", F.explode(_transitions(F.col("sample"))).alias("pair")
-    )
-    counts = pairs.groupBy("pair").agg(
-        F.count_if("is_secret").alias("secret"), F.count_if(~F.col("is_secret")).alias("ordinary")
+    sample, is_secret = F.col("sample"), F.col("is_secret")
+    at = F.explode(F.sequence(F.lit(1), F.length(sample) - 1))
+    neighbours = samples.where(F.length(sample) > 1).select(sample, is_secret, at.alias("at"))
+    first, second = (_state(F.substring(sample, F.col("at") + step, 1)) for step in (0, 1))
+    counts = neighbours.groupBy((first * _STATES + second).alias("pair")).agg(
+        F.count_if(is_secret).alias("secret"), F.count_if(~is_secret).alias("ordinary")
     )
     grid = samples.sparkSession.range(0, _STATES**2, 1, 1).toDF("pair")
     same_start = Window.partitionBy(F.floor(F.col("pair") / _STATES))
@@ -179,9 +181,14 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     return _let(values, lambda start: F.aggregate(passes(start), start, widen))
 
 
+def _state(character: Column) -> Column:
+    """The character's number in the alphabet, from 1; 0 for any other."""
+    return F.position(character, F.lit(_ALPHABET))
+
+
 def _transitions(candidate: Column) -> Column:
-    """The number of each pair of neighbouring characters; state 0 is any outside the alphabet."""
-    states = F.transform(F.split(candidate, ""), lambda char: F.position(char, F.lit(_ALPHABET)))
+    """The number of each pair of neighbouring characters."""
+    states = F.transform(F.split(candidate, ""), _state)
 
     def pairs(own: Column) -> Column:
         return F.transform(F.slice(own, 2, F.size(own)), lambda to, at: own[at] * _STATES + to)

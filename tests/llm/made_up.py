@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENT_SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
@@ -43,8 +43,8 @@ def prose(seed: int | str, n_words: int) -> str:
 def jumbles(seed: int, count: int) -> list[str]:
     """Short random strings of the characters on which tokenizers tend to differ."""
     draw = random.Random(seed)
-    parts = [*"ab e'st\n\t\r  1!;é日\u00a0\u2003\x1c\x85🙂▁²", "'ll", "'re", "the", "aaaa", "    "]
-    parts += ["<|endoftext|>", "....", "<s>"]
+    parts = [*"ab e'st\n\t\r  1!;é日\u00a0\u2003\x1c\x85🙂▁²", "'ll", "'re", "the"]
+    parts += ["aaaa", "    ", "<|endoftext|>", "....", "<s>"]
     anywhere = [chr(point) for point in draw.sample(range(0xE000, 0x32000), 40)]
     return ["".join(draw.choices(parts * 4 + anywhere, k=draw.randrange(24))) for _ in range(count)]
 

@@ -19,7 +19,7 @@ def shingles(text: str | None, width: int = 5) -> frozenset:
 
 def all_links(sets: list[frozenset], percent: int = 80) -> list[tuple[int, int]]:
     pairs = combinations(enumerate(sets), 2)
-    return [(i, j) for (i, a), (j, b) in pairs if a & b and 100 * len(a & b) >= percent * len(a | b)]
+    return [(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b) > 0]
 
 
 def groups(texts: list, width: int = 5, percent: int = 80) -> list[tuple]:
@@ -52,8 +52,8 @@ def test_query_equals_comparing_all_pairs(spark, corpus_dir, corpus):
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(1, 60_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A b", "a\n B ", "b a", "É", "é", "a b c d", "a b c d e"]
-    texts += ["a a a a a", "a a a a a a a", "a a a a", long, f"{long} end", prose(2, 8), prose(2, 9)]
-    texts += [prose(3, 83), prose(3, 104), prose(4, 84), prose(4, 104)]
+    texts += ["a a a a a", "a a a a a a a", "a a a a", long, f"{long} end"]
+    texts += [prose(2, 8), prose(2, 9), prose(3, 83), prose(3, 104), prose(4, 84), prose(4, 104)]
     assert rows(near_duplicate_groups(documents(spark, texts))) == groups(texts)
 
 

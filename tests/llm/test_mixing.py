@@ -37,9 +37,11 @@ def assert_follows_weights(usage, given: list[tuple]) -> None:
     expected = Counter((doc_id, len(words_of(text)), source) for doc_id, text, source in given)
     assert Counter((row.doc_id, row.size, row.source) for row in result) == expected
     for row in result:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = round(row.target) / max(row.source_size, 1)
-        assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size <= 3 * row.size
+        assert np.floor(epochs) * row.size <= row.taken <= np.ceil(epochs) * row.size
+        assert row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5001 for source, target in targets.items())
 
@@ -64,7 +66,8 @@ def mix(spark, given):
 def test_query_meets_its_targets_without_python(spark, corpus_dir, corpus):
     usage = queries.source_mix(spark, corpus_dir)
     assert_follows_weights(usage, [(doc["doc_id"], doc["text"], doc["source"]) for doc in corpus])
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", usage._jdf.queryExecution().toString())
+    plan = usage._jdf.queryExecution().toString()
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
 def test_small_sources_stop_at_three_epochs_and_reruns_agree(spark, given, mix):
@@ -97,7 +100,7 @@ def test_shards_are_full_and_epochs_follow_each_other(mix):
 
 def test_shard_counts_scatter_like_a_multinomial(spark):
     docs = documents(spark, [(n, "w " * 12_000, source) for n, source in enumerate("abc")])
-    weights = spark.createDataFrame([("a", 3), ("b", 1), ("absent", 9)], "source string, weight int")
+    weights = spark.createDataFrame([("a", 3), ("b", 1), ("absent", 9)], ["source", "weight"])
     counts = Mix(docs, weights, Mixing(block_words=1, shard_blocks=100)).shard_counts().toPandas()
     assert set(counts.source) == {"a", "b"}
     drawn = counts[counts.source == "a"].blocks
@@ -111,7 +114,8 @@ def test_repeated_rows_are_one_document_and_shared_ids_are_not(spark):
 
 def test_permutations_are_bijections_that_depend_on_their_key(spark):
     def order(size, key):
-        return F.transform(F.lit(list(range(size))), lambda at: permuted(at, F.lit(size), F.lit(key)))
+        indexes = F.sequence(F.lit(0), F.lit(size - 1))
+        return F.transform(indexes, lambda index: permuted(index, F.lit(size), F.lit(key)))
 
     orders = spark.range(1).select(*(order(n, k) for n in (1, 2, 37) for k in (1, 2))).first()
     assert all(sorted(own) == list(range(len(own))) for own in orders)

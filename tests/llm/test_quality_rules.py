@@ -64,10 +64,11 @@ def test_lines_over_their_hosts_limit_go_and_depleted_documents_too(spark):
 
 
 def test_the_limit_follows_the_hosts_size_up_to_a_ceiling(spark):
-    texts = [f"{prose(n, 60)}\n{'menu' if n < 11 else 'legal' if n < 21 else ''}" for n in range(100)]
+    last_lines = ["menu"] * 11 + ["legal"] * 10 + [""] * 79
+    docs = documents(spark, [f"{prose(n, 60)}\n{line}" for n, line in enumerate(last_lines)])
 
     def cleaned(limits):
-        return judge_documents(documents(spark, texts), limits).where("size(removed_lines) > 0").count()
+        return judge_documents(docs, limits).where("size(removed_lines) > 0").count()
 
     assert cleaned(QualityLimits(line_share=0.1)) == 11
     assert cleaned(QualityLimits(line_share=0.5, greatest_line_limit=9)) == 21
@@ -76,7 +77,8 @@ def test_the_limit_follows_the_hosts_size_up_to_a_ceiling(spark):
 def test_copies_and_repeated_rows_do_not_deplete_each_other(spark):
     text = prose(1, 60)
     given = [(None, text), *((n, text) for n in range(20)), (19, text)]
-    assert rows(apply_quality_rules(documents(spark, [*given, (19, "short")])), "doc_id", "text") == given
+    kept = apply_quality_rules(documents(spark, [*given, (19, "short")]))
+    assert rows(kept, "doc_id", "text") == given
 
 
 def test_no_documents_give_no_rows(spark):

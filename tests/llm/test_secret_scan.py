@@ -37,7 +37,8 @@ def pattern_spans(text: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark, corpus_dir):
-    return fit_secret_model(secret_scan.labelled_samples(load_table(spark, corpus_dir, "documents")))
+    docs = load_table(spark, corpus_dir, "documents")
+    return fit_secret_model(secret_scan.labelled_samples(docs))
 
 
 def test_query_equals_the_patterns_and_leaves_prose_alone(spark, corpus_dir, corpus):
@@ -59,8 +60,8 @@ def test_query_equals_the_patterns_and_leaves_prose_alone(spark, corpus_dir, cor
 
 
 def test_patterns_on_odd_rows(spark):
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n", "🙂", "AKIA"]
-    parts += ["abcdef01", "0123456", "XYZ12345", "é", "secret="]
+    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n", "🙂"]
+    parts += ["AKIA", "abcdef01", "0123456", "XYZ12345", "é", "secret="]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)]
     texts += [*ODD_TEXTS, "token=secret: abcdefghijklmnop", HEX, HEX[1:], f"🙂 {HEX} " * 5000]
@@ -73,11 +74,12 @@ def test_patterns_on_odd_rows(spark):
 def test_unseen_keys_are_found_and_unseen_names_are_not(spark, model):
     draw, letters = random.Random(2), string.ascii_letters + string.digits
     alphabets = [letters, letters + "+/", letters + "-_", letters[26:], HEX.upper()]
-    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(24, 48))) for _ in range(200)]
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 48))) for alphabet in alphabets * 40]
     names = """
         getElementsByClassName AbstractSingletonProxyFactoryBean XMLHttpRequestUpload
-        MAXIMUM_RETRY_ATTEMPTS calculate_monthly_revenue internationalization src/main/resources/static
-        how-to-bake-sourdough-bread-2021 Donaudampfschifffahrtsgesellschaft convertUtf8ToBase64String
+        MAXIMUM_RETRY_ATTEMPTS calculate_monthly_revenue internationalization
+        src/main/resources/static how-to-bake-sourdough-bread-2021
+        Donaudampfschifffahrtsgesellschaft convertUtf8ToBase64String
         -------------------------------- ________________________ xxxxxxxxxxxxxxxxxxxxxxxx
     """.split()
     found = dict(rows(find_secrets(documents(spark, [f"é {x}, so" for x in keys + names]), model)))
@@ -107,9 +109,9 @@ def test_redaction_masks_each_stretch_once_and_nothing_else(spark, model):
     redacted = redact_secrets(docs, model)
     assert redacted.dtypes == docs.dtypes
     texts = [(doc_id, cases.get(text, text)) for doc_id, text in given]
-    assert rows(redacted, "doc_id", "text", "n_chars", "spans") == [
-        (doc_id, text, len(text or ""), "extra") for doc_id, text in texts
-    ]
+    found = rows(redacted, "doc_id", "n_chars", "text", "spans")
+    for row, (doc_id, text) in zip(found, texts, strict=True):
+        assert row == (doc_id, len(text or ""), text, "extra")
 
 
 def test_no_documents_give_a_model_that_finds_nothing(spark):

@@ -39,9 +39,9 @@ def test_query_equals_the_sentencepiece_library(spark, corpus_dir, corpus, count
 
 def test_every_prefix_equals_its_own_encoding(spark, tokenizer, count):
     texts = [*ODD_TEXTS, *jumbles(2, 1500), prose(3, 150)]
-    result = rows(prefix_token_counts(documents(spark, texts), tokenizer), "doc_id", "prefix_tokens")
+    result = prefix_token_counts(documents(spark, texts), tokenizer)
     expected = [[count((text or "")[:end]) for end in range(len(text or "") + 1)] for text in texts]
-    assert result == list(enumerate(expected))
+    assert rows(result, "doc_id", "prefix_tokens") == list(enumerate(expected))
 
 
 def test_budgets_are_answered_where_counts_fall(spark, tokenizer, count):
@@ -53,8 +53,8 @@ def test_budgets_are_answered_where_counts_fall(spark, tokenizer, count):
     asked = prefix_token_counts(documents(spark, [text]), tokenizer).withColumn(
         "limit", F.explode(F.lit(list(limits)))
     )
-    answers = asked.select(limit, longest_prefix_within(table, limit), tokens_in_prefix(table, limit))
-    assert rows(answers) == [
+    answers = longest_prefix_within(table, limit), tokens_in_prefix(table, limit)
+    assert rows(asked.select(limit, *answers)) == [
         (
             limit,
             max((end for end, tokens in enumerate(counts) if tokens <= limit), default=None),

@@ -17,12 +17,15 @@ def pages(spark, urls):
 
 def outcomes(spark, counts: dict[str, tuple[int, int]]):
     """From each made-up host's numbers of bad and of all pages."""
-    labelled = [(f"http://{h}/", n < bad) for h, (bad, total) in counts.items() for n in range(total)]
+    labelled = [
+        (f"http://{host}/", n < bad) for host, (bad, total) in counts.items() for n in range(total)
+    ]
     return spark.createDataFrame([*labelled, ("http://a.test/", None)], "url string, bad boolean")
 
 
 def test_query_follows_the_longest_rule(spark, corpus_dir):
-    urls = dict(zip(*pq.read_table(f"{corpus_dir}/pages.parquet").select([0, 1]).to_pydict().values()))
+    table = pq.read_table(f"{corpus_dir}/pages.parquet")
+    urls = {page["page_id"]: page["url"] for page in table.to_pylist()}
     result = queries.url_verdicts(spark, corpus_dir).collect()
     assert sorted(row.page_id for row in result) == sorted(urls)
     for row in result:
@@ -56,26 +59,39 @@ def test_odd_urls_and_rules_without_outcomes(spark):
     assert rows(result) == sorted([(n, *case) for n, case in enumerate(cases.values())] * 2)
 
 
-def test_hosts_borrow_from_their_domain_until_they_have_evidence(spark):
+def verdicts_for(spark, hosts, more_counts) -> dict[str, str]:
     counts = {f"h{n}.good{n % 4}.co.uk": (n % 3, 30) for n in range(16)}
     counts |= {f"h{n}.farm.co.uk": (26 + n, 30) for n in range(4)}
-    counts |= {"once.good0.co.uk": (1, 1), "rogue.good1.co.uk": (36, 40), "ok.farm.co.uk": (0, 1)}
-    verdicts = {
-        "h0.good0.co.uk": "allow",
+    urls = pages(spark, [f"https://{host}/" for host in hosts])
+    return dict(rows(judge_urls(urls, outcomes(spark, counts | more_counts)), "host", "verdict"))
+
+
+def test_hosts_with_few_pages_are_judged_by_their_domain(spark):
+    expected = {
         "once.good0.co.uk": "allow",
-        "rogue.good1.co.uk": "block",
-        "me@ROGUE.good1.co.uk.:8080": "block",
         "ok.farm.co.uk": "block",
         "new.farm.co.uk": "block",
         "new.other.co.uk": "allow",
         "192.0.2.1": "allow",
     }
-    result = judge_urls(pages(spark, [f"https://{h}/" for h in verdicts]), outcomes(spark, counts))
-    assert rows(result, "page_id", "verdict") == list(enumerate(verdicts.values()))
+    few = {"once.good0.co.uk": (1, 1), "ok.farm.co.uk": (0, 1)}
+    assert verdicts_for(spark, expected, few) == expected
+
+
+def test_hosts_with_many_pages_are_judged_by_themselves(spark):
+    expected = {
+        "h1.good1.co.uk": "allow",
+        "rogue.good1.co.uk": "block",
+        "me@rogue.good1.co.uk.:8080": "block",
+        "ok.farm.co.uk": "allow",
+    }
+    many = {"rogue.good1.co.uk": (36, 40), "ok.farm.co.uk": (0, 40)}
+    assert verdicts_for(spark, expected, many) == expected
 
 
 def test_a_lone_hosts_posterior_worked_by_hand(spark):
-    result = judge_urls(pages(spark, ["http://a.test/"]), outcomes(spark, {"a.test": (7, 8)})).first()
+    known = outcomes(spark, {"a.test": (7, 8)})
+    result = judge_urls(pages(spark, ["http://a.test/"]), known).first()
     assert result.bad_rate == pytest.approx(8 / 10)
     assert result.bad_rate_bound == pytest.approx(0.8 - 1.645 * (8 * 2 / (100 * 11)) ** 0.5)
 
