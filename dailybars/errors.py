@@ -25,6 +25,18 @@ class MissingSourceError(DailyBarsError, FileNotFoundError):
     """A source folder does not exist."""
 
 
+class NotConvergedError(DailyBarsError):
+    """A model's weights did not settle."""
+
+
+class StreamMismatchError(DailyBarsError):
+    """A stream's output was written under another checkpoint."""
+
+
+class UnfinishedChangeError(DailyBarsError):
+    """A table is read while a change is only partly in place."""
+
+
 class UnsafeKeyError(DailyBarsError, ValueError):
     """A file key cannot be a path inside a folder."""
 

@@ -4,66 +4,69 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailybars.functions.bars import is_sound
+from dailybars.operators.daily import traded_days
 from dailybars.schema import SECURITY_DAY
+from dailybars.scratch import cached, lookup_table
 from dailybars.sources.table import StoredTable, by_security
 
-_SCHEMA = (
+_DAY_SCHEMA = (
+    "isin string, trade_date string, "
+    "last_bar struct<bar_time: string, mnemonic: string, security_desc: string>"
+)
+_VERSION_SCHEMA = (
     "isin string, version_number int, mnemonic string, security_desc string, "
-    "valid_from string, valid_to string, traded_days bigint, last_seen string"
+    "valid_from string, valid_to string, traded_days bigint"
 )
 
 
 class AttributeHistory:
-    """The versions in ``folder``. ``buckets`` must stay the same for the life of the table.
+    """The versions in ``folder/versions``. ``buckets`` must stay the same for the table's life.
 
-    A day's attributes are those of its last sound bar. A version is a run of traded days with
-    equal attributes; it is valid up to, but not on, the first day of the next.
+    A day's attributes are those of its last sound bar, and are kept in ``folder/days``. A version
+    is a run of traded days with equal attributes; it is valid up to, but not on, the first day of
+    the next.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        self._table = StoredTable(spark, folder, _SCHEMA, by_security(buckets))
+        partitioning = by_security(buckets)
+        self._days = StoredTable(spark, f"{folder}/days", _DAY_SCHEMA, partitioning)
+        self._versions = StoredTable(spark, f"{folder}/versions", _VERSION_SCHEMA, partitioning)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("last_seen")
+        return self._versions.read()
 
     def merge(self, bars: DataFrame) -> None:
-        """Extend, close and add versions from the bars of whole, later days.
+        """Take in bars of any dates, and rebuild the versions of their securities.
 
-        History only moves forward: days up to a security's last merged day are passed over, so
-        merging the same dates again changes nothing.
+        The result does not depend on how the bars are split over merges, ordered or repeated.
+        After a failure, repeat the merge.
         """
         named = bars.where(is_sound() & F.col("security_desc").isNotNull())
-        last_bar = F.max(F.struct("bar_time", "mnemonic", "security_desc")).alias("last_bar")
-        days = named.groupBy(*SECURITY_DAY).agg(last_bar).select(
-            "isin",
-            "last_bar.mnemonic",
-            "last_bar.security_desc",
-            F.col("trade_date").alias("valid_from"),
-            F.col("trade_date").alias("last_seen"),
-            F.lit(1).alias("traded_days"),
-        )
-        self._table.merge(days, _extend)
+        last_bar = F.struct("bar_time", "mnemonic", "security_desc")
+        self._versions.recover()
+        with cached(_last_of_each_day(named.withColumn("last_bar", last_bar))) as days:
+            self._days.append(days)
+            buckets = self._days.partitions_of(days)
+            touched = lookup_table(days.select("isin").distinct())
+        rebuilt = _versions(self._days.read(buckets).join(touched, "isin", "left_semi"))
+        others = self._versions.read(buckets).join(touched, "isin", "left_anti")
+        self._versions.replace_partitions(others.unionByName(rebuilt))
+
+
+def _last_of_each_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SECURITY_DAY).agg(F.max("last_bar").alias("last_bar"))
 
 
-def _extend(versions: DataFrame, days: DataFrame) -> DataFrame:
-    """Treat each new day as a version of its own and fuse neighbours with equal attributes."""
-    security = Window.partitionBy("isin")
-    in_order = security.orderBy("valid_from")
-    is_stored = F.col("version_number").isNotNull()
-    merged_until = F.max(F.when(is_stored, F.col("last_seen")).otherwise("")).over(security)
+def _versions(days: DataFrame) -> DataFrame:
     attributes = F.struct("mnemonic", "security_desc")
-    starts_version = ~attributes.eqNullSafe(F.lag(attributes).over(in_order))
+    starts_version = ~attributes.eqNullSafe(F.lag(attributes).over(traded_days()))
+    in_order = Window.partitionBy("isin").orderBy("version_number")
     return (
-        versions.unionByName(days, allowMissingColumns=True)
-        .withColumn("merged_until", merged_until)
-        .where(is_stored | (F.col("valid_from") > F.col("merged_until")))
+        _last_of_each_day(days.repartition("isin"))
+        .select(*SECURITY_DAY, "last_bar.mnemonic", "last_bar.security_desc")
         .withColumn("starts_version", starts_version.cast("int"))
-        .withColumn("version_number", F.sum("starts_version").over(in_order).cast("int"))
+        .withColumn("version_number", F.sum("starts_version").over(traded_days()).cast("int"))
         .groupBy("isin", "version_number", "mnemonic", "security_desc")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("traded_days").alias("traded_days"),
-        )
+        .agg(F.min("trade_date").alias("valid_from"), F.count("*").alias("traded_days"))
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
     )

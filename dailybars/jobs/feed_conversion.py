@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dailybars.functions.bars import is_sound
 from dailybars.operators.frames import union_by_name
 from dailybars.schema import BAR_COLUMNS, BAR_SCHEMA
-from dailybars.scratch import materialize
+from dailybars.scratch import temporary_table
 from dailybars.sources.feed import EMPTY_LINE, Feed
 from dailybars.sources.files import read_parquet, save
 from dailybars.sources.storage import Storage, staging_path
@@ -32,11 +32,12 @@ class ConvertedFeed:
             "reason", F.coalesce("problem", F.when(~is_sound(), UNSOUND_BAR))
         )
         rejected_text = F.when(reason.isNotNull(), F.col("line_text"))
-        lines = feed.below_headers(
-            materialize(judged.withColumn("line_text", rejected_text).drop("problem"))
-        )
+        parsed = judged.withColumn("line_text", rejected_text).drop("problem")
+        with temporary_table(parsed) as lines:
+            self._store(feed, feed.below_headers(lines))
 
-        staged = staging_path(self._folder)
+    def _store(self, feed: Feed, lines: DataFrame) -> None:
+        staged, reason = staging_path(self._folder), F.col("reason")
         sound = lines.where(reason.isNull()).select("file_key", *BAR_COLUMNS)
         save(sound.hint("rebalance", "trade_date"), f"{staged}/bars", partition_by=["trade_date"])
         rejected = lines.where(reason != EMPTY_LINE).select("file_key", "line_text", reason)

@@ -9,7 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailybars.config import JobConfig
+from dailybars.config import JobConfig, TargetConfig
 from dailybars.operators.calendars import plan_run
 from dailybars.operators.daily import daily_report, in_report_order
 from dailybars.operators.frames import require_columns
@@ -69,18 +69,28 @@ def run_report_job(
         return RunResult()
     on_step(Step.PLANNED)
 
+    key = publish_report(build_report(spark, config, to_read), target, run_time, on_step)
+    append_ledger(spark, target.ledger_path, to_record, run_time)
+    on_step(Step.RECORDED)
+    return RunResult(to_read, to_record, key)
+
+
+def publish_report(
+    report: DataFrame,
+    target: TargetConfig,
+    run_time: datetime,
+    on_step: Callable[[Step], None] = _log_step,
+) -> str | None:
+    """Publish a report in order, under its run's time. Returns its key; None if it has no rows."""
     key = target.report_key(run_time)
     path = f"{target.folder}/{key}"
-    staged = _stage_report(build_report(spark, config, to_read), path, target.report_format)
+    staged = _stage_report(report, path, target.report_format)
     on_step(Step.STAGED)
 
     if staged:
-        Storage(spark, path).promote(staged, path)
+        Storage(report.sparkSession, path).promote(staged, path)
     on_step(Step.PUBLISHED)
-
-    append_ledger(spark, target.ledger_path, to_record, run_time)
-    on_step(Step.RECORDED)
-    return RunResult(to_read, to_record, key if staged else None)
+    return key if staged else None
 
 
 def build_report(spark: SparkSession, config: JobConfig, dates: tuple[str, ...]) -> DataFrame:

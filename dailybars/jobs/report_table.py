@@ -1,5 +1,7 @@
 """The daily report as one stored table that new and late bars keep correct."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from dailybars.functions.dates import UNDATED
 from dailybars.operators import daily
 from dailybars.schema import REPORT_COLUMNS, REPORT_MEASURES, REPORT_SCHEMA, SECURITY_DAY
 from dailybars.scratch import cached, lookup_table, temporary_table
-from dailybars.sources.table import StoredTable, by_security, by_trade_date
+from dailybars.sources.storage import Storage
+from dailybars.sources.table import SecurityTable, StoredTable, by_trade_date
 
 _SCHEMA = (
     f"{REPORT_SCHEMA}, {daily.SUMMARY_SCHEMA}, previous_open double, "
@@ -30,7 +33,9 @@ class ReportTable:
 
     def __init__(self, spark: SparkSession, folder: str, cutoff: str | None = None):
         self._days = StoredTable(spark, f"{folder}/days", _SCHEMA, by_trade_date())
-        self._latest = StoredTable(spark, f"{folder}/latest", _SCHEMA, by_security())
+        self._latest = SecurityTable(spark, f"{folder}/latest", _SCHEMA)
+        self._storage = Storage(spark, folder)
+        self._open_backfill = f"{folder}/_backfill"
         self._cutoff = cutoff
 
     def report(self, *extra: str) -> DataFrame:
@@ -44,7 +49,7 @@ class ReportTable:
         next day. Only the days that hold such rows are rewritten. After a failure, repeat the
         delivery before going on to the next.
         """
-        self._days.recover()
+        self._recover()
         if self._latest.has_applied(delivery):
             return
         summaries = daily.complete_days(bars).select(*SECURITY_DAY, *daily.SUMMARY_TYPES)
@@ -53,34 +58,61 @@ class ReportTable:
             # A cache would not do: the first write moves the files it would be rebuilt from.
             with temporary_table(merged) as days:
                 self._days.upsert(days.where("is_touched"), SECURITY_DAY, delivery)
-                self._latest.replace_partitions(days.where("is_latest"), delivery)
+                self._latest.put(days.where("is_latest AND is_touched"), delivery)
 
     def backfill(self, bars: DataFrame, first_date: str, last_date: str, label: str) -> None:
         """Replace a range of dates with what all ``bars`` give. Other days keep their files.
 
-        Bars before the range are read too, since the previous opening can be of any age.
+        Bars before the range are read too, since the previous opening can be of any age. A
+        backfill that stops halfway is in effect whole or not at all once the table is next written.
         """
+        self._recover()
         in_range = F.col("trade_date").between(first_date, last_date)
         days = daily.complete_days(bars.where(F.col("trade_date") <= last_date))
-        self._days.recover()
-        stored = self._days.read()
+        # Malformed dates share a partition, so it can also hold rows from outside the range.
+        undated = self._days.read([UNDATED])
         fresh = (
             daily.with_report_measures(daily.with_previous_open(days))
             .where(in_range)
             .withColumns({"inserted_by": F.lit(label), "changed_by": F.lit(label)})
-            .select(*stored.columns)
+            .select(*undated.columns)
         )
+        self._storage.publish_text(self._open_backfill, json.dumps([first_date, last_date]))
         with cached(fresh):
-            touched = self._days.partitions_of(fresh.unionByName(stored.where(in_range)))
-            # Malformed dates share a partition, so it can also hold rows from outside the range.
-            kept = self._days.read(touched).where(~in_range)
-            self._days.replace_partitions(fresh.unionByName(kept), cleared=touched)
-        latest = self._days.read().withColumn("is_latest", _is_latest()).where("is_latest")
-        self._latest.replace_partitions(latest, cleared=self._latest.partitions())
+            touched = {day for day in self._days.partitions() if first_date <= day <= last_date}
+            touched |= set(self._days.partitions_of(fresh.union(undated.where(in_range))))
+            rows = fresh.union(undated.where(~in_range)) if UNDATED in touched else fresh
+            self._days.replace_partitions(rows, cleared=touched)
+        self._recover()
+
+    def _recover(self) -> None:
+        """Finish interrupted moves, and bring ``latest`` in line with an open backfill."""
+        self._days.recover()
+        self._latest.recover()
+        if self._storage.exists(self._open_backfill):
+            first_date, last_date = json.loads(self._storage.read_text(self._open_backfill))
+            self._latest.replace(self._latest_after_backfill(first_date, last_date))
+            self._storage.set_aside(self._open_backfill)
+
+    def _latest_after_backfill(self, first_date: str, last_date: str) -> DataFrame:
+        """Days before the range are read only if some security has lost its last days."""
+        date, latest = F.col("trade_date"), self._latest.read()
+        rows = latest.where(~date.between(first_date, last_date))
+        rows = rows.union(self._days_between(first_date, last_date))
+        orphans = lookup_table(latest.select("isin").join(rows, "isin", "left_anti"))
+        if not orphans.isEmpty():
+            earlier = self._days_between("", first_date).join(orphans, "isin", "left_semi")
+            rows = rows.union(earlier)
+        return rows.withColumn("is_latest", _is_latest()).where("is_latest")
+
+    def _days_between(self, first_date: str, last_date: str) -> DataFrame:
+        dated = (day for day in self._days.partitions() if first_date <= day <= last_date)
+        stored = self._days.read({UNDATED, *dated})
+        return stored.where(F.col("trade_date").between(first_date, last_date))
 
     def _tails(self, summaries: DataFrame) -> DataFrame:
-        """Each security's stored rows from its earliest new day on, and at least its last row."""
-        latest = self._latest.read()
+        """Each delivered security's rows from its earliest new day on, and at least its last."""
+        latest = self._latest.read(summaries)
         since, until = F.col("since"), F.col("until")
         reopened = lookup_table(
             summaries.groupBy("isin")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dailybars.functions import numbers
 from dailybars.functions.dates import is_real_date, ledger_stamp, report_stamp
+from dailybars.jobs import report_job
 from dailybars.operators import calendars, daily, frames
 from dailybars.plans.reports import bars_with_open_close, daily_report
 from dailybars.plans.site import Site
@@ -14,11 +15,13 @@ from dailybars.scratch import scratch_folder
 from dailybars.sources import files
 from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_table
 from dailybars.sources.reports import read_reports
+from dailybars.sources.storage import escape_glob
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published reports as CSV files, read back with types inferred from the text."""
-    return _round_trip(load_table(spark, data_dir, "published_reports"), "csv")
+    reports = load_table(spark, data_dir, "published_reports")
+    return files.read_files(spark, _stored(reports, "csv"), "csv", blank_types=dict(reports.dtypes))
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +31,14 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, written as CSV with a header and read back."""
-    return _round_trip(daily_report(spark, data_dir), "csv")
+    report = daily_report(spark, data_dir)
+    text = files.read_csv_text(spark, [escape_glob(_stored(report, "csv"))], report.columns)
+    return text.select(*(F.col(name).cast(kind) for name, kind in report.dtypes))
 
 
 def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, written as Parquet and read back."""
-    return _round_trip(daily_report(spark, data_dir), "parquet")
+    return files.read_files(spark, _stored(daily_report(spark, data_dir), "parquet"), "parquet")
 
 
 def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +53,7 @@ def sink_skip_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report, published under the time of its run and found again by that name."""
     target = Site(spark, data_dir).target
-    path = f"{target.folder}/{target.report_key(RUN_TIME)}"
-    files.replace_files(ordered_report(spark, data_dir), path, target.report_format)
+    report_job.publish_report(daily_report(spark, data_dir), target, RUN_TIME)
     return read_reports(spark, target)
 
 
@@ -151,9 +155,7 @@ def earliest_missing_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.earliest_missing_date(ledger, FIRST_REPORT_DATE, RUN_TIME.date())
 
 
-def _round_trip(rows: DataFrame, file_format: str) -> DataFrame:
+def _stored(rows: DataFrame, file_format: str) -> str:
     path = f"{scratch_folder(rows.sparkSession, 'files')}/table.{file_format}"
     files.replace_files(rows, path, file_format)
-    stored = files.read_files(rows.sparkSession, path, file_format)
-    # A CSV column without any value shows no type.
-    return stored.select(*(F.col(name).cast(kind) for name, kind in rows.dtypes))
+    return path

@@ -9,7 +9,7 @@ from dailybars.sources.storage import escape_glob
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``bars``, ``feed_files``, ``feed_lines``, ``load_ledger``, ``published_reports``."""
+    """The table of that name, such as ``bars`` or ``load_ledger``."""
     return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 

@@ -15,11 +15,13 @@ from dailybars.functions.bars import any_of
 from dailybars.functions.names import column
 from dailybars.operators.frames import computed_once, empty_frame
 from dailybars.schema import BAR_FIELDS, BAR_SCHEMA, Field
-from dailybars.scratch import cached, lookup_table
-from dailybars.sources import files as file_io
-from dailybars.sources.storage import Storage
+from dailybars.scratch import lookup_table
+from dailybars.sources.files import check_format
+from dailybars.sources.manifest import Manifest
 
 EMPTY_LINE = "empty_line"
+_FILES = "file_key string, header_line string, delivered_at timestamp_ntz"
+_LINES = "file_key string, line_text string"
 
 
 @dataclass(frozen=True)
@@ -43,27 +45,25 @@ class Feed:
         return cls(files, lines, has_headers=False)
 
     @classmethod
-    def from_scan(cls, lines: DataFrame, folder: str) -> "Feed":
-        """A feed from the ``located_lines`` of whole files below ``folder``.
+    def from_manifest(cls, manifest: Manifest) -> "Feed":
+        """The listed files, but for those without even a header.
 
         A file counts as delivered when it was last modified, by the session's time zone.
         """
-        key = Storage(lines.sparkSession, folder).relative_key(folder, F.col("file_id"))
-        described = {"file_key": key, "delivered_at": F.col("modified_at").cast("timestamp_ntz")}
-        with cached(file_io.first_lines(lines).withColumns(described)) as headers:
-            files = lookup_table(headers.drop("modified_at"))
-        return cls(files, lines.select("file_id", "line_text"), has_headers=True)
+        spark = manifest.spark
+        if not manifest.files:
+            return cls.from_tables(empty_frame(spark, _FILES), empty_frame(spark, _LINES))
+        files, text = manifest.scan(spark.read.format("text").option("lineSep", "\n"), headers=True)
+        files = files.withColumn("delivered_at", F.col("modified_at").cast("timestamp_ntz"))
+        lines = text.select("file_id", F.col("value").alias("line_text"))
+        return cls(files.dropna(subset="header_line").drop("modified_at"), lines, has_headers=True)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, prefixes: Iterable[str] = ("",)
     ) -> "Feed":
         """The files whose keys start with one of the prefixes. No other file is opened."""
-        paths = file_io.prefixed_paths(spark, folder, prefixes)
-        if not paths:
-            return cls.from_scan(empty_frame(spark, file_io.LINE_SCHEMA), folder)
-        text = spark.read.options(**file_io.TEXT_OPTIONS).text(paths)
-        return cls.from_scan(file_io.located_lines(text), folder)
+        return cls.from_manifest(Manifest.by_prefix(spark, folder, prefixes))
 
     def narrowed_to(self, files: DataFrame) -> "Feed":
         """The feed of some rows of ``files``. Lines of the other files are not parsed."""
@@ -150,17 +150,16 @@ def extract_dates(
     spark: SparkSession, folder: str, dates: Iterable[str], file_format: str = "csv"
 ) -> DataFrame:
     """The bars, with their ``file_key``, of all files whose key starts with one of the dates."""
-    file_io.check_format(file_format)
+    check_format(file_format)
     if file_format == "csv":
         return Feed.from_folder(spark, folder, dates).bars().drop("delivered_at")
-    paths = file_io.prefixed_paths(spark, folder, dates)
-    if not paths:
+    manifest = Manifest.by_prefix(spark, folder, dates)
+    if not manifest.files:
         return empty_frame(spark, f"file_key string, {BAR_SCHEMA}")
     schema = ", ".join(f"{field.csv_name} {field.data_type}" for field in BAR_FIELDS)
-    stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-    key = Storage(spark, folder).relative_key(folder, F.col("_metadata.file_path"))
-    return stored.select(
-        key.alias("file_key"), *(F.col(field.csv_name).alias(field.name) for field in BAR_FIELDS)
+    files, stored = manifest.scan(spark.read.format("parquet").schema(schema))
+    return stored.join(files, "file_id").select(
+        "file_key", *(F.col(field.csv_name).alias(field.name) for field in BAR_FIELDS)
     )
 
 

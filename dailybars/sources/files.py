@@ -1,8 +1,10 @@
 """Listing, reading and writing CSV and Parquet files of any shape."""
 
 import csv
-from collections.abc import Iterable, Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -12,7 +14,8 @@ from dailybars.functions.csv_text import inferred_type, null_if_missing
 from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.session import unless_configured
-from dailybars.sources.storage import Storage, decode_uri, escape_glob, staging_path, stored_name
+from dailybars.sources.manifest import Manifest
+from dailybars.sources.storage import Storage, escape_glob, is_hidden, staging_path
 
 FORMATS = ("csv", "parquet")
 
@@ -25,7 +28,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-LINE_SCHEMA = "file_id string, split_start bigint, modified_at timestamp, line_text string"
 
 _CLOSED_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
 _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
@@ -39,59 +41,19 @@ def check_format(file_format: str) -> None:
         raise UnsupportedFormatError(f"expected csv or parquet, got {file_format!r}")
 
 
-def prefixed_paths(spark: SparkSession, folder: str, prefixes: Iterable[str]) -> list[str]:
-    """The topmost files and folders that start with any of the raw key prefixes, for a reader.
-
-    An absent folder is an error, or a mistyped name would pass for days without trading.
-    """
-    storage = Storage(spark, folder)
-    if not storage.exists(folder):
-        raise MissingSourceError(f"the source folder {folder} does not exist")
-    widest: list[str] = []
-    for prefix in sorted(set(prefixes)):
-        if not (widest and prefix.startswith(widest[-1])):
-            widest.append(prefix)
-    choices = ",".join(f"{escape_glob(stored_name(prefix))}*" for prefix in widest)
-    pattern = f"{escape_glob(folder.rstrip('/'))}/{{{choices}}}"
-    return [escape_glob(path) for path in storage.glob(pattern)] if widest else []
-
-
 def list_files(spark: SparkSession, folder: str, prefixes: Sequence[str]) -> DataFrame:
     """``key_prefix``, ``file_key`` and ``size_bytes`` of the files under each raw key prefix.
 
     A prefix need not end at a folder boundary and matches at any depth. No file is opened.
     """
-    paths = prefixed_paths(spark, folder, prefixes)
-    if not paths:
-        return empty_frame(spark, "key_prefix string, file_key string, size_bytes bigint")
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    listed = found.select(
-        F.explode(F.lit(sorted(set(prefixes)))).alias("key_prefix"),
-        Storage(spark, folder).relative_key(folder, F.col("_metadata.file_path")).alias("file_key"),
-        F.col("length").alias("size_bytes"),
-    )
+    files = Manifest.by_prefix(spark, folder, prefixes).files
+    sizes = pa.array([file.size for file in files.values()], pa.int64())
+    table = pa.table({"file_key": pa.array(list(files), pa.string()), "size_bytes": sizes})
+    key_prefix = F.explode(F.lit(sorted(set(prefixes))).cast("array<string>")).alias("key_prefix")
+    listed = spark.createDataFrame(table).select(key_prefix, "*")
     return listed.where(F.col("file_key").startswith(F.col("key_prefix")))
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The rows of a batch or streaming text scan, in ``LINE_SCHEMA``."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def first_lines(lines: DataFrame) -> DataFrame:
-    """``file_id``, ``modified_at`` and ``header_line`` of each file in an unshuffled scan."""
-    numbered = lines.where(F.col("split_start") == 0).withColumn(
-        "position", F.monotonically_increasing_id()
-    )
-    header = F.min_by("line_text", "position").alias("header_line")
-    return numbered.groupBy("modified_at", "file_id").agg(header)
-
-
 def read_csv_text(
     spark: SparkSession,
     patterns: Sequence[str],
@@ -101,21 +63,35 @@ def read_csv_text(
 ) -> DataFrame:
     """CSV files that all have the header ``names``, as text with missing tokens as null.
 
-    With ``multiline`` a value may hold line breaks, but no file can be split over tasks.
+    With ``multiline`` a value may hold line breaks, but no file can be split over tasks. The
+    repeats of a name ``a``, in any case, become ``a.1``, ``a.2`` and so on.
     """
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    options = {**CSV_OPTIONS, "lineSep": line_end, "multiLine": multiline, "enforceSchema": False}
-    text = reader.options(recursiveFileLookup=True, **options).csv(list(patterns))
-    return text.select(*(null_if_missing(name).alias(name) for name in names))
+    unique = _numbered(names)
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in unique]))
+    options = {"lineSep": line_end, "multiLine": multiline, "enforceSchema": unique != list(names)}
+    text = reader.options(recursiveFileLookup=True, **CSV_OPTIONS | options).csv(list(patterns))
+    return text.select(*(null_if_missing(name).alias(name) for name in unique))
+
+
+def _numbered(names: Sequence[str]) -> list[str]:
+    given, unique = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in unique:
+            numbered = (f"{name}.{number}" for number in itertools.count(1))
+            name = next(new for new in numbered if new.lower() not in given | unique.keys())
+        unique[name.lower()] = name
+    return list(unique.values())
 
 
 def read_csv_layouts(spark: SparkSession, path: str, multiline: bool = True) -> list[DataFrame]:
-    """The CSV files at a path as text columns, one DataFrame per distinct header."""
-    lines = located_lines(spark.read.options(**TEXT_OPTIONS).text(escape_glob(path)))
-    decoded = decode_uri(F.col("file_id"))
+    """The CSV files that Spark sees at a path as text columns, one DataFrame per header."""
+    storage = Storage(spark, path)
+    start = len(storage.full_path(path))
+    files = [file.path for file in storage.walk(path) if not is_hidden(file.path[start:])]
     layouts: dict[str, list[str]] = {}
-    for header, file in sorted(first_lines(lines).select("header_line", decoded).collect()):
-        layouts.setdefault(header, []).append(escape_glob(file))
+    for header, file in zip(storage.first_lines(files), files):
+        if header is not None:
+            layouts.setdefault(header, []).append(escape_glob(file))
     return [
         read_csv_text(
             spark,
@@ -124,15 +100,18 @@ def read_csv_layouts(spark: SparkSession, path: str, multiline: bool = True) ->
             line_end="\r\n" if header.endswith("\r") else "\n",
             multiline=multiline,
         )
-        for header, files in layouts.items()
+        for header, files in sorted(layouts.items())
     ]
 
 
-def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, file_format: str, blank_types: Mapping[str, str] | None = None
+) -> DataFrame:
     """A file, or all files of a folder, as one table.
 
     Parquet keeps its stored schema. CSV files are aligned by their headers, and a column becomes
-    ``bigint`` or ``double`` if all its values allow that. Dates and times stay text.
+    ``bigint`` or ``double`` if all its values allow that. Dates and times stay text. So does a
+    column without any value, unless ``blank_types`` names a type for it.
     """
     check_format(file_format)
     if file_format == "parquet":
@@ -147,7 +126,7 @@ def read_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     types = text.withColumns(as_digits).agg(*map(inferred_type, text.columns)).first()
     return text.select(
         *(
-            column(name).cast("string" if kind == "empty" else kind)
+            column(name).cast((blank_types or {}).get(name, "string") if kind == "empty" else kind)
             for name, kind in zip(text.columns, types)
         )
     )

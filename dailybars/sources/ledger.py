@@ -10,7 +10,7 @@ from dailybars.errors import LedgerError
 from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.schema import LEDGER_DATE, LEDGER_STAMP
 from dailybars.sources.files import CSV_OPTIONS, read_csv_layouts
-from dailybars.sources.storage import Storage, staging_path
+from dailybars.sources.storage import Storage
 
 STAMP_FORMAT = "%Y-%m-%d %H%M%S"
 
@@ -21,7 +21,8 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     The ledger is a folder of CSV files or a single such file. A file without the date column
     is an error: taking it for empty would process the whole history again.
     """
-    parts = read_csv_layouts(spark, path) if Storage(spark, path).exists(path) else []
+    places = filter(Storage(spark, path).exists, (path, _halfway(path)))
+    parts = [part for place in places for part in read_csv_layouts(spark, place)]
     if any(LEDGER_DATE not in part.columns for part in parts):
         raise LedgerError(f"the ledger {path} has no {LEDGER_DATE} column")
     no_rows = empty_frame(spark, f"{LEDGER_DATE} string, {LEDGER_STAMP} string")
@@ -32,7 +33,8 @@ def append_ledger(spark: SparkSession, path: str, dates: Sequence[str], run_time
     """Record the dates under the run's stamp, whether or not they are recorded already.
 
     The dates go into one new file, so they appear all at once and old rows are never rewritten.
-    A ledger that is a single file first becomes a folder that holds this file. One that
+    A ledger that is a single file first becomes a folder that holds this file; if that is
+    interrupted, readers still find the file and the next call finishes the move. A ledger that
     ``read_ledger`` rejects is left as it is.
     """
     read_ledger(spark, path)
@@ -40,11 +42,16 @@ def append_ledger(spark: SparkSession, path: str, dates: Sequence[str], run_time
         return
     storage = Storage(spark, path)
     if storage.is_file(path):
-        folder = staging_path(path)
-        storage.move(path, f"{folder}/earlier-runs.csv")
-        storage.move(folder, path)
+        storage.replace(path, _halfway(path))
+    if storage.exists(_halfway(path)):
+        storage.replace(_halfway(path), f"{path}/earlier-runs.csv")
     rows = spark.range(1, numPartitions=1).select(
         F.explode(F.split(F.lit(",".join(dates)), ",")).alias(LEDGER_DATE),
         F.lit(run_time.strftime(STAMP_FORMAT)).alias(LEDGER_STAMP),
     )
     rows.write.mode("append").options(**CSV_OPTIONS).csv(path)
+
+
+def _halfway(path: str) -> str:
+    """Where a single-file ledger waits while its path becomes a folder."""
+    return f"{path.rstrip('/')}.moving"

@@ -1,12 +1,14 @@
 """Reading the reports that the job's runs have published."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailybars.config import TargetConfig
+from dailybars.errors import MissingColumnError
 from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame, union_by_name
 from dailybars.schema import REPORT_COLUMNS, REPORT_SCHEMA, REPORT_TYPES
@@ -33,7 +35,8 @@ def read_reports(
     """The rows of the given reports, or of all finished ones.
 
     The columns are ``report_key`` and the report's eight under the library's standard names,
-    whatever they were published as. Reports of one schema are read in a single scan.
+    whatever they were published as. A standard or configured name says what a column is; the
+    others keep their order. Reports of one schema are read in a single scan.
     """
     keys = list_reports(spark, target) if keys is None else keys
     if not keys:
@@ -44,21 +47,34 @@ def read_reports(
         return union_by_name(read_reports(spark, target, half) for half in halves)
     storage = Storage(spark, target.folder)
     file_key = storage.relative_key(target.folder, F.col("_metadata.file_path"))
-    columns = zip(stored.columns, REPORT_COLUMNS, REPORT_TYPES, strict=True)
+    columns = zip(_in_standard_order(stored.columns, target), REPORT_COLUMNS, REPORT_TYPES)
     return stored.select(
         F.regexp_replace(file_key, r"/part-[^/]*\z", "").alias("report_key"),
         *(column(published).cast(kind).alias(name) for published, name, kind in columns),
     )
 
 
+def _in_standard_order(published: Sequence[str], target: TargetConfig) -> list[str]:
+    if len(published) != len(REPORT_COLUMNS):
+        raise MissingColumnError(f"a report has eight columns, not {', '.join(published)}")
+    known = zip(REPORT_COLUMNS, ("ISIN", "Date", *astuple(target.names)))
+    found = [next((name for name in names[::-1] if name in published), None) for names in known]
+    unknown = (name for name in published if name not in found)
+    return [name or next(unknown) for name in found]
+
+
 def _scan_together(
     spark: SparkSession, target: TargetConfig, keys: Sequence[str]
 ) -> DataFrame | None:
     """One scan of the reports; None if runs stored them with different names or types."""
     check_format(target.report_format)
-    paths = [escape_glob(f"{target.folder}/{stored_name(key)}") for key in keys]
+    paths = [escape_glob(f"{target.folder}/{stored_name(key, visible=True)}") for key in keys]
     if target.report_format == "csv":
-        return spark.read.options(**CSV_OPTIONS).csv(paths)
+        storage = Storage(spark, target.folder)
+        files = (storage.walk(path) for pattern in paths for path in storage.glob(pattern))
+        one_each = [max(found, key=lambda file: file.size).path for found in files]
+        same_header = len(set(storage.first_lines(one_each))) == 1
+        return spark.read.options(**CSV_OPTIONS).csv(paths) if same_header else None
     if len(paths) == 1:
         return spark.read.parquet(*paths)
     try:

@@ -6,7 +6,7 @@ Spark writes the content. Only the names, one per file, are handled outside of t
 import posixpath
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailybars.config import TargetConfig
@@ -21,13 +21,14 @@ class FeedReplay:
     """Captured feed files, written out of sight and then delivered to ``folder`` in their order.
 
     A file is one byte stream and so has one writing task, which sorts its lines on disk and
-    streams them out. Reading the file back is split over tasks again.
+    streams them out. Files are dealt to the cores in turn. Reading one back is split over tasks.
     """
 
     def __init__(self, files: DataFrame, lines: DataFrame, folder: str):
         self._folder = folder
         self._storage = Storage(files.sparkSession, folder)
-        files = lookup_table(files.withColumn("slot", F.md5("file_key")))
+        slot = F.row_number().over(Window.orderBy("file_key"))
+        files = lookup_table(files.withColumn("slot", slot))
         listing = files.select("delivered_at", "file_key", "slot").collect()
         parts = self._write(files, lines)
         self._waiting = sorted(
@@ -46,18 +47,18 @@ class FeedReplay:
         for _, part, path in due:
             self._storage.move(part, path)
 
-    def _write(self, files: DataFrame, lines: DataFrame) -> dict[str, str]:
+    def _write(self, files: DataFrame, lines: DataFrame) -> dict[int, str]:
         headers = files.select("slot", F.col("header_line").alias("line_text"))
         bodies = lines.join(files, "file_key").select("slot", "line_text", "line_id")
         in_order = (
             headers.unionByName(bodies, allowMissingColumns=True)
-            .repartition(files.sparkSession.sparkContext.defaultParallelism, "slot")
+            .repartitionById(files.sparkSession.sparkContext.defaultParallelism, "slot")
             .sortWithinPartitions("slot", F.col("line_id").asc_nulls_first())
         )
         staged = staging_path(self._folder)
         in_order.select("slot", "line_text").write.partitionBy("slot").text(staged, lineSep="\n")
         parts = self._storage.glob(f"{escape_glob(staged)}/slot=*/part-*")
-        return {posixpath.dirname(part).rpartition("=")[2]: part for part in parts}
+        return {int(posixpath.dirname(part).rpartition("=")[2]): part for part in parts}
 
 
 def restore_reports(reports: DataFrame, target: TargetConfig) -> list[str]:
@@ -68,11 +69,11 @@ def restore_reports(reports: DataFrame, target: TargetConfig) -> list[str]:
     staged = stage_files(rows, target.folder, "parquet", ["slot"])
     storage = Storage(reports.sparkSession, target.folder)
     for key, slot in slots.items():
-        storage.move(f"{staged}/slot={slot}", _path_of(key, target.folder))
+        storage.move(f"{staged}/slot={slot}", _path_of(key, target.folder, visible=True))
     return sorted(slots)
 
 
-def _path_of(key: str, folder: str) -> str:
+def _path_of(key: str, folder: str, visible: bool = False) -> str:
     if "" in key.split("/"):
         raise UnsafeKeyError(f"the key {key!r} has an empty file or folder name")
-    return f"{folder}/{stored_name(key)}"
+    return f"{folder}/{stored_name(key, visible)}"

@@ -1,15 +1,29 @@
-"""Names, markers and renames on a Hadoop file system. Rows never pass through here."""
+"""Names, markers, header lines and renames on a Hadoop file system."""
 
 import posixpath
 import re
+import time
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_SUCCESS"
+# What Hadoop's writers leave beside their data.
+MARKER_NAME = rf"{COMPLETE_MARKER}|\.[^/]*\.crc"
+_PARALLEL_REQUESTS = 8
+
+
+class FileInfo(NamedTuple):
+    """A file's full path, its size, and when it was last modified, in epoch milliseconds."""
+
+    path: str
+    size: int
+    modified: int
 
 
 def escape_glob(path: str) -> str:
@@ -17,13 +31,24 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
-def stored_name(key: str) -> str:
-    """The key as a path that stays inside its folder and that Spark can read.
+def is_hidden(key: str) -> bool:
+    """Whether Spark's readers may pass over the file, for its own name or a folder's."""
+    return any(name.startswith(("_", ".")) for name in key.split("/"))
+
+
+def stored_name(key: str, visible: bool = False) -> str:
+    """The key as a path that stays inside its folder and that Hadoop accepts.
 
-    Spark skips names that start with ``_`` or ``.``, and Hadoop rejects ``:``. These get their
-    percent codes, which ``Storage.relative_key`` turns back.
+    Any ``:``, the names ``.`` and ``..`` and those of markers get percent codes, which ``key_of``
+    and ``Storage.relative_key`` turn back. With ``visible``, so does whatever would hide the file.
     """
-    return re.sub(r"(?<![^/])[._]|:", lambda found: f"%{ord(found[0]):02X}", key)
+    first_character = "[._]" if visible else rf"(?=(?:\.\.?|{MARKER_NAME})(?:/|\Z))."
+    return re.sub(rf"(?<![^/]){first_character}|:", lambda found: f"%{ord(found[0]):02X}", key)
+
+
+def key_of(name: str) -> str:
+    """The key that has this ``stored_name``."""
+    return re.sub(r"(?<![^/])%(?:2E|5F)|%3A", lambda found: chr(int(found[0][1:], 16)), name)
 
 
 def staging_path(target: str) -> str:
@@ -47,9 +72,17 @@ class Storage:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(location).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(self._settings)
+
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
+    def full_path(self, path: str) -> str:
+        """The path as listings spell it."""
+        return self._files.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
@@ -69,6 +102,53 @@ class Storage:
         """The names in a folder that match a glob pattern; none if the folder is absent."""
         return [posixpath.basename(path) for path in self.glob(f"{escape_glob(folder)}/{pattern}")]
 
+    def walk(self, path: str) -> list[FileInfo]:
+        """The file at a path, or every file at any depth below it, hidden and empty ones too."""
+        found, waiting = [], [self._path(path)]
+        while waiting:
+            entries = self._files.listStatus(waiting.pop())
+            for entry in map(entries.__getitem__, range(len(entries))):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    name = entry.getPath().toString()
+                    found.append(FileInfo(name, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def scan_id(self, full_path: str) -> str:
+        """The file's name in the ``_metadata.file_path`` column of a scan."""
+        return self._path(full_path).toUri().toString()
+
+    def first_lines(self, paths: list[str]) -> list[str | None]:
+        """Each file's text up to its first line feed, or None if it is empty. No more is read."""
+        codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._settings)
+        line_reader, new_text = self._hadoop("util.LineReader"), self._hadoop("io.Text")
+
+        def first_line(name: str) -> str | None:
+            path, line = self._path(name), new_text()
+            codec, stream = codecs.getCodec(path), self._files.open(path)
+            try:
+                stream = stream if codec is None else codec.createInputStream(stream)
+                size = line_reader(stream, 4096, bytearray(b"\n")).readLine(line)
+            finally:
+                stream.close()
+            return line.toString().removeprefix("\ufeff") if size else None
+
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            return list(pool.map(first_line, paths))
+
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file to a path that is still free, on any file system."""
+        destination = self._path(target)
+        other = destination.getFileSystem(self._settings)
+        self._hadoop("fs.FileUtil").copy(
+            self._files, self._path(source), other, destination, False, False, self._settings
+        )
+
+    def touch(self, path: str) -> None:
+        """Make now a file's modification time. Object stores do so when it is moved instead."""
+        self._files.setTimes(self._path(path), time.time_ns() // 1_000_000, -1)
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 
@@ -90,12 +170,21 @@ class Storage:
             stream.close()
 
     def write_text(self, path: str, text: str = "") -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._path(path))
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Write a new small file, which appears whole or not at all."""
+        staged = staging_path(path)
+        self.write_text(staged, text)
+        self.move(staged, path)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         destination = self._path(target)
@@ -105,11 +194,24 @@ class Storage:
         if not self._files.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
-    def set_aside(self, path: str) -> None:
-        """Free a path, keeping whatever is there in a ``_replaced`` folder beside it."""
-        if self.exists(path):
-            name = posixpath.basename(path.rstrip("/"))
-            self.move(path, f"{_parent(path)}/_replaced/.{name}.{uuid.uuid4().hex}")
+    def set_aside(self, path: str) -> str | None:
+        """Free a path, keeping what is there in a ``_replaced`` folder beside it; returns where."""
+        if not self.exists(path):
+            return None
+        name = posixpath.basename(path.rstrip("/"))
+        kept = f"{_parent(path)}/_replaced/.{name}.{uuid.uuid4().hex}"
+        self.move(path, kept)
+        return kept
+
+    def remove_own(self, folder: str, own_names: set[str]) -> None:
+        """Remove a folder that ``set_aside`` made, if this run wrote every file in it.
+
+        The names of its files are taken out of ``own_names`` either way.
+        """
+        names = set(self.names(folder))
+        if names and names <= own_names:
+            self._files.delete(self._path(folder), True)
+        own_names -= names
 
     def replace(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, setting aside what was there."""

@@ -3,8 +3,11 @@
 The table is an ordinary ``name=value`` folder that any Parquet reader can open. Spark's dynamic
 partition overwrite is not enough to maintain it: a stop during that commit can lose a partition,
 and a retry would add a delivery's volume twice. So a change is first written in full under
-``_pending`` and then moved into place. Whoever writes next finishes an interrupted move. A table
-has one writer at a time.
+``_pending`` and then moved into place. Whoever writes next finishes an interrupted move, and until
+then reading is an error. A table has one writer at a time.
+
+Replaced partitions are set aside. A writer removes those that it wrote itself, so that a running
+stream's storage stays bounded; what earlier runs wrote is never removed.
 """
 
 import posixpath
@@ -17,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dailybars.errors import UnfinishedChangeError
+from dailybars.functions.bars import all_of, any_of
 from dailybars.functions.dates import date_folder
 from dailybars.operators.frames import empty_frame, join_per_key
-from dailybars.scratch import cached
+from dailybars.scratch import cached, lookup_table
 from dailybars.sources.files import read_parquet, save
 from dailybars.sources.storage import Storage, escape_glob
 
@@ -64,9 +69,12 @@ class StoredTable:
         self._columns = StructType.fromDDL(schema).names
         self._partitioning = partitioning
         self._storage = Storage(spark, folder)
+        self._own_files: dict[str, set[str]] = {}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are then not even listed."""
+        if self._unfinished():
+            raise UnfinishedChangeError(f"a change to {self._folder} is only partly in place")
         if partitions is None:
             return read_parquet(self._spark, self._folder, self._schema).select(*self._columns)
         wanted = (f"{self._folder}/{self._partitioning.name}={value}" for value in partitions)
@@ -75,6 +83,22 @@ class StoredTable:
             return empty_frame(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
+    def read_near(self, rows: DataFrame, *names: str) -> DataFrame:
+        """The stored rows inside the range that ``rows`` span in these columns, per partition.
+
+        The ranges reach the scan, which skips the files that lie outside them.
+        """
+        ends = [F.array(F.min(name), F.max(name)) for name in names]
+        per_partition = rows.groupBy(self._partitioning.value).agg(*ends)
+        spans = {partition: box for partition, *box in per_partition.collect()}
+        inside = [
+            all_of(F.col(name).between(*span) for name, span in zip(names, box))
+            for box in spans.values()
+        ]
+        while len(inside) > 2:
+            inside = [any_of(inside[at : at + 2]) for at in range(0, len(inside), 2)]
+        return self.read(spans).where(any_of(inside))
+
     def partitions(self) -> list[str]:
         """The partitions that the table has."""
         folders = self._storage.names(self._folder, f"{self._partitioning.name}=*")
@@ -86,8 +110,7 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a change that was fully written but stopped while being moved into place."""
-        ready = f"{escape_glob(self._folder)}/_pending/*/{{{_REPLACE},{_APPEND}}}"
-        for pending in set(map(posixpath.dirname, self._storage.glob(ready))):
+        for pending in self._unfinished():
             self._move_into_place(pending)
 
     def has_applied(self, change: str | None) -> bool:
@@ -132,6 +155,10 @@ class StoredTable:
 
         self.merge(rows.select(*self._columns), combine, change)
 
+    def _unfinished(self) -> set[str]:
+        ready = f"{escape_glob(self._folder)}/_pending/*/{{{_REPLACE},{_APPEND}}}"
+        return set(map(posixpath.dirname, self._storage.glob(ready)))
+
     def _write(
         self, rows: DataFrame, change: str | None, action: str, cleared: Iterable[str] = ()
     ) -> None:
@@ -141,6 +168,11 @@ class StoredTable:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.select(*self._columns, value.alias(name)).hint("rebalance", name)
         save(placed, pending, partition_by=[name])
+        # A writer that only ever appends has nothing to remove, and so nothing to remember.
+        if action == _REPLACE or self._own_files:
+            for path in self._storage.glob(f"{escape_glob(pending)}/{name}=*/part-*"):
+                *_, partition, file = path.split("/")
+                self._own_files.setdefault(partition, set()).add(file)
         for partition in cleared:
             self._storage.make_folder(f"{pending}/{name}={partition}")
         self._storage.write_text(f"{pending}/{action}")
@@ -152,14 +184,15 @@ class StoredTable:
         partitions = storage.names(pending, f"{self._partitioning.name}=*")
         if storage.exists(f"{pending}/{_REPLACE}"):
             for partition in partitions:
-                storage.set_aside(f"{self._folder}/{partition}")
+                if replaced := storage.set_aside(f"{self._folder}/{partition}"):
+                    storage.remove_own(replaced, self._own_files.get(partition, set()))
             storage.replace(f"{pending}/{_REPLACE}", f"{pending}/{_APPEND}")
         for partition in partitions:
             source, target = f"{pending}/{partition}", f"{self._folder}/{partition}"
             if storage.exists(target):
                 for file in storage.names(source, "part-*"):
                     storage.replace(f"{source}/{file}", f"{target}/{file}")
-            else:
+            elif storage.has_match(f"{escape_glob(source)}/part-*"):
                 storage.move(source, target)
         storage.replace(pending, self._receipt(posixpath.basename(pending).rpartition(".")[0]))
 
@@ -167,5 +200,62 @@ class StoredTable:
         return f"{self._folder}/_applied/{file_name}"
 
 
+class SecurityTable:
+    """One current row per ``isin``, for changes that each touch a small share of them.
+
+    A change appends its rows as a new version and rewrites nothing. Once there are
+    ``max_versions``, the next change folds them all into one.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, max_versions: int = 16):
+        by_version = Partitioning("change", F.col("version").cast("string"))
+        self._table = StoredTable(spark, folder, f"{schema}, version bigint", by_version)
+        self._columns = StructType.fromDDL(schema).names
+        self._max_versions = max_versions
+
+    def recover(self) -> None:
+        """Finish a change that stopped while being moved into place."""
+        self._table.recover()
+
+    def has_applied(self, change: str) -> bool:
+        """Whether the change is in the table, after recovery."""
+        return self._table.has_applied(change)
+
+    def read(self, securities: DataFrame | None = None) -> DataFrame:
+        """The current rows of all securities, or of those in a table's ``isin`` column."""
+        rows = self._table.read()
+        versions = len(self._table.partitions())
+        if securities is not None and versions:
+            wanted = lookup_table(securities.select("isin").distinct())
+            rows = rows.join(wanted, "isin", "left_semi")
+        return (self._newest(rows) if versions > 1 else rows).select(*self._columns)
+
+    def put(self, rows: DataFrame, change: str) -> None:
+        """Make the rows the current ones of their securities."""
+        if self.has_applied(change):
+            return
+        versions = self._table.partitions()
+        if 0 < len(versions) < self._max_versions:
+            self._table.append(self._as_next(rows, versions), change)
+        else:
+            both = self._table.read().union(self._as_next(rows, versions))
+            self.replace(self._newest(both) if versions else rows, change)
+
+    def replace(self, rows: DataFrame, change: str | None = None) -> None:
+        """Make the rows the whole table."""
+        self._table.recover()
+        versions = self._table.partitions()
+        self._table.replace_partitions(self._as_next(rows, versions), change, cleared=versions)
+
+    def _as_next(self, rows: DataFrame, versions: Sequence[str]) -> DataFrame:
+        version = F.lit(max(map(int, versions), default=0) + 1).cast("bigint")
+        return rows.select(*self._columns, version.alias("version"))
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), "version").alias("row")
+        return rows.groupBy("isin").agg(newest).select("row.*")
+
+
 def _file_name(change: str) -> str:
     return "change-" + quote(change, safe="")

@@ -1,30 +1,17 @@
-"""The folder in which bars arrive, as a stream with the delivery clock as its watermark."""
+"""The folder in which bars arrive, and the announcements of how far their delivery has come."""
 
 import json
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.functions.bars import bar_minute, is_sound
-from dailybars.functions.dates import ceil_minute, floor_minute, minute_timestamp
 from dailybars.schema import DELIVERED_BAR_SCHEMA
-from dailybars.sources.storage import Storage, escape_glob, staging_path
+from dailybars.sources.storage import Storage, escape_glob
 
 _EPOCH = datetime(1970, 1, 1)
 _MINUTE = timedelta(minutes=1)
-_END_OF_TIME = (datetime.max - _EPOCH + timedelta(days=366)) // _MINUTE
-
-
-def to_event_time(minute: Column) -> Column:
-    """An epoch minute as the zoned timestamp that watermarks need, taking the clock as UTC."""
-    return F.timestamp_seconds(minute * 60)
-
-
-def from_event_time(event_time: Column) -> Column:
-    """An event time as a zoneless timestamp of the exchange's clock."""
-    return minute_timestamp(F.floor(F.unix_seconds(event_time) / 60))
+END_OF_TIME = (datetime.max - _EPOCH + timedelta(days=366)) // _MINUTE
 
 
 class BarInbox:
@@ -36,8 +23,8 @@ class BarInbox:
     def __init__(self, spark: SparkSession, folder: str, grace_minutes: int = 120):
         self.spark = spark
         self.bar_folder = f"{folder}/bars"
+        self.grace_minutes = grace_minutes
         self._clock_folder = f"{folder}/clock"
-        self._grace_minutes = grace_minutes
         self._storage = Storage(spark, folder)
         self._storage.make_folder(self.bar_folder)
         self._storage.make_folder(self._clock_folder)
@@ -45,32 +32,13 @@ class BarInbox:
     def bars(self) -> DataFrame:
         """All bars as a stream."""
         reader = self.spark.readStream.schema(DELIVERED_BAR_SCHEMA)
-        return reader.option("recursiveFileLookup", True).parquet(escape_glob(self.bar_folder))
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.parquet(escape_glob(self.bar_folder))
 
-    def late_bars(self) -> DataFrame:
-        """The sound bars that ``timely_bars`` leaves out."""
-        return self.bars().where(self._is_late() & is_sound())
-
-    def timely_bars(self) -> DataFrame:
-        """The sound bars that are not late, with their moment as a watermarked ``event_time``.
-
-        The watermark trails the delivery clock, not the bars' own moments. Whatever lies before
-        it can then only arrive late, so no timely bar is ever dropped, wherever batches are cut
-        and even if some bar is dated far in the future.
-        """
-        announced = self.spark.readStream.json(escape_glob(self._clock_folder), "minute bigint")
-        bars = self.bars()
-        # Announcements are listed first, so none is seen without the bars that preceded it.
-        minutes = announced.union(bars.select(floor_minute(F.col("delivered_at"))))
-        clock = minutes.select(to_event_time(F.col("minute")).alias("event_time"))
-        watermarked = clock.withWatermark("event_time", f"{self._grace_minutes + 1} minutes")
-        # The clock's rows move the watermark and go no further. A constant false would be
-        # planned away together with the watermark.
-        no_rows = watermarked.where(F.col("event_time") > to_event_time(F.lit(_END_OF_TIME)))
-        timely = bars.where(is_sound() & ~self._is_late())
-        return no_rows.unionByName(
-            timely.withColumn("event_time", to_event_time(bar_minute())), allowMissingColumns=True
-        )
+    def announcements(self) -> DataFrame:
+        """The announced times as a stream, each as an epoch ``minute``."""
+        return self.spark.readStream.json(escape_glob(self._clock_folder), "minute bigint")
 
     def advance_clock(self, now: datetime) -> None:
         """Announce that all bars delivered before ``now`` are in, as after the market's close."""
@@ -78,12 +46,8 @@ class BarInbox:
 
     def close(self) -> None:
         """Announce that no bar will follow, which makes every open window final."""
-        self._announce(_END_OF_TIME)
+        self._announce(END_OF_TIME)
 
     def _announce(self, minute: int) -> None:
-        staged = staging_path(self._clock_folder)
-        self._storage.write_text(staged, json.dumps({"minute": minute}))
-        self._storage.move(staged, f"{self._clock_folder}/{uuid.uuid4().hex}.json")
-
-    def _is_late(self) -> Column:
-        return ceil_minute(F.col("delivered_at")) - bar_minute() > self._grace_minutes
+        path = f"{self._clock_folder}/{uuid.uuid4().hex}.json"
+        self._storage.publish_text(path, json.dumps({"minute": minute}))

@@ -1,5 +1,6 @@
 """Starting a streaming job, either to catch up once or to keep running."""
 
+import json
 import threading
 from collections.abc import Callable, Iterable
 from typing import Protocol
@@ -7,7 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dailybars.errors import StreamMismatchError
 from dailybars.session import unless_configured
+from dailybars.sources.storage import Storage
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,8 +54,29 @@ def for_each_batch(
     rows: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
     """A query that hands each batch to ``apply``, under a name that a repeated batch keeps."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: apply(batch, f"batch-{number}"))
-    return writer.option("checkpointLocation", f"{folder}/progress/batches")
+    return for_each_numbered_batch(rows, folder, lambda batch, n: apply(batch, f"batch-{n}"))
+
+
+def for_each_numbered_batch(
+    rows: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A query that hands each batch and its number to ``apply``, which writes below ``folder``.
+
+    A new checkpoint counts from 0 again, and its batches would pass for repeats. So the folder
+    records the id of its first checkpoint and refuses any other.
+    """
+    storage = Storage(rows.sparkSession, folder)
+    progress, owner = f"{folder}/progress/batches", f"{folder}/stream-id"
+
+    def apply_if_own(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(storage.read_text(f"{progress}/metadata"))["id"]
+        if not storage.exists(owner):
+            storage.publish_text(owner, stream_id)
+        elif storage.read_text(owner) != stream_id:
+            raise StreamMismatchError(f"{folder} was written under another checkpoint")
+        apply(batch, number)
+
+    return rows.writeStream.foreachBatch(apply_if_own).option("checkpointLocation", progress)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

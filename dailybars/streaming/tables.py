@@ -1,5 +1,8 @@
 """Streams that keep a stored table current and for which no bar is ever too late."""
 
+import hashlib
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,21 +15,29 @@ from dailybars.operators.frames import join_per_key
 from dailybars.schema import BAR_IDENTITY, BAR_SCHEMA, SECURITY_DAY, ddl
 from dailybars.scratch import cached, lookup_table
 from dailybars.sources.feed import Feed
-from dailybars.sources.files import TEXT_OPTIONS, located_lines
-from dailybars.sources.storage import escape_glob
-from dailybars.sources.table import StoredTable, by_day, by_security, by_trade_date
+from dailybars.sources.manifest import Manifest
+from dailybars.sources.storage import Storage, escape_glob, is_hidden
+from dailybars.sources.table import SecurityTable, StoredTable, by_day, by_trade_date
 from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import for_each_batch
 
 _DATED_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class FeedIngest:
-    """Loads the complete bars of each dated CSV file once, partitioned by the file's date."""
+    """Loads the complete bars of each dated CSV file once, partitioned by the file's date.
+
+    Spark's file source never reports a file whose name or folder starts with ``_`` or ``.``. A
+    second query looks for those at each trigger, and loads each as a change of its own.
+    """
 
     def __init__(self, spark: SparkSession, source_folder: str, folder: str):
         self._spark = spark
-        self._source_folder = source_folder
+        self._source = Storage(spark, source_folder)
+        self._source_folder = self._source.full_path(source_folder)
+        self._dated_paths = f"{escape_glob(self._source_folder)}/{_DATED_NAMES}"
+        self._one_writer = threading.Lock()
         self._folder = folder
         self._file_date = leading_date(F.col("file_key"))
         schema = f"file_key string, {BAR_SCHEMA}"
@@ -34,16 +45,37 @@ class FeedIngest:
 
     def writers(self) -> list[DataStreamWriter]:
         # By default Spark passes over files that are a week older than the newest it has seen.
-        reader = self._spark.readStream.options(maxFileAge="36500d", **TEXT_OPTIONS)
-        text = reader.text(f"{escape_glob(self._source_folder)}/{_DATED_NAMES}")
-        return [for_each_batch(located_lines(text), self._folder, self._load)]
+        reader = self._spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+        arrivals = reader.load(self._dated_paths, "binaryFile", _FILE_SCHEMA).select("path")
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        sweeps = ticks.writeStream.foreachBatch(lambda *_: self._load_hidden())
+        return [
+            for_each_batch(arrivals, self._folder, self._load_arrivals),
+            sweeps.option("checkpointLocation", f"{self._folder}/progress/sweeps"),
+        ]
 
     def result(self) -> DataFrame:
         return self._table.read()
 
-    def _load(self, lines: DataFrame, batch: str) -> None:
-        bars = Feed.from_scan(lines, self._source_folder).bars()
-        self._table.append(bars.where(is_complete() & self._file_date.isNotNull()), batch)
+    def _load_arrivals(self, arrivals: DataFrame, batch: str) -> None:
+        paths = [path for (path,) in arrivals.collect() if not self._is_hidden(path)]
+        self._load(paths, batch)
+
+    def _load_hidden(self) -> None:
+        dated = self._source.glob(self._dated_paths)
+        for key, file in Manifest.of_paths(self._spark, self._source_folder, dated).files.items():
+            if self._is_hidden(file.path):
+                self._load([file.path], f"file-{hashlib.sha256(key.encode()).hexdigest()}")
+
+    def _is_hidden(self, path: str) -> bool:
+        return is_hidden(path.removeprefix(self._source_folder))
+
+    def _load(self, paths: list[str], change: str) -> None:
+        with self._one_writer:
+            if not self._table.has_applied(change):
+                manifest = Manifest.of_paths(self._spark, self._source_folder, paths)
+                bars = Feed.from_manifest(manifest).bars()
+                self._table.append(bars.where(is_complete() & self._file_date.isNotNull()), change)
 
 
 class LiveDailyReport:
@@ -62,7 +94,7 @@ class LiveDailyReport:
 
 
 class DistinctBars:
-    """Passes each complete bar on once. A batch is compared with the days it touches only."""
+    """Passes each complete bar on once. A batch is compared with the times it touches only."""
 
     def __init__(self, inbox: BarInbox, folder: str):
         self._inbox = inbox
@@ -82,7 +114,7 @@ class DistinctBars:
             return
         first_seen = F.min("delivered_at").alias("first_delivered_at")
         with cached(bars.groupBy(*BAR_IDENTITY).agg(first_seen)) as distinct:
-            seen = self._table.read(self._table.partitions_of(distinct)).select(*BAR_IDENTITY)
+            seen = self._table.read_near(distinct, "trade_date", "bar_time").select(*BAR_IDENTITY)
             self._table.append(join_per_key(distinct, seen, BAR_IDENTITY, "left_anti"), batch)
 
 
@@ -95,11 +127,11 @@ class PriceBoard:
 
     _QUOTE = "struct<trade_date: string, bar_time: string, start_price: double, volume: bigint>"
 
-    def __init__(self, inbox: BarInbox, folder: str, buckets: int = 8):
+    def __init__(self, inbox: BarInbox, folder: str):
         self._inbox = inbox
         self._folder = folder
         schema = f"isin string, latest {self._QUOTE}, previous {self._QUOTE}"
-        self._table = StoredTable(inbox.spark, f"{folder}/board", schema, by_security(buckets))
+        self._table = SecurityTable(inbox.spark, f"{folder}/board", schema)
 
     def writers(self) -> list[DataStreamWriter]:
         return [for_each_batch(self._inbox.bars(), self._folder, self._update)]
@@ -115,9 +147,11 @@ class PriceBoard:
         )
 
     def _update(self, bars: DataFrame, batch: str) -> None:
+        if self._table.has_applied(batch):
+            return
         volume = F.col("total_volume").alias("volume")
-        days = sound_days(bars).select(*SECURITY_DAY, "last_bar.*", volume)
-        self._table.merge(days, self._two_latest_days, batch)
+        with cached(sound_days(bars).select(*SECURITY_DAY, "last_bar.*", volume)) as days:
+            self._table.put(self._two_latest_days(self._table.read(days), days), batch)
 
     @staticmethod
     def _two_latest_days(board: DataFrame, days: DataFrame) -> DataFrame:
@@ -186,9 +220,8 @@ class MarketActivity:
         """The figures of every window that covers one of the steps."""
         touched = lookup_table(self._in_windows(changed_steps).select("start").distinct())
         covered = F.explode(F.array(*(F.col("start") + offset for offset in self._offsets)))
-        days = self._steps.partitions_of(touched.select(covered.alias("step")))
         return (
-            self._in_windows(self._steps.read(days))
+            self._in_windows(self._steps.read_near(touched.select(covered.alias("step")), "step"))
             .join(touched, "start")
             .groupBy("start", "security_type")
             .agg(

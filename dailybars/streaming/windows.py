@@ -1,9 +1,10 @@
 """Streams whose results become final once the delivery clock has passed them."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dailybars.functions.dates import minute_timestamp
 from dailybars.operators.daily import summarize_bars
 from dailybars.operators.intraday import CANDLE_FIGURES
-from dailybars.schema import DELIVERED_BAR_SCHEMA
 from dailybars.sources.files import read_parquet
 from dailybars.sources.storage import Storage, escape_glob
-from dailybars.streaming.inbox import BarInbox, from_event_time
+from dailybars.streaming.admission import BATCH_BARS, Admission, event_minute, from_event_time
+from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import append_to
 
 _CANDLE_SCHEMA = (
@@ -29,45 +30,53 @@ _BURST_SCHEMA = (
 )
 _PRICE_SCHEMA = "isin string, minute bigint, price double"
 _ALERT_DETAILS = "direction string, price double, reference_price double"
+_SEARCH_BLOCK = 512
 
 
 @dataclass(frozen=True)
-class LiveCandles:
-    """Candles per security, each written once when final. Late bars go to a side table."""
+class _WindowJob:
+    """A job over the timely bars. Its state holds the open windows and about ``batch_bars``."""
 
     inbox: BarInbox
     folder: str
+    batch_bars: int = field(default=BATCH_BARS, kw_only=True)
+
+    def late_bars(self) -> DataFrame:
+        """The side table of all sound bars that the result leaves out."""
+        return self._gate.late_bars()
+
+    @cached_property
+    def _gate(self) -> Admission:
+        return Admission(self.inbox, self.folder, self.batch_bars)
+
+
+@dataclass(frozen=True)
+class LiveCandles(_WindowJob):
+    """Candles per security, each written once when final."""
+
     width_minutes: int = 5
 
     def writers(self) -> list[DataStreamWriter]:
         window = F.window("event_time", f"{self.width_minutes} minutes")
-        candles = summarize_bars(self.inbox.timely_bars(), ["isin", window]).select(
+        candles = summarize_bars(self._gate.timely_bars(), ["isin", window]).select(
             "isin", from_event_time(F.col("window.start")).alias("window_start"), *CANDLE_FIGURES
         )
-        return [
-            append_to(candles, self.folder, "candles"),
-            append_to(self.inbox.late_bars(), self.folder, "late_bars"),
-        ]
+        return [self._gate.writer(), append_to(candles, self.folder, "candles")]
 
     def result(self) -> DataFrame:
         return read_parquet(self.inbox.spark, f"{self.folder}/candles", _CANDLE_SCHEMA)
 
-    def late_bars(self) -> DataFrame:
-        return read_parquet(self.inbox.spark, f"{self.folder}/late_bars", DELIVERED_BAR_SCHEMA)
-
 
 @dataclass(frozen=True)
-class TradingBursts:
+class TradingBursts(_WindowJob):
     """Runs of a security's timely bars with at most ``quiet_minutes`` between any two."""
 
-    inbox: BarInbox
-    folder: str
     quiet_minutes: int = 30
 
     def writers(self) -> list[DataStreamWriter]:
         # The extra second lets a pause of exactly the quiet minutes continue the burst.
         session = F.session_window("event_time", f"{self.quiet_minutes * 60 + 1} seconds")
-        bursts = self.inbox.timely_bars().groupBy("isin", session).agg(
+        bursts = self._gate.timely_bars().groupBy("isin", session).agg(
             from_event_time(F.min("event_time")).alias("burst_start"),
             from_event_time(F.max("event_time")).alias("burst_end"),
             F.count("*").alias("bar_count"),
@@ -75,30 +84,29 @@ class TradingBursts:
             F.min("min_price").alias("low_price"),
             F.max("max_price").alias("high_price"),
         )
-        return [append_to(bursts.drop("session_window"), self.folder, "bursts")]
+        finished = bursts.drop("session_window")
+        return [self._gate.writer(), append_to(finished, self.folder, "bursts")]
 
     def result(self) -> DataFrame:
         return read_parquet(self.inbox.spark, f"{self.folder}/bursts", _BURST_SCHEMA)
 
 
 @dataclass(frozen=True)
-class PriceAlerts:
+class PriceAlerts(_WindowJob):
     """An alert whenever a price has risen or fallen by a factor from the last alert's price.
 
     An alert cannot be taken back, so the work is split in two. The first query folds timely bars
     into one final price per minute. The second walks those prices in order and remembers a single
-    number per security. However many bars a security has, Python sees one row per minute.
+    number per security. Its arrays have a value per minute, so the calendar bounds them.
     """
 
-    inbox: BarInbox
-    folder: str
     rise: float = 1.05
     fall: float = 0.95
 
     def writers(self) -> list[DataStreamWriter]:
-        minutes = self.inbox.timely_bars().groupBy("isin", F.window("event_time", "1 minute"))
+        minutes = self._gate.timely_bars().groupBy("isin", F.window("event_time", "1 minute"))
         prices = minutes.agg(F.max("start_price").alias("price")).select(
-            "isin", F.floor(F.unix_seconds("window.start") / 60).alias("minute"), "price"
+            "isin", event_minute(F.col("window.start")).alias("minute"), "price"
         )
 
         spark, price_folder = self.inbox.spark, f"{self.folder}/minute_prices"
@@ -114,6 +122,7 @@ class PriceAlerts:
         )
         alerts = raised.withColumn("alert_time", minute_timestamp(F.col("minute"))).drop("minute")
         return [
+            self._gate.writer(),
             append_to(prices, self.folder, "minute_prices"),
             append_to(alerts, self.folder, "alerts"),
         ]
@@ -126,16 +135,21 @@ class PriceAlerts:
 def _raise_alerts(
     key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState, *, rise: float, fall: float
 ) -> Iterator[pd.DataFrame]:
-    prices = sorted(
-        pair for chunk in chunks for pair in zip(chunk["minute"].tolist(), chunk["price"].tolist())
-    )
-    anchor = state.get[0] if state.exists else prices[0][1]
-    alerts = []
-    for minute, price in prices:
-        if price >= anchor * rise or price <= anchor * fall:
-            alerts.append((*key, minute, "up" if price >= anchor * rise else "down", price, anchor))
-            anchor = price
-    state.update((anchor,))
+    parts = [(chunk["minute"].to_numpy(), chunk["price"].to_numpy()) for chunk in chunks]
+    minutes, prices = map(np.concatenate, zip(*parts))
+    order = np.argsort(minutes)
+    minutes, prices = minutes[order], prices[order]
+
+    references, alerts, start = [state.get[0] if state.exists else prices[0]], [], 0
+    while len(block := prices[start : start + _SEARCH_BLOCK]):
+        reference = references[-1]
+        crossings = np.flatnonzero((block >= reference * rise) | (block <= reference * fall))
+        start += crossings[0] + 1 if len(crossings) else len(block)
+        if len(crossings):
+            alerts.append(start - 1)
+            references.append(prices[start - 1])
+    state.update((float(references.pop()),))
     if alerts:
-        columns = ["isin", "minute", "direction", "price", "reference_price"]
-        yield pd.DataFrame(alerts, columns=columns)
+        direction = np.where(prices[alerts] >= np.array(references) * rise, "up", "down")
+        details = {"direction": direction, "price": prices[alerts], "reference_price": references}
+        yield pd.DataFrame({"isin": key[0], "minute": minutes[alerts], **details})

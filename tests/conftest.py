@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from dailybars.session import build_session
+from dailybars.sources.storage import Storage
 from tests.made_up import BAR_ARROW_SCHEMA, write_empty_history, write_odd_history
 
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -66,3 +69,23 @@ def settings(spark):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def stop_after():
+    """Expects a ``with`` block to be stopped, at its first rename after so many others."""
+
+    @contextmanager
+    def stopping(moves_done: int):
+        move, allowed = Storage.move, iter(range(moves_done))
+
+        def stopping_move(storage, source, target):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(storage, source, target)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Storage, "move", stopping_move)
+            yield
+
+    return stopping

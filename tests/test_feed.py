@@ -80,6 +80,22 @@ def test_byte_order_mark_windows_line_ends_and_compression(spark, tmp_path):
     assert rows(bars, "isin", "traded_volume") == [("XX1", 5)] * 2
 
 
+def test_finding_a_header_does_not_read_the_files_body(spark, tmp_path):
+    # The file is cut off on purpose, so that reading all of it would fail.
+    lines = "\n".join([HEADER, *(f"{GOOD}{number}" for number in range(100_000))])
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(lines.encode())[:100_000])
+    assert rows(Feed.from_folder(spark, str(tmp_path)).files, "header_line") == [(HEADER,)]
+
+
+def test_hidden_parquet_files_are_extracted(spark, tmp_path):
+    (tmp_path / DAY / ".late").mkdir(parents=True)
+    keys = [f"{DAY}/.late/a.parquet", f"{DAY}/_b.parquet", f"{DAY}/c.parquet"]
+    for key in keys:
+        pq.write_table(pa.table({"ISIN": [key]}), tmp_path / key)
+    bars = extract_dates(spark, str(tmp_path), [DAY], "parquet")
+    assert rows(bars, "file_key", "isin") == list(zip(keys, keys))
+
+
 def test_a_large_file_is_read_by_many_tasks_and_without_a_broadcast(
     spark, tmp_path, settings, monkeypatch
 ):
@@ -173,7 +189,9 @@ def test_restored_files_are_the_captured_ones_byte_for_byte(spark, odd_dir, tmp_
         file["file_key"] for file in files if file["delivered_at"] <= noon
     }
     replay.deliver()
-    assert snapshot(folder) == {stored_name(key): text.encode() for key, text in expected.items()}
+    stored = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    contents = {str(path.relative_to(folder)): path.read_bytes() for path in stored}
+    assert contents == {stored_name(key): text.encode() for key, text in expected.items()}
     from_folder, from_tables = Feed.from_folder(spark, str(folder)), Feed.from_tables(*tables)
     assert rows(feed_schemas(from_folder)) == rows(feed_schemas(from_tables))
 

@@ -86,3 +86,16 @@ def test_an_unknown_format_is_rejected_unless_there_is_nothing_to_write(spark, t
 def test_an_absent_folder_is_an_error(spark, tmp_path):
     with pytest.raises(MissingSourceError):
         list_files(spark, str(tmp_path / "absent"), ["a"])
+
+
+def test_hidden_and_empty_files_are_listed_but_markers_are_not(spark, tmp_path):
+    files = {"d/a.csv": ["x"], "d/_late/b.csv": ["x"], "d/.c.csv": ["x"], "d/none.csv": []}
+    markers = {"d/_SUCCESS": [], "d/.gone.csv.crc": ["x"]}
+    listed = list_files(spark, made_up.write_files(tmp_path, files | markers), ["d"])
+    assert rows(listed) == sorted(("d", key, 2 * len(lines)) for key, lines in files.items())
+
+
+def test_repeated_header_names_are_numbered(spark, tmp_path):
+    folder = made_up.write_files(tmp_path, {"a.csv": ["a,a,a.1,A", "1,2,3,4"]})
+    (row,) = read_files(spark, folder, "csv").collect()
+    assert row.asDict() == {"a": 1, "a.2": 2, "a.1": 3, "A.3": 4}

@@ -59,6 +59,16 @@ def test_a_single_file_ledger_is_taken_over(spark, tmp_path, line_end):
     assert rows(read_ledger(spark, path)) == OLD_ROWS + added
 
 
+@pytest.mark.parametrize("moves_done", [0, 1])
+def test_a_stop_while_taking_a_file_over_loses_no_row(spark, tmp_path, stop_after, moves_done):
+    path = write_files(tmp_path, {"ledger.csv": OLD_LINES}) + "/ledger.csv"
+    with stop_after(moves_done):
+        append_ledger(spark, path, ["2022-04-14"], NOON)
+    assert rows(read_ledger(spark, path)) == OLD_ROWS
+    append_ledger(spark, path, ["2022-04-14"], NOON)
+    assert rows(read_ledger(spark, path)) == [*OLD_ROWS, ("2022-04-14", "2022-04-16 120000")]
+
+
 def test_columns_added_by_hand_survive(spark, tmp_path):
     path = write_files(tmp_path, {"by hand.csv": ["remark,source_data", " checked ,2022-04-01"]})
     append_ledger(spark, path, ["2022-04-02"], NOON)

@@ -170,3 +170,15 @@ def test_command_line(spark, config, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main([str(path), "--run-time", "2021-01-01"])
     assert "after the run date" in capsys.readouterr().err
+
+
+def test_files_with_hidden_names_reach_the_report(spark, tmp_path):
+    volumes = {"a.csv": 1, "_late/b.csv": 10, "_c.csv": 100, ".d/.e 100%.csv": 1000}
+    files = {
+        f"2021-04-20/{name}": [HEADER, f"XX1,XX,2021-04-20,09:00,1,1,1,1,{volume}"]
+        for name, volume in volumes.items()
+    }
+    source = write_files(tmp_path / "source", files | {"2021-04-20/nothing.csv": []})
+    config = JobConfig(SourceConfig(source, "2021-04-20"), TargetConfig(str(tmp_path / "target")))
+    run_report_job(spark, config, EVENING)
+    assert rows(read_reports(spark, config.target), "daily_traded_volume") == [(1111,)]

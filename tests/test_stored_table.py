@@ -1,8 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dailybars.sources.storage import Storage
-from dailybars.sources.table import StoredTable, by_trade_date
+from dailybars.errors import UnfinishedChangeError
+from dailybars.sources.table import SecurityTable, StoredTable, by_trade_date
 from tests.compare import rows, snapshot
 from tests.made_up import bar
 
@@ -63,7 +64,7 @@ def test_a_partition_can_be_cleared(table, volumes):
     ("write", "moves_done"), [*(("merge", done) for done in range(7)), ("append", 1), ("append", 3)]
 )
 def test_a_stop_between_any_two_renames_loses_and_repeats_nothing(
-    table, volumes, write, moves_done
+    table, volumes, stop_after, write, moves_done
 ):
     table.append(volumes((MONDAY, "A", 1), (TUESDAY, "A", 2)))
     delivery = volumes((MONDAY, "A", 10), (TUESDAY, "A", 20), (WEDNESDAY, "A", 30))
@@ -74,16 +75,49 @@ def test_a_stop_between_any_two_renames_loses_and_repeats_nothing(
         else:
             table.append(delivery, "delivery")
 
-    move, allowed = Storage.move, iter(range(moves_done))
-
-    def stopping_move(storage, source, target):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        move(storage, source, target)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Storage, "move", stopping_move)
+    with stop_after(moves_done):
         apply()
+    with pytest.raises(UnfinishedChangeError):
+        table.read()
     apply()
     totals = rows(add_up(table.read(), volumes()))
     assert totals == [(MONDAY, "A", 11), (TUESDAY, "A", 22), (WEDNESDAY, "A", 30)]
+
+
+def stored_rows(folder) -> int:
+    """The rows of all Parquet files below a folder, hidden ones included."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_a_writer_removes_its_own_replaced_files_and_no_others(spark, table, volumes, tmp_path):
+    earlier_run = StoredTable(spark, str(tmp_path), "trade_date string", by_trade_date())
+    earlier_run.append(volumes(*[(MONDAY, "A", 1)] * 10))
+    for volume in range(3):
+        table.replace_partitions(volumes((MONDAY, "A", volume)))
+    assert rows(table.read()) == [(MONDAY, "A", 2)]
+    assert stored_rows(tmp_path) == 10 + 1
+
+
+def test_a_security_table_writes_what_changed_and_stays_bounded(spark, volumes, tmp_path):
+    table = SecurityTable(spark, str(tmp_path), "isin string, traded_volume bigint", max_versions=3)
+    expected, sizes = {str(number): 0 for number in range(100)}, []
+    table.put(volumes(*((MONDAY, *entry) for entry in expected.items())), "all")
+    for number in range(1, 8):
+        expected[str(number % 2)] = number
+        table.put(volumes((MONDAY, str(number % 2), number)), f"change {number}")
+        sizes.append(stored_rows(tmp_path))
+    assert sizes == [101, 102, 100, 101, 102, 100, 101]
+    assert rows(table.read()) == sorted(expected.items())
+    assert rows(table.read(volumes((MONDAY, "1", 0), (MONDAY, "new", 0)))) == [("1", 7)]
+
+
+def test_reading_near_some_rows_narrows_each_day_in_the_scan(table, volumes, settings, capsys):
+    days = MONDAY, TUESDAY, WEDNESDAY
+    table.append(volumes(*((day, "A", volume) for day in days for volume in range(9))))
+    batch = volumes((MONDAY, "B", 1), (MONDAY, "B", 3), (TUESDAY, "B", 8))
+    near = table.read_near(batch, "trade_date", "traded_volume")
+    assert rows(near) == [*((MONDAY, "A", n) for n in (1, 2, 3)), (TUESDAY, "A", 8)]
+    with settings({"spark.sql.maxMetadataStringLength": "5000"}):
+        table.read_near(batch, "trade_date", "traded_volume").explain()
+    assert "LessThanOrEqual(traded_volume,3)" in capsys.readouterr().out
+    assert len(near.inputFiles()) == 2

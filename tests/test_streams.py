@@ -1,6 +1,7 @@
 """What the streams show between deliveries. Their final results are compared with SQL elsewhere."""
 
 import os
+import shutil
 import uuid
 from datetime import datetime
 
@@ -21,7 +22,7 @@ from dailybars.streaming.tables import (
 )
 from dailybars.streaming.windows import LiveCandles, PriceAlerts, TradingBursts
 from tests.compare import rows
-from tests.made_up import BAR_ARROW_SCHEMA, HEADER, bar, write_files
+from tests.made_up import BAR_ARROW_SCHEMA, HEADER, bar, timely_bar, weekdays, write_files
 
 DAY = "2022-01-04"
 
@@ -36,9 +37,11 @@ def at(time: str) -> datetime:
 
 
 def deliver(inbox, time, *bars):
-    table = pa.Table.from_pylist(
-        [{**row, "delivered_at": at(time)} for row in bars], BAR_ARROW_SCHEMA
-    )
+    deliver_as_they_are(inbox, *({**row, "delivered_at": at(time)} for row in bars))
+
+
+def deliver_as_they_are(inbox, *bars):
+    table = pa.Table.from_pylist(list(bars), BAR_ARROW_SCHEMA)
     pq.write_table(table, f"{inbox.bar_folder}/_incoming")
     os.rename(f"{inbox.bar_folder}/_incoming", f"{inbox.bar_folder}/{uuid.uuid4().hex}.parquet")
 
@@ -63,6 +66,72 @@ def test_a_candle_is_written_once_the_delivery_clock_has_passed_it(spark, inbox,
     assert rows(job.result(), "window_start") == [(at("09:00"),), (datetime(2030, 1, 1, 9),)]
 
 
+def test_every_sound_bar_is_in_a_candle_or_in_the_side_table(spark, inbox, tmp_path):
+    job = LiveCandles(inbox, str(tmp_path / "job"))
+    junk = [bar(None, delivered_at=datetime(2023, 1, 1)), bar(delivered_at=datetime(2023, 1, 1))]
+    deliveries = [
+        [timely_bar("1969-12-31", "23:00", 1.0), timely_bar("2999-01-01", "09:00", 2.0), *junk],
+        [timely_bar(DAY, "09:00", 3.0), timely_bar("2022-06-01", "09:00", 4.0)],
+        [timely_bar(DAY, "09:30", 5.0)],
+    ]
+    for bars in deliveries:
+        deliver_as_they_are(inbox, *bars)
+        if bars is deliveries[-1]:
+            inbox.close()
+        catch_up(spark, job.writers())
+    assert rows(job.result(), "open_price") == [(1.0,), (2.0,), (3.0,), (4.0,)]
+    assert rows(job.late_bars(), "start_price") == [(5.0,), (10.0,)]
+
+
+def test_alerts_are_raised_before_1970_and_after_a_long_calm(spark, inbox, tmp_path):
+    job = PriceAlerts(inbox, str(tmp_path / "job"))
+    times = [f"{minute // 60:02d}:{minute % 60:02d}" for minute in range(1100)]
+    prices = [100.0] * 512 + [105.0] * 587 + [99.0]
+    deliver_as_they_are(inbox, *(timely_bar("1969-12-31", *pair) for pair in zip(times, prices)))
+    inbox.close()
+    catch_up(spark, job.writers())
+    assert rows(job.result(), "alert_time", "direction", "reference_price") == [
+        (datetime(1969, 12, 31, 8, 32), "up", 100.0),
+        (datetime(1969, 12, 31, 18, 19), "down", 105.0),
+    ]
+
+
+def test_a_backlog_passes_through_state_in_small_batches(spark, inbox, tmp_path):
+    days = weekdays(8)
+    backlog = [timely_bar(day, isin=str(number)) for number in range(100) for day in days]
+    deliver_as_they_are(inbox, *backlog)
+    inbox.close()
+    job = LiveCandles(inbox, str(tmp_path / "job"), batch_bars=100)
+    gate, candles = job.writers()
+    catch_up(spark, [gate])
+    query = candles.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) <= 200
+    assert rows(job.result(), "bar_count") == [(1,)] * len(backlog)
+
+
+def test_a_stop_inside_the_gate_loses_and_repeats_nothing(spark, inbox, tmp_path, stop_after):
+    job = TradingBursts(inbox, str(tmp_path / "job"))
+    deliver_as_they_are(inbox, timely_bar(), bar())
+    inbox.close()
+    for moves_done in (1, 2, 1):
+        with stop_after(moves_done):
+            try:
+                catch_up(spark, job.writers())
+            except StreamingQueryException as error:
+                raise InterruptedError from error
+    catch_up(spark, job.writers())
+    assert (rows(job.result(), "bar_count"), job.late_bars().count()) == ([(1,)], 1)
+
+
+def test_a_table_refuses_a_new_checkpoint(spark, inbox, tmp_path):
+    deliver(inbox, "10:00", bar(DAY))
+    catch_up(spark, DistinctBars(inbox, str(tmp_path / "job")).writers())
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(spark, DistinctBars(inbox, str(tmp_path / "copy")).writers())
+
+
 def test_a_bar_out_of_order_joins_two_bursts(spark, inbox, tmp_path):
     job = TradingBursts(inbox, str(tmp_path / "job"))
     deliver(inbox, "10:40", bar(DAY, "09:00"), bar(DAY, "10:00"), bar(DAY, "10:31"))
@@ -143,6 +212,15 @@ def test_ingest_takes_each_dated_file_once_however_old(spark, tmp_path):
     assert rows(job.result(), "file_key") == [("2021-01-04/late/d.csv",), (f"{DAY}/a.csv",)]
 
 
+def test_ingest_takes_files_with_hidden_names_once(spark, tmp_path):
+    lines = [HEADER, f"XX1,XX,{DAY},09:00,1,1,1,1,5"]
+    keys = [f"{DAY}/_a=1.csv", f"{DAY}/_b.csv", f"{DAY}/_late/c.csv"]
+    for key in keys:
+        job = FeedIngest(spark, write_files(tmp_path / "in", {key: lines}), str(tmp_path / "job"))
+        catch_up(spark, job.writers())
+    assert rows(job.result(), "file_key") == [(key,) for key in keys]
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, inbox, tmp_path):
     before = spark.conf.getAll
     catch_up(spark, TradingBursts(inbox, str(tmp_path / "job")).writers())

@@ -14,7 +14,7 @@ from dailybars.plans import sql
 from dailybars.schema import REPORT_CHANGE
 from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_table
 from dailybars.sources.reports import read_reports
-from dailybars.sources.table import StoredTable
+from dailybars.sources.table import SecurityTable
 from tests.compare import assert_same_rows, rows, run_sql, snapshot
 from tests.made_up import bar, weekdays
 
@@ -76,7 +76,7 @@ def test_a_delivery_stopped_between_its_two_writes_counts_once(spark, frame, tmp
     table = ReportTable(spark, str(tmp_path))
     table.add_bars(frame(deliveries[0]), "first")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "replace_partitions", stop)
+        patch.setattr(SecurityTable, "put", stop)
         table.add_bars(frame(deliveries[1]), "second")
     table.add_bars(frame(deliveries[1]), "second")
     table.add_bars(frame(deliveries[2]), "third")
@@ -116,6 +116,49 @@ def test_backfill_replaces_its_range_alone_and_later_deliveries_build_on_it(spar
     ]
 
 
+@pytest.mark.parametrize("moves_done", [1, 3, 5, 7, 9])
+def test_a_delivery_builds_on_a_stopped_backfill(spark, frame, tmp_path, stop_after, moves_done):
+    day, table = "2022-02-01", ReportTable(spark, str(tmp_path))
+    table.add_bars(frame([bar(day, volume=1)]), "first")
+    with stop_after(moves_done):
+        table.backfill(frame([bar(day, volume=100)]), day, day, "fix")
+    table.add_bars(frame([bar(day, volume=10)]), "second")
+    assert rows(table.report(), "daily_traded_volume") == [(110,)]
+
+
+def test_a_backfill_opens_earlier_days_only_for_a_security_it_removes(spark, frame, tmp_path):
+    before, day, after = weekdays(3)
+    table = ReportTable(spark, str(tmp_path))
+    table.add_bars(frame([bar(before, price=5.0), bar(day), bar(after, isin="B")]), "first")
+
+    # While these files are corrupted on purpose, any read of their days would fail.
+    outside = [f for f in tmp_path.glob("days/day=*/*.parquet") if f.parent.name != f"day={day}"]
+    contents = {file: file.read_bytes() for file in outside}
+    for file in outside:
+        file.write_bytes(b"not Parquet")
+    table.backfill(frame([bar(day, price=8.0)]), day, day, "corrected")
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    table.backfill(frame([]), day, day, "struck out")
+    table.add_bars(frame([bar(after, price=6.0)]), "second")
+    assert rows(table.report(), "trade_date", REPORT_CHANGE) == [
+        (before, None),
+        (after, None),
+        (after, 20.0),
+    ]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_reports_bind_known_columns_by_name(spark, frame, tmp_path, file_format):
+    report = daily_report(frame([bar(price=1.0), bar(time="10:00", price=2.0)]))
+    plain = report.toArrow().to_pandas()
+    for run, variant in enumerate([plain.iloc[:, ::-1], plain]):
+        getattr(variant, f"to_{file_format}")(tmp_path / f"r_{run}.{file_format}", index=False)
+    target = TargetConfig(str(tmp_path), report_prefix="r_", report_format=file_format)
+    assert rows(read_reports(spark, target).drop("report_key")) == rows(report) * 2
+
+
 def test_archive_does_not_depend_on_the_order_of_merges(spark, bars, odd_dir, tmp_path):
     archive, feed = BarArchive(spark, str(tmp_path)), load_dated_feed_bars(spark, str(odd_dir))
     for source in (feed, bars, feed):
@@ -141,13 +184,13 @@ def test_single_file_reports_of_differing_names_and_types_are_read(spark, frame,
     assert rows(stored) == [(f"r_{run}.parquet", *report.first()) for run in range(4)]
 
 
-def test_attribute_history_passes_over_days_it_has_merged(spark, bars, odd_dir, tmp_path):
+def test_attribute_history_does_not_depend_on_the_order_of_days(spark, bars, odd_dir, tmp_path):
     history = AttributeHistory(spark, str(tmp_path))
     for first, last in [
-        ("", "2022-01-20"),
-        ("2022-01-10", "2022-02-14"),
         ("2022-02-15", "9"),
+        ("", "2022-01-20"),
         ("2022-03", "9"),
+        ("2022-01-10", "2022-02-14"),
     ]:
         history.merge(bars.where(F.col("trade_date").between(first, last)))
     assert_equals_statement(history.read(), "security_attribute_history", odd_dir)
