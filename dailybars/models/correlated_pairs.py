@@ -1,26 +1,32 @@
 """Pairs of securities whose returns move almost alike, found without comparing all pairs.
 
-Random hyperplanes (Charikar, 2002) send similar vectors to the same bucket in at least one of
-several bands. A task checks a bucket with one matrix product and emits only the pairs that reach
-the threshold. A crowded bucket is cut into slices, and each pair of slices is a task of its own,
-so no task grows with the market and no candidate is dropped.
+Random hyperplanes (Charikar, 2002) are used twice. They send similar vectors to the same small
+bucket in at least one of several bands, and they give each vector a short signature. Only
+signatures are shuffled to the buckets, and only pairs whose signatures nearly agree are compared
+in full. A crowded bucket is cut into slices, and each pair of slices is a tile of its own, so no
+task grows with the market and no candidate is dropped.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.models.return_vectors import return_vectors
+from dailybars.models.return_vectors import ReturnVectors, dot, return_vectors
 from dailybars.operators.frames import empty_frame, join_per_key
 from dailybars.scratch import lookup_table, materialize
 
-_HASHED_SCHEMA = "isin string, unit array<double>, buckets array<bigint>"
-_PAIR_SCHEMA = "isin_a string, isin_b string, correlation double"
+_SIGNATURE_BITS = 512
+_BUCKET_SIZE = 8
+_ROWS_PER_GROUP = 20_000
+_TILE = ("bucket", "row_slice", "column_slice")
+_HASHED_SCHEMA = "isin string, signature array<bigint>, buckets array<bigint>"
+_PAIR_SCHEMA = "isin_a string, isin_b string"
 
 
 def correlated_pairs(
@@ -28,35 +34,52 @@ def correlated_pairs(
     threshold: float = 0.8,
     min_returns: int = 30,
     miss_chance: float = 1e-4,
-    slice_size: int = 2048,
+    slice_size: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """The pairs whose centred return vectors have a cosine of at least ``threshold``.
 
     Every pair returned carries its exact ``correlation``. A pair right at the threshold is
-    overlooked with probability ``miss_chance``, and a closer one far more rarely.
+    overlooked with a probability of about ``miss_chance``, and a closer one far more rarely.
     """
     vectors = return_vectors(bars, min_returns)
+    pairs = candidate_pairs(vectors, threshold, miss_chance, slice_size, seed)
+    for side in "ab":
+        named = vectors.rows.toDF(*(f"{name}_{side}" for name in vectors.rows.columns))
+        pairs = join_per_key(pairs, named, [f"isin_{side}"])
+    lengths = F.sqrt(F.col("squared_length_a") * F.col("squared_length_b"))
+    cosine = F.least(dot(F.col("vector_a"), F.col("vector_b")) / lengths, F.lit(1.0))
+    found = pairs.select("isin_a", "isin_b", cosine.alias("correlation"))
+    return found.where(F.col("correlation") >= threshold)
+
+
+def candidate_pairs(
+    vectors: ReturnVectors, threshold: float, miss_chance: float, slice_size: int, seed: int
+) -> DataFrame:
+    """The distinct pairs, ``isin_a`` before ``isin_b``, that are worth a full comparison."""
     if vectors.moving < 2:
-        return empty_frame(bars.sparkSession, _PAIR_SCHEMA)
-
-    # Enough planes per band for an average bucket to fill a quarter of a slice.
-    bits = max(2, math.ceil(math.log2(4 * vectors.moving / slice_size)))
-    same_bucket = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
-    planes = np.random.default_rng(seed).standard_normal((bands, bits, vectors.days))
+        return empty_frame(vectors.rows.sparkSession, _PAIR_SCHEMA)
+    # A plane parts a pair at the threshold with this chance. Bands and signatures share the misses.
+    parted = math.acos(min(threshold, 0.999)) / math.pi
+    bits = max(2, math.ceil(math.log2(vectors.moving / _BUCKET_SIZE)))
+    bands = math.ceil(math.log(miss_chance / 2) / math.log1p(-((1 - parted) ** bits)))
+    mean = _SIGNATURE_BITS * parted
+    max_distance = NormalDist(mean + 1, math.sqrt(mean * (1 - parted))).inv_cdf(1 - miss_chance / 2)
+    random = np.random.default_rng(seed)
+    hash_vectors = partial(
+        _hashed,
+        band_planes=random.standard_normal((bands, bits, vectors.days)),
+        signature_planes=random.standard_normal((_SIGNATURE_BITS, vectors.days)),
+    )
 
     moving = vectors.rows.where(F.col("squared_length") > 0).select("isin", "vector")
-    hashed = moving.mapInArrow(partial(_with_buckets, planes=planes), _HASHED_SCHEMA)
-    members = materialize(hashed).select("isin", "unit", F.explode("buckets").alias("bucket"))
-    found = (
-        _in_tiles(members, slice_size)
-        .groupBy("bucket", "row_slice", "column_slice")
-        .applyInArrow(lambda tile: _close_pairs(tile, threshold), _PAIR_SCHEMA)
-    )
-    return found.groupBy(
-        F.least("isin_a", "isin_b").alias("isin_a"), F.greatest("isin_a", "isin_b").alias("isin_b")
-    ).agg(F.max("correlation").alias("correlation"))
+    hashed = materialize(moving.mapInArrow(hash_vectors, _HASHED_SCHEMA))
+    members = hashed.select("isin", "signature", F.explode("buckets").alias("bucket"))
+    group = F.pmod(F.xxhash64(*_TILE), math.ceil(vectors.moving * bands / _ROWS_PER_GROUP))
+    groups = _in_tiles(members, slice_size).withColumn("group", group).groupBy("group")
+    found = groups.applyInArrow(lambda tiles: _close_pairs(tiles, max_distance), _PAIR_SCHEMA)
+    in_order = found.select(F.least(*found.columns), F.greatest(*found.columns))
+    return in_order.toDF(*found.columns).distinct()
 
 
 def _in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
@@ -75,43 +98,43 @@ def _in_tiles(members: DataFrame, slice_size: int) -> DataFrame:
         F.greatest("own_slice", "other_slice").alias("column_slice"),
         "own_slice",
         "isin",
-        "unit",
+        "signature",
     )
 
 
-def _with_buckets(
-    batches: Iterator[pa.RecordBatch], planes: np.ndarray
+def _hashed(
+    batches: Iterator[pa.RecordBatch], band_planes: np.ndarray, signature_planes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    bit_values = 1 << np.arange(planes.shape[1])
+    bit_values = 1 << np.arange(band_planes.shape[1])
     for batch in batches:
         vectors = _matrix(batch["vector"])
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         buckets = [
-            (number << len(band)) + (units @ band.T > 0) @ bit_values
-            for number, band in enumerate(planes)
+            (number << len(band)) + (vectors @ band.T > 0) @ bit_values
+            for number, band in enumerate(band_planes)
         ]
-        yield pa.record_batch(
-            {"isin": batch["isin"], "unit": list(units), "buckets": list(np.column_stack(buckets))}
-        )
-
-
-def _close_pairs(tile: pa.Table, threshold: float) -> pa.Table:
-    units = _matrix(tile["unit"].combine_chunks())
-    own = tile["own_slice"].to_numpy()
-    rows = np.flatnonzero(own == tile["row_slice"].to_numpy())
-    columns = np.flatnonzero(own == tile["column_slice"].to_numpy())
-    cosines = units[rows] @ units[columns].T
-    close = cosines >= threshold
-    if np.array_equal(rows, columns):
-        close = np.triu(close, 1)
-    at_row, at_column = np.nonzero(close)
-    return pa.table(
-        {
-            "isin_a": tile["isin"].take(rows[at_row]),
-            "isin_b": tile["isin"].take(columns[at_column]),
-            "correlation": np.minimum(cosines[close], 1.0),
-        }
-    )
+        signatures = np.packbits(vectors @ signature_planes.T > 0, axis=1).view(np.int64)
+        columns = [batch["isin"], list(signatures), list(np.column_stack(buckets))]
+        yield pa.record_batch(columns, names=["isin", "signature", "buckets"])
+
+
+def _close_pairs(tiles: pa.Table, max_distance: float) -> pa.Table:
+    """Within each of some tiles, the pairs whose signatures differ in few bits."""
+    tiles = tiles.sort_by([(name, "ascending") for name in (*_TILE, "own_slice")])
+    keys = np.column_stack([tiles[name].to_numpy() for name in _TILE])
+    starts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
+    signatures = _matrix(tiles["signature"].combine_chunks()).view(np.uint64)
+    ends = np.repeat([*starts[1:], len(keys)], np.diff([*starts, len(keys)]))
+    slices, is_diagonal = tiles["own_slice"].to_numpy(), keys[:, 1] == keys[:, 2]
+
+    # All tiles at once: each member meets the one that stands 1, 2, ... places after it.
+    members, gap, found = np.arange(len(keys)), 1, [np.zeros((2, 0), np.int64)]
+    while len(members := members[members + gap < ends[members]]):
+        own = members[is_diagonal[members] | (slices[members] != slices[members + gap])]
+        distances = np.bitwise_count(signatures[own] ^ signatures[own + gap]).sum(axis=1)
+        found.append(own[distances <= max_distance] + np.array([[0], [gap]]))
+        gap += 1
+    one, other = np.hstack(found)
+    return pa.table({"isin_a": tiles["isin"].take(one), "isin_b": tiles["isin"].take(other)})
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dailybars.errors import NotConvergedError
 from dailybars.functions.bars import is_sound
 from dailybars.functions.dates import minute_of_day
 from dailybars.operators.calendars import market_days
@@ -39,15 +40,21 @@ def forecast_direction(
 ) -> DataFrame:
     """Per security and traded minute, the ``probability`` of a rise and whether it ``rose``.
 
-    The forecast is made as the minute ends, at its last ``price``, and is compared with the last
-    price within the horizon. ``rose`` is null if nothing traded in that time. A day's model has
-    seen nothing after ``trained_through``; the first ``training_days`` market days get no rows.
+    A forecast starts from the minute's last ``price`` and is compared with the last price within
+    the horizon; ``rose`` is null if nothing traded in that time. A day's model is trained on bars
+    that were delivered on their own day, up to ``trained_through``. The first ``training_days``
+    market days get no rows.
+
+    A forecast's features use the day's bars up to its minute, whenever those were delivered. It
+    shows what a live feed would allow, and could not be acted on with a feed that comes hourly.
     """
     examples = materialize(direction_examples(bars, horizon_minutes))
     calendar = market_days(examples).withColumnRenamed("day_before", "trained_through")
     numbered = examples.join(calendar, "trade_date")
+    in_time = F.col("delivered_at").cast("date") <= F.col("trade_date").try_cast("date")
+    known = direction_examples(bars.where(in_time), horizon_minutes).where("rose IS NOT NULL")
     day = F.col("day_number")
-    lessons = numbered.where(F.col("rose").isNotNull()).withColumn(
+    lessons = materialize(known).join(calendar, "trade_date").withColumn(
         "model", F.explode(F.sequence(day + 1, day + training_days))
     )
     weights = _fit(lessons, range(training_days, calendar.count()))
@@ -110,6 +117,8 @@ def _fit(lessons: DataFrame, models: range) -> dict[int, np.ndarray]:
             weights[model] = weights[model] + step
             if np.abs(step).max() > _SETTLED_STEP:
                 unsettled.add(model)
+    if unsettled:
+        raise NotConvergedError(f"{len(unsettled)} models did not settle in {_MAX_STEPS} steps")
     return weights
 
 

@@ -4,19 +4,23 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dailybars.models.correlated_pairs import correlated_pairs
+from dailybars.errors import NotConvergedError
+from dailybars.models import price_direction
+from dailybars.models.correlated_pairs import candidate_pairs, correlated_pairs
 from dailybars.models.leading_factor import leading_factor
 from dailybars.models.next_day import forecast_large_moves, forecast_volume
 from dailybars.models.price_direction import FEATURES, direction_examples, forecast_direction
 from dailybars.models.profile_clusters import profile_clusters
+from dailybars.models.return_vectors import ReturnVectors
 from dailybars.models.unusual_days import unusual_days
 from dailybars.plans import analytics, forecasts, sql
 from dailybars.sources.dataset import load_bars
 from tests.compare import assert_same_rows, rows, run_sql
-from tests.made_up import bar, bars_from_returns, weekdays
+from tests.made_up import bar, bars_from_returns, timely_bar, weekdays
 
 SPLIT = "2022-03-01"
 KEYS = ["isin", "trade_date"]
@@ -123,6 +127,21 @@ def test_no_pair_is_lost_when_a_third_of_the_market_shares_a_bucket(frame):
     assert found["correlation"].to_dict() == pytest.approx(expected)
 
 
+def test_few_pairs_of_a_market_with_a_common_factor_are_compared_in_full(spark):
+    random, size = np.random.default_rng(4), 3000
+    returns = 0.65 * random.normal(size=63) + random.normal(size=(size, 63))
+    returns[:300] = returns[300:600] + random.normal(0, 0.8, (300, 63))
+    isins = [f"S{number:04d}" for number in range(size)]
+    table = pa.table({"isin": isins, "vector": list(returns), "squared_length": [1.0] * size})
+    vectors = ReturnVectors(spark.createDataFrame(table), size, 63)
+    candidates = set(rows(candidate_pairs(vectors, 0.8, 1e-4, 1024, 0)))
+
+    units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
+    wanted = {(isins[a], isins[b]) for a, b in np.argwhere(np.triu(units @ units.T >= 0.8, 1))}
+    assert len(wanted) > 100 and wanted <= candidates
+    assert len(candidates) < 0.01 * size * (size - 1) / 2
+
+
 def test_volume_forecast_holds_up_against_a_plain_regression(spark, history):
     volume = np.log1p(days_of(history)["total_volume"])
     columns = {
@@ -272,10 +291,9 @@ def test_direction_forecast_learns_a_trend_and_relearns_when_it_turns(frame):
             for hour in range(8, 16):
                 price = 100 * np.exp(random.normal(0, 0.01))
                 hint = 0.01 * drift * (1 if number < 6 else -1) + random.normal(0, 0.004)
-                bars.append(
-                    bar(day, f"{hour:02d}:00", price, isin=isin, start_price=price / (1 + hint))
-                )
-                bars.append(bar(day, f"{hour:02d}:20", price * (1 + 0.002 * drift), isin=isin))
+                start, later = price / (1 + hint), price * (1 + 0.002 * drift)
+                bars.append(timely_bar(day, f"{hour:02d}:00", price, isin=isin, start_price=start))
+                bars.append(timely_bar(day, f"{hour:02d}:20", later, isin=isin))
     bars += [bar(days[4], "9.05"), bar(days[4], price=0.0), bar(None), bars[100]]
 
     found = forecast_direction(frame(bars), training_days=3).toArrow().to_pandas()
@@ -293,7 +311,8 @@ def test_a_days_direction_model_is_the_regression_on_the_days_before_it(spark, h
     bars = load_bars(spark, history)
     examples = result(direction_examples(bars, 30), "trade_date", "isin", "bar_time")
     *earlier, day = examples.index.levels[0][20:26]
-    training = examples.loc[earlier].dropna()
+    same_day = bars.where(F.col("delivered_at").cast("date").cast("string") <= F.col("trade_date"))
+    training = result(direction_examples(same_day, 30), *examples.index.names).loc[earlier].dropna()
     features, rose = training[list(FEATURES)].to_numpy(), training["rose"].to_numpy(float)
     weights, rate = np.zeros(len(FEATURES)), 1 / (np.square(features).sum() / 4 + 1)
     for _ in range(20_000):
@@ -312,6 +331,16 @@ def test_a_direction_forecast_is_the_same_without_later_bars(spark, data_root):
     assert_same_rows(forecast_direction(bars.where(by_noon)).drop("rose").toArrow(), in_hindsight)
 
 
+def test_a_direction_model_ignores_late_bars_and_must_settle(frame, monkeypatch):
+    first, second = weekdays(2)
+    known = [timely_bar(first, "09:00", 10.0), timely_bar(first, "09:10", 11.0), timely_bar(second)]
+    with_late = forecast_direction(frame([*known, bar(first, "09:20", 5.0)]), training_days=1)
+    assert rows(with_late) == rows(forecast_direction(frame(known), training_days=1))
+    monkeypatch.setattr(price_direction, "_MAX_STEPS", 1)
+    with pytest.raises(NotConvergedError):
+        forecast_direction(frame(known), training_days=1)
+
+
 def test_direction_forecast_claims_no_skill_that_it_lacks(spark, data_root):
     found = forecasts.price_direction_forecast(spark, str(data_root / "sf0.01")).dropna()
     squared_error = F.pow(F.col("probability") - F.col("rose").cast("double"), 2)
