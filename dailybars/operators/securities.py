@@ -1,19 +1,16 @@
-"""The identity of securities over time: their isins, their splits and their pauses."""
+"""The identity of securities over time: their isins and their pauses."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dailybars.functions.bars import all_of, is_sound
+from dailybars.functions.bars import is_sound
 from dailybars.operators.calendars import market_days
 from dailybars.operators.components import component_roots
-from dailybars.operators.daily import sound_days, traded_days
+from dailybars.operators.daily import traded_days
 from dailybars.operators.frames import join_per_key
 from dailybars.schema import SECURITY_DAY
 from dailybars.scratch import materialize
 
-# The usual numbers of new shares for one old share. Reverse splits are their inverses.
-SPLIT_RATIOS = (2, 3, 4, 5, 10, 20)
-
 
 def security_lineage(bars: DataFrame) -> DataFrame:
     """Per isin, the ``current_isin`` of all isins that are chained to it by shared order books.
@@ -46,36 +43,6 @@ def security_lineage(bars: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_closes(bars: DataFrame, tolerance: float = 0.1) -> DataFrame:
-    """Each daily close in terms of today's shares, with the ``split_ratio`` on a split's first day.
-
-    There is no list of corporate actions, so a split is told from the prices: the close jumps by
-    a usual ratio, within ``tolerance``, and so does the median of three closes on either side. A
-    mistyped close jumps back the next day and fails the second test.
-    """
-
-    def median_close(first_offset: int) -> Column:
-        three_days = traded_days().rowsBetween(first_offset, first_offset + 2)
-        closes = F.sort_array(F.collect_list("close_price").over(three_days))
-        return F.when(F.size(closes) == 3, F.get(closes, 1))
-
-    def fits(ratio: float) -> Column:
-        return all_of(F.abs(F.col(name) / ratio - 1) <= tolerance for name in ("jump", "shift"))
-
-    ratios = [*map(float, SPLIT_RATIOS), *(1 / ratio for ratio in SPLIT_RATIOS)]
-    newest_first = Window.partitionBy("isin").orderBy(F.desc("trade_date"))
-    later_days = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    later_splits = F.coalesce(F.product("split_ratio").over(later_days), F.lit(1.0))
-    return (
-        sound_days(bars)
-        .withColumn("jump", F.lag("close_price").over(traded_days()) / F.col("close_price"))
-        .withColumn("shift", median_close(-3) / median_close(0))
-        .withColumn("split_ratio", F.coalesce(*(F.when(fits(ratio), ratio) for ratio in ratios)))
-        .withColumn("adjusted_close", F.col("close_price") / later_splits)
-        .select(*SECURITY_DAY, "close_price", "split_ratio", "adjusted_close")
-    )
-
-
 def trading_gaps(bars: DataFrame) -> DataFrame:
     """Each run of market days on which a security that had traded before did not trade.
 

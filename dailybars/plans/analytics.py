@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.operators import indicators, intraday, market, risk, sketches
+from dailybars.operators import backtests, indicators, intraday, market, risk, sketches, splits
 from dailybars.plans.reports import daily_report
 from dailybars.scratch import scratch_folder
-from dailybars.sources.dataset import load_bars
+from dailybars.sources.dataset import load_bars, load_table
 from dailybars.sources.files import read_parquet, replace_files
 
 
@@ -64,6 +64,13 @@ def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_index(load_bars(spark, data_dir))
 
 
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five portfolios earn each week, sorted by split-adjusted returns over four weeks."""
+    notices = load_table(spark, data_dir, "corporate_actions")
+    closes = splits.closes_adjusted_by_notices(load_bars(spark, data_dir), notices)
+    return backtests.momentum_portfolios(closes)
+
+
 def moving_average_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-day and 20-day averages, their bands and their crossings."""
     return indicators.moving_average_signals(load_bars(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.jobs.bar_archive import ValidatedBars
-from dailybars.operators import audits, feed_audits, securities
+from dailybars.operators import audits, feed_audits, securities, splits
 from dailybars.plans.timeline import ARCHIVE_END, FEED_START, RUN_TIME
 from dailybars.schema import REQUIRED_COLUMNS
 from dailybars.scratch import scratch_folder
@@ -37,6 +37,12 @@ def security_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return securities.security_lineage(load_bars(spark, data_dir))
 
 
+def split_notice_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits that show in the prices and splits that don't, slips, and jumps without a notice."""
+    notices = load_table(spark, data_dir, "corporate_actions")
+    return splits.audit_split_notices(load_bars(spark, data_dir), notices)
+
+
 def delivery_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long its bars took to arrive and how many a stream would give up on."""
     return audits.delivery_delays(load_bars(spark, data_dir))

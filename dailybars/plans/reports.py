@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailybars.operators import daily, reports, securities
+from dailybars.operators import daily, reports, splits
 from dailybars.plans.timeline import ARCHIVE_END, ARCHIVE_START, REPORT_CUTOFF
 from dailybars.sources.dataset import load_bars, load_dated_feed_bars, load_table
 
@@ -39,7 +39,7 @@ def calendar_filled_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes with share splits detected and taken out."""
-    return securities.split_adjusted_closes(load_bars(spark, data_dir))
+    return splits.split_adjusted_closes(load_bars(spark, data_dir))
 
 
 def continuous_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

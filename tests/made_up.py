@@ -28,6 +28,16 @@ SCHEMAS = {
     "published_reports": pa.schema(
         [("report_key", pa.string()), *zip(REPORT_COLUMNS, map(_ARROW_TYPES.get, REPORT_TYPES))]
     ),
+    "corporate_actions": pa.schema(
+        {
+            **dict.fromkeys(("notice_id", "action_id"), pa.int64()),
+            "announced_at": pa.timestamp("us"),
+            **dict.fromkeys(("isin", "action_type", "effective_date"), pa.string()),
+            **dict.fromkeys(("new_shares", "old_shares"), pa.int64()),
+            "cash_amount": pa.float64(),
+            "cancelled": pa.bool_(),
+        }
+    ),
 }
 
 HEADER = "ISIN,Mnemonic,Date,Time,StartPrice,EndPrice,MinPrice,MaxPrice,TradedVolume"
@@ -58,6 +68,23 @@ def timely_bar(day="2022-01-04", time="09:00", *values, minutes_late=5.0, **chan
     return bar(day, time, *values, delivered_at=delivered, **changes)
 
 
+def notice(notice_id, action_id, day, new_shares=2, old_shares=1, **changes):
+    """The notice of a split."""
+    return {
+        "notice_id": notice_id,
+        "action_id": action_id,
+        "announced_at": datetime(2021, 12, 1),
+        "isin": "XX0000000001",
+        "action_type": "split",
+        "effective_date": day,
+        "new_shares": new_shares,
+        "old_shares": old_shares,
+        "cash_amount": None,
+        "cancelled": None,
+        **changes,
+    }
+
+
 def weekdays(count: int, first: date = date(2022, 1, 3)) -> list[str]:
     days = (first + timedelta(days=offset) for offset in range(2 * count + 7))
     return [day.isoformat() for day in days if day.weekday() < 5][:count]
@@ -90,7 +117,7 @@ def write_empty_history(folder: Path) -> Path:
 
 
 def write_odd_history(folder: Path) -> Path:
-    """All five tables, small but with every oddity that their formats allow."""
+    """All the tables, small but with every oddity that their formats allow."""
     feed = _odd_feed()
     lines = [(key, line) for key, (_, _, *body) in feed.items() for line in body]
     lines.append(("2022-04-05/unlisted.csv", _line("2022-04-05")))
@@ -100,6 +127,7 @@ def write_odd_history(folder: Path) -> Path:
         "feed_lines": [(3 * number - 50, *line) for number, line in enumerate(lines)][::-1],
         "load_ledger": _odd_ledger(),
         "published_reports": _odd_reports(),
+        "corporate_actions": [row.values() for row in _odd_notices()],
     }
     for name, schema in SCHEMAS.items():
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows[name]], schema)
@@ -305,6 +333,27 @@ def _odd_ledger() -> list[tuple]:
     return rows + [(text, text) for text in texts]
 
 
+def _odd_notices() -> list[dict]:
+    flaws = [
+        {"isin": None},
+        {"action_type": "dividend"},
+        {"effective_date": "2022-02-30"},
+        {"old_shares": 0},
+        {"new_shares": None},
+        {"cancelled": True},
+    ]
+    return [
+        *(notice(n, n, "2022-02-01") for n in range(len(flaws))),
+        *({**notice(10 + n, n, "2022-02-01"), **flaw} for n, flaw in enumerate(flaws)),
+        *[notice(20, 20, "2022-02-05", 3, 2, cancelled=False)] * 2,
+        notice(21, 21, "2022-02-15", 1, 10, isin="NA"),
+        notice(22, 22, "2022-02-15", isin="NA"),
+        notice(23, 23, "2022-03-01", isin="", announced_at=datetime(2022, 1, 1)),
+        notice(24, 23, "2022-03-01", isin="", cancelled=True),
+        notice(25, 25, "2030-01-01", isin="unlisted"),
+    ]
+
+
 def _odd_reports() -> list[tuple]:
     chance = random.Random(11)
     prices = [1.5, 1.5, 1.5, 0.0, 2.25, math.nan, math.inf]

@@ -1,19 +1,8 @@
-from dailybars.operators.securities import security_lineage, split_adjusted_closes, trading_gaps
+from dailybars.operators.securities import security_lineage, trading_gaps
 from tests.compare import rows
 from tests.made_up import bar, weekdays
 
 
-def test_splits_are_taken_out_but_a_mistyped_close_is_not(frame):
-    closes = [100, 102, 98, 50, 51, 510, 52, 50, 49, 500, 505, 495, 100]
-    bars = frame(bar(day, price=float(close)) for day, close in zip(weekdays(13), closes))
-    days = rows(split_adjusted_closes(bars), "trade_date", "split_ratio", "adjusted_close")
-
-    # The last day's jump is not confirmed yet.
-    assert {number: day[1] for number, day in enumerate(days) if day[1]} == {3: 2.0, 9: 0.1}
-    adjusted = [round(day[2]) for day in days]
-    assert adjusted == [500, 510, 490, 500, 510, 5100, 520, 500, 490, 500, 505, 495, 100]
-
-
 def test_a_lineage_follows_shared_books_but_not_unknown_ones(frame):
     listings = [
         ("D", 1),
