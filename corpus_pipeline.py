@@ -17,28 +17,28 @@ from dailybars.scratch import materialize, temporary_tables
 from dailybars.sources.dataset import load_table
 
 
-def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that are short, repetitive or depleted."""
     return apply_quality_rules(docs)
 
 
-def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of least id from each group of near duplicates."""
     return drop_near_duplicates(docs)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked."""
     model = secret_scan.fit_secret_model(secret_scan.labelled_samples(docs))
     return secret_scan.redact_secrets(docs, model)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each source its weight: a document comes up to three times, in part, or not at all."""
     return Mix(docs, SOURCE_WEIGHTS).documents()
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
     return bpe.round_trip(docs, bpe.ByteBpe.load(tokenizer_path(BYTE_TOKENIZER)))
 
@@ -52,11 +52,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_table(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
     with temporary_tables(spark) as store:
         for _, stage in earlier:
-            docs = store(stage(spark, docs, data_dir))
-        return materialize(last_stage(spark, docs, data_dir))
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
