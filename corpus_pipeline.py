@@ -16,6 +16,8 @@ from dailybars.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS
 from dailybars.scratch import materialize, temporary_tables
 from dailybars.sources.dataset import load_table
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and the documents that are short, repetitive or depleted."""
@@ -40,6 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
+    # Unless the session says otherwise, small batches leave more memory to the tokenizer's caches.
+    spark.conf.set(_BATCH_SIZE, spark.conf.get(_BATCH_SIZE, "8m"))
     return bpe.round_trip(docs, bpe.ByteBpe.load(tokenizer_path(BYTE_TOKENIZER)))
 
 
