@@ -1,10 +1,11 @@
 """Column expressions and joins that all operators on documents share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.functions.names import column
-from dailybars.operators.frames import join_per_key
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ("doc_id", "row_hash")
@@ -35,9 +36,16 @@ def packed_row(docs: DataFrame) -> Column:
     return F.struct(*map(column, docs.columns)).alias("row")
 
 
-def join_decisions(keyed_rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join rows with what was decided about them. Keys hold the id, so copies spread out."""
-    return join_per_key(keyed_rows, decisions, ROW_KEY)
+def join_decisions(
+    docs: DataFrame, content: Sequence[str], decisions: DataFrame, once: bool = False
+) -> DataFrame:
+    """Each ``packed_row`` with the decisions for its ``row_key``, in one shuffle of the texts.
+
+    Keys hold the id, so copies of a text spread out. With ``once``, repeated rows count as one.
+    """
+    rows = docs.select(F.struct(*row_key(*content)).alias("key"), packed_row(docs))
+    keyed = decisions.withColumn("key", F.struct(*ROW_KEY)).drop(*ROW_KEY)
+    return (rows.dropDuplicates(["key"]) if once else rows).join(keyed, "key")
 
 
 def unpack_rows(rows: DataFrame, text: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dailybars.llm.batches import bounded_slices
-from dailybars.llm.documents import ROW_KEY, doc_id, packed_row, row_key, whole_text
+from dailybars.llm.documents import ROW_KEY, doc_id, join_decisions, row_key, whole_text
 from dailybars.llm.shingles import Similarity, prefix_signatures, shingle_sets
 from dailybars.operators.components import component_roots
 from dailybars.operators.frames import empty_frame, join_per_key
@@ -49,8 +49,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that agree in id and text stay once, even if they have no words.
     """
     firsts = _grouped_rows(docs, similarity).where(F.col("first") == _rank()).select(*ROW_KEY)
-    rows = docs.select(*row_key("text"), packed_row(docs)).dropDuplicates(ROW_KEY)
-    return join_per_key(rows, firsts, ROW_KEY, "left_semi").select("row.*")
+    return join_decisions(docs, ["text"], firsts.distinct(), once=True).select("row.*")
 
 
 def similar_pairs(

@@ -20,7 +20,6 @@ from dailybars.llm.documents import (
     ROW_KEY,
     WORD,
     join_decisions,
-    packed_row,
     row_key,
     unpack_rows,
     whole_text,
@@ -30,6 +29,7 @@ from dailybars.operators.frames import join_per_key
 from dailybars.operators.ranking import with_running_totals
 from dailybars.scratch import materialize
 
+_CONTENT = ("text", "source")
 _TICKETS_PER_ROW = 4096
 _SWAPS = 32
 
@@ -63,7 +63,7 @@ class Mix:
     ):
         self._docs, self._mixing = docs, mixing
         source = F.col("source").cast("string").alias("source")
-        sized = docs.select(*self._key(), source, word_count(whole_text()).alias("size"))
+        sized = docs.select(*row_key(*_CONTENT), source, word_count(whole_text()).alias("size"))
         sizes = materialize(sized.distinct())
         totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         self.targets = materialize(_targets(_weighted(totals, weights), mixing))
@@ -158,7 +158,7 @@ class Mix:
         wanted = self.spans().groupBy(*ROW_KEY).agg(F.collect_list(span).alias("spans"))
         words = F.regexp_extract_all("row.text", F.lit(WORD), 0)
         pieces = _cut(words, lambda span, part: span.withField("words", part))
-        parts = join_decisions(self._distinct_rows(), wanted).select(F.inline(pieces))
+        parts = join_decisions(self._docs, _CONTENT, wanted, once=True).select(F.inline(pieces))
         in_order = F.sort_array(F.collect_list(F.struct("position", "words")))
         per_slot = parts.groupBy("shard", "slot", "source")
         return per_slot.agg(F.flatten(in_order.words).alias("words"))
@@ -176,14 +176,7 @@ class Mix:
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         excerpt = F.array_join(F.flatten(_cut(spaced_words, lambda _, part: part)), "")
         text = F.when(F.col("whole"), F.col("row.text")).otherwise(excerpt)
-        return unpack_rows(join_decisions(self._distinct_rows(), wanted), text)
-
-    def _distinct_rows(self) -> DataFrame:
-        return self._docs.select(*self._key(), packed_row(self._docs)).dropDuplicates(ROW_KEY)
-
-    @staticmethod
-    def _key() -> list[Column]:
-        return row_key("text", "source")
+        return unpack_rows(join_decisions(self._docs, _CONTENT, wanted, once=True), text)
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

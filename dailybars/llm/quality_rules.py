@@ -16,14 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from dailybars.functions.names import column
 from dailybars.llm.batches import Words, list_array, map_column
-from dailybars.llm.documents import (
-    ROW_KEY,
-    join_decisions,
-    packed_row,
-    row_key,
-    unpack_rows,
-    whole_text,
-)
+from dailybars.llm.documents import ROW_KEY, join_decisions, row_key, unpack_rows, whole_text
 from dailybars.operators.frames import join_per_key
 from dailybars.scratch import materialize
 
@@ -64,7 +57,8 @@ def judge_documents(
     allows, and a document with too few ``words_left`` is rejected. Equal texts count as one
     document, so copies and repeated rows do not deplete each other. Null is a host like any other.
     """
-    texts = docs.select(*row_key("text", host), column(host).alias("host"), whole_text())
+    host_name = column(host).cast("string").alias("host")
+    texts = docs.select(*row_key("text", host), host_name, whole_text())
     schema = "".join(f"{name} long, " for name in _STATISTICS)
     profiles = materialize(
         map_column(texts, "text", _profile, f"{schema}hashes array<long>, sizes array<long>")
@@ -95,8 +89,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns, less the removed lines."""
     kept = judge_documents(docs, limits, host).where("kept").select(*ROW_KEY, "removed_lines")
-    rows = docs.select(*row_key("text", host), packed_row(docs))
-    judged = join_decisions(rows, kept.distinct())
+    judged = join_decisions(docs, ("text", host), kept.distinct())
     return unpack_rows(judged, _without_lines(F.col("row.text"), F.col("removed_lines")))
 
 
