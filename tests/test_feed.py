@@ -87,6 +87,14 @@ def test_finding_a_header_does_not_read_the_files_body(spark, tmp_path):
     assert rows(Feed.from_folder(spark, str(tmp_path)).files, "header_line") == [(HEADER,)]
 
 
+def test_a_folder_on_another_file_system_is_read_whole(spark, tmp_path, settings):
+    keys = [f"{DAY}/_late/_a.csv", f"{DAY}/b 100%.csv", f"{DAY}_resend/c.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(keys, [HEADER, GOOD]))
+    with settings({"fs.viewfs.mounttable.feeds.link./in": f"file://{folder}"}):
+        bars = extract_dates(spark, "viewfs://feeds/in", [DAY])
+        assert rows(bars, "file_key", "traded_volume") == [(key, 5) for key in keys]
+
+
 def test_hidden_parquet_files_are_extracted(spark, tmp_path):
     (tmp_path / DAY / ".late").mkdir(parents=True)
     keys = [f"{DAY}/.late/a.parquet", f"{DAY}/_b.parquet", f"{DAY}/c.parquet"]
