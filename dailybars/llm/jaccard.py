@@ -26,8 +26,9 @@ from dailybars.scratch import Store, materialize, temporary_tables
 
 _ENTRY = ("own_share", "set", "size", "overlap", "label")
 _TILE_SIDE = 1024
+_MAX_BROADCAST_IDS = 1_000_000
 _SHINGLES_PER_SLICE = 1 << 16
-# Pivot rounds go on while there are more open pairs per entry, and each leaves at most this share.
+# New pivots are chosen while more pairs per entry are open, and the last left at most this share.
 _PAIRS_PER_ENTRY = 4
 _WORTHWHILE_SHARE = 0.8
 
@@ -64,7 +65,7 @@ def similar_pairs(
     with temporary_tables(docs.sparkSession) as store:
         sets = store(_linkable_sets(docs, members, similarity, store))
         entries = store(_unsettled(store(_entries(sets, similarity))))
-        links = _links(_open_pairs(entries), sets, similarity)
+        links = _links(_open_pairs(entries), sets, similarity, store)
         ends = ("digest", "other_digest")
         ordered = links.select(F.least(*ends), F.greatest(*ends), "jaccard").toDF(*ends, "jaccard")
         return materialize(ordered), members.select("doc_id", "digest")
@@ -114,11 +115,18 @@ def _linkable_sets(
     may_link = 100 * F.sum("shared") >= similarity.percent * F.min("size")
     open_ids = store(tallies.agg(may_link.alias("may_link")).where("may_link").select("doc_id"))
 
-    sets = shingle_sets(join_per_key(texts, open_ids, ["doc_id"], "left_semi"), similarity.words)
+    sets = shingle_sets(_only(texts, open_ids), similarity.words)
     distinct = sets.drop("doc_id").dropDuplicates(["digest"])
     return distinct.withColumn("set", F.monotonically_increasing_id())
 
 
+def _only(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The wide rows that have one of some ids. They are shuffled only if the ids are very many."""
+    few = stored_ids.count() <= _MAX_BROADCAST_IDS
+    ids = F.broadcast(stored_ids) if few else stored_ids
+    return join_per_key(rows, ids, stored_ids.columns, "left_semi")
+
+
 def _entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per ``signature`` and ``set``, with the bound on its ``overlap`` with other sets."""
     held = sets.select("set", "size", F.explode("shingles").alias("shingle"))
@@ -156,7 +164,7 @@ def _roots(entries: DataFrame, sets: DataFrame, similarity: Similarity, store: S
     """The ``component_roots`` of the sets. An entry's ``label`` is its set's root so far."""
 
     def connect(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _links(pairs, sets, similarity).select("label", "other_label")
+        links = _links(pairs, sets, similarity, store).select("label", "other_label")
         return component_roots(roots.union(links))
 
     roots = empty_frame(sets.sparkSession, "node: long, root: long")
@@ -226,10 +234,13 @@ def _candidates(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     return ordered.toDF("set", "label", "other_set", "other_label")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The ``_candidates`` whose whole sets are similar enough."""
+    candidates = store(_candidates(pairs, similarity))
+    involved = candidates.select(F.explode(F.array("set", "other_set")).alias("set"))
+    sets = _only(sets, store(involved.distinct()))
     other_sets = sets.toDF(*(f"other_{name}" for name in sets.columns))
-    halves = join_per_key(_candidates(pairs, similarity), sets, ["set"])
+    halves = join_per_key(candidates, sets, ["set"])
     both = join_per_key(halves, other_sets, ["other_set"])
     overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     size, other_size = F.col("size"), F.col("other_size")
