@@ -50,8 +50,19 @@ def decode(encoded: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer: "ByteBpe") -> DataFrame:
-    """``encode`` with ``n_tokens`` and the SHA-256 of the ids and of what they ``decode`` to."""
-    return decode(encode(docs, tokenizer), tokenizer).select(
+    """``encode`` with ``n_tokens`` and the SHA-256 of the ids and of what they ``decode`` to.
+
+    Both directions run in one Python worker.
+    """
+    encoder = tokenizer.encoder()
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        token_ids = binary_array(*encoder(texts))
+        return [token_ids, tokenizer.spell(token_ids)]
+
+    rows = docs.select(doc_id(), whole_text())
+    compute = once_per_worker(docs.sparkSession, there_and_back)
+    return map_column(rows, "text", compute, "token_ids binary, text string").select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
