@@ -6,7 +6,8 @@ the totals so that each source meets its target to the word. A source's draws ar
 the shards, and a keyed permutation per source and epoch turns each number into a block. So no
 block comes again before all of its source's have come.
 
-All of this is arithmetic on word counts. Texts are joined in once, at the end.
+All of this is arithmetic on word counts. Running totals within a source are computed in slices, so
+only the table with one row per source is ever in one task. Texts are joined in once, at the end.
 """
 
 from collections.abc import Callable, Sequence
@@ -100,9 +101,9 @@ class Mix:
         A block is full unless it is the last of its epoch or of its source's target.
         """
         length, seed = self._mixing.block_words, F.lit(self._mixing.seed)
-        drawn = F.sum("blocks").over(Window.partitionBy("source").orderBy("shard"))
-        runs = _spread(self.shard_counts().withColumn("drawn", drawn), "shard")
-        draw = F.explode(F.sequence(F.col("drawn") - F.col("blocks"), F.col("drawn") - 1))
+        blocks, drawn = F.col("blocks"), F.col("running_blocks")
+        counts = with_running_totals(self.shard_counts(), ["source"], ["shard"], {"blocks": blocks})
+        runs, draw = _spread(counts, "shard"), F.explode(F.sequence(drawn - blocks, drawn - 1))
         in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("source", "draw", seed), "source")
         slots = runs.select("shard", "source", draw.alias("draw")).withColumn(
             "slot", F.row_number().over(in_shard) - 1
