@@ -39,9 +39,10 @@ def packed_row(docs: DataFrame) -> Column:
 def join_decisions(
     docs: DataFrame, content: Sequence[str], decisions: DataFrame, once: bool = False
 ) -> DataFrame:
-    """Each ``packed_row`` with the decisions for its ``row_key``, in one shuffle of the texts.
+    """Each ``packed_row`` with the decisions for its ``row_key``.
 
-    Keys hold the id, so copies of a text spread out. With ``once``, repeated rows count as one.
+    Keys hold the id, so copies of a text spread out. With ``once``, repeated rows count as one,
+    which takes a second shuffle of the texts.
     """
     rows = docs.select(F.struct(*row_key(*content)).alias("key"), packed_row(docs))
     keyed = decisions.withColumn("key", F.struct(*ROW_KEY)).drop(*ROW_KEY)
