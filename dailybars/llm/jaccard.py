@@ -116,7 +116,8 @@ def _linkable_sets(
     open_ids = store(tallies.agg(may_link.alias("may_link")).where("may_link").select("doc_id"))
 
     sets = shingle_sets(_only(texts, open_ids), similarity.words)
-    distinct = sets.drop("doc_id").dropDuplicates(["digest"])
+    # A text without words gets this far if it shares its id with another.
+    distinct = sets.where("size > 0").drop("doc_id").dropDuplicates(["digest"])
     return distinct.withColumn("set", F.monotonically_increasing_id())
 
 

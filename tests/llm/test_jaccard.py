@@ -122,5 +122,12 @@ def test_one_row_of_each_group_stays(spark):
     assert rows(result, "doc_id", "text", "label") == [(*row, "extra") for row in kept]
 
 
+def test_wordless_texts_stay_apart_when_one_shares_its_id_with_a_copy(spark):
+    text = prose(1, 20)
+    docs = documents(spark, [(1, text), (1, ""), (2, text), (3, None), (4, " ")])
+    found = rows(near_duplicate_groups(docs))
+    assert found == [(1, 0, 1), (1, 16, 1), (2, 16, 1), (3, 0, 3), (4, 0, 4)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
