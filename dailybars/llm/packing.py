@@ -2,14 +2,13 @@
 
 After Ding et al., "Fewer Truncations Improve Language Modeling" (2024). Only a document that is
 longer than a sequence is cut. The segments are hashed into shards of a fixed expected size, which
-is the only shuffle, and each shard is packed by best fit decreasing.
+is their only shuffle, and each shard is packed by best fit decreasing.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +24,10 @@ from dailybars.llm.batches import (
 )
 from dailybars.llm.bpe import ByteBpe
 from dailybars.llm.documents import doc_id, whole_text
+from dailybars.scratch import materialize
 from dailybars.sources.storage import escape_glob
 
-_SEGMENTS = "doc_id long, copy long, first_token long, length long, ids binary"
+_SEGMENTS = "doc_id long, first_token long, length long, ids binary"
 _SEQUENCES = (
     "shard long, sequence long, length int, n_tokens int, input_ids binary, position_ids binary, "
     "cu_seqlens array<int>, doc_ids array<long>, first_tokens array<long>"
@@ -60,10 +60,6 @@ def pack_sequences(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packi
         raise ConfigError("packing needs a positive length and a special token to end documents")
     end_id, id_type = tokenizer.special_ids[packing.end_token], _unsigned(tokenizer.size)
     texts = docs.select(doc_id(), whole_text())
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shard = F.pmod(
-        F.xxhash64("doc_id", "copy", "first_token", "ids"), total_bytes // packing.shard_bytes + 1
-    )
     encoder = once_per_worker(docs.sparkSession, tokenizer.encoder())
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +71,7 @@ def pack_sequences(docs: DataFrame, tokenizer: ByteBpe, packing: Packing = Packi
     def sequences(shard_segments: pa.Table) -> pa.Table:
         return _pack_shard(shard_segments, packing.length, end_id, id_type)
 
-    dealt = texts.mapInArrow(segments, _SEGMENTS).withColumn("shard", shard).drop("copy")
+    dealt = _with_shards(texts.mapInArrow(segments, _SEGMENTS), texts, packing.shard_bytes)
     return dealt.groupBy("shard").applyInArrow(sequences, _SEQUENCES)
 
 
@@ -140,6 +136,22 @@ class _BinsByRoom:
             self._most[node] = max(self._most[2 * node], self._most[2 * node + 1])
 
 
+def _with_shards(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add the ``shard``, a hash of the segment.
+
+    Repeated rows hash alike. If those of one id could fill a shard, a segment's position is hashed
+    too. It is then written down first, since a task that runs again may count otherwise.
+    """
+    size = F.sum(F.octet_length("text") + 1).alias("size")
+    per_id = texts.groupBy("doc_id").agg(size, F.count("*").alias("rows"))
+    repeated_size = F.when(F.col("rows") > 1, F.col("size"))
+    total, heaviest = per_id.agg(F.sum("size"), F.max(repeated_size)).fillna(0).first()
+    if heaviest > shard_bytes:
+        segments = materialize(segments.withColumn("position", F.monotonically_increasing_id()))
+    shard = F.pmod(F.xxhash64(*segments.columns), total // shard_bytes + 1)
+    return segments.withColumn("shard", shard).drop("position")
+
+
 def _unsigned(values: int) -> str:
     return "<u2" if values <= 1 << 16 else "<u4"
 
@@ -151,16 +163,14 @@ def _counting_up(lengths: np.ndarray) -> np.ndarray:
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, length: int) -> pa.RecordBatch:
-    """The documents' segments. ``copy`` numbers rows of equal id, to spread them over shards."""
+    """The documents in segments of at most ``length`` tokens."""
     pieces = -(-sizes // length)
     owners = np.repeat(np.arange(len(sizes)), pieces)
     firsts = _counting_up(pieces) * length
     lengths = np.minimum(sizes[owners] - firsts, length)
-    copies = pd.Series(sizes).groupby(doc_ids.fill_null(0).to_numpy()).cumcount().to_numpy()
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
-            "copy": copies[owners],
             "first_token": firsts,
             "length": lengths,
             "ids": binary_array(ids, offsets_of(lengths)),

@@ -84,3 +84,13 @@ def test_no_documents_give_no_sequences(spark, byte_bpe, tmp_path):
 def test_an_unknown_end_token_is_refused(spark, byte_bpe):
     with pytest.raises(ConfigError):
         pack_sequences(documents(spark, []), byte_bpe, Packing(end_token="</s>"))
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_repeated_over_many_batches_is_spread_evenly(spark, settings, byte_bpe, doc_id):
+    docs = documents(spark, [(doc_id, "one two three")] * 600)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        packed = pack_sequences(docs, byte_bpe, Packing(length=16, shard_bytes=700))
+        per_shard = [tokens for _, tokens in packed.groupBy("shard").sum("n_tokens").collect()]
+    assert sum(per_shard) == 600 * 4
+    assert max(per_shard) < 100 * 4
