@@ -41,11 +41,13 @@ def join_decisions(
 ) -> DataFrame:
     """Each ``packed_row`` with the decisions for its ``row_key``.
 
-    Keys hold the id, so copies of a text spread out. With ``once``, repeated rows count as one,
-    which takes a second shuffle of the texts.
+    Keys hold the id, so copies of a text spread out. With ``once``, repeated rows count as one.
+    Either way the texts are shuffled no more than once.
     """
-    rows = docs.select(F.struct(*row_key(*content)).alias("key"), packed_row(docs))
-    keyed = decisions.withColumn("key", F.struct(*ROW_KEY)).drop(*ROW_KEY)
+    # Were the keys to differ in nullability, the join would cast one and shuffle its side again.
+    key_type = "struct<doc_id: long, row_hash: long>"
+    rows = docs.select(F.struct(*row_key(*content)).cast(key_type).alias("key"), packed_row(docs))
+    keyed = decisions.withColumn("key", F.struct(*ROW_KEY).cast(key_type)).drop(*ROW_KEY)
     return (rows.dropDuplicates(["key"]) if once else rows).join(keyed, "key")
 
 
