@@ -14,9 +14,11 @@ from dailybars.llm.mixing import Mix
 from dailybars.llm.quality_rules import apply_quality_rules
 from dailybars.llm.queries import BYTE_TOKENIZER, SOURCE_WEIGHTS
 from dailybars.scratch import materialize, temporary_tables
+from dailybars.session import unless_configured
 from dailybars.sources.dataset import load_table
 
-_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Unless the session says otherwise, small batches leave more memory to the tokenizer's caches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with digests of them and of the text that they decode to."""
-    # Unless the session says otherwise, small batches leave more memory to the tokenizer's caches.
-    spark.conf.set(_BATCH_SIZE, spark.conf.get(_BATCH_SIZE, "8m"))
+    for key, value in _SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return bpe.round_trip(docs, bpe.ByteBpe.load(tokenizer_path(BYTE_TOKENIZER)))
 
 
@@ -63,4 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_tables(spark) as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last_stage(spark, docs, sf_dir))
+        with unless_configured(spark, _SMALL_BATCHES):
+            return materialize(last_stage(spark, docs, sf_dir))

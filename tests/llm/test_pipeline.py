@@ -37,3 +37,4 @@ def test_nothing_worth_keeping_gives_no_rows(spark, tmp_path, given):
     result = run_on(spark, tmp_path, given)
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
     assert rows(result) == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
