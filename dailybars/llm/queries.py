@@ -70,7 +70,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spelled, ",")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pattern_kinds),
         F.sha2(listed(of_kinds(*pattern_kinds)), 256).alias("base_sha256"),

@@ -136,12 +136,14 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
     return SecretModel(tuple(row.log_ratio for row in table))
 
 
-def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Per row, ``doc_id`` and ``spans`` of ``kind``, ``start`` and exclusive ``end``.
 
     Offsets count code points. Spans ascend by start, on a tie in the order of ``KINDS``. Those of
     one kind never overlap, and a random one that lies within another span is left out. A null or
     empty text has none. Repeated rows and rows without an id are scanned like any other.
+
+    An ``assign`` span is the assigned value. With ``whole_matches`` it starts at the name instead.
     """
 
     def named(span: Column) -> Column:
@@ -149,7 +151,8 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
         return F.struct(kind, span.start.alias("start"), span.end.alias("end"))
 
     texts = docs.select(doc_id(), whole_text())
-    return texts.select("doc_id", F.transform(_spans(F.col("text"), model), named).alias("spans"))
+    spans = _spans(F.col("text"), model, whole_matches)
+    return texts.select("doc_id", F.transform(spans, named).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
@@ -197,16 +200,27 @@ def _transitions(candidate: Column) -> Column:
 
 
 def _matches(
-    text: Column, kind: int, pattern: str, group: int, accept: Callable[[Column], Column]
+    text: Column,
+    kind: int,
+    pattern: str,
+    group: int,
+    accept: Callable[[Column], Column],
+    whole: bool = False,
 ) -> Column:
-    """The spans of accepted matches. A match ends after all gaps and matches up to it."""
+    """The spans of accepted groups, or of their ``whole`` matches.
+
+    A match ends after all gaps and matches up to it.
+    """
+
+    def widened(length: Column, match: Column) -> Column:
+        return F.when(length > 0, F.length(match))
 
     def locate(lengths: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(F.concat(gap, match)))
         spans = F.zip_with(
             _running(steps, lambda a, b: a + b),
-            lengths,
+            F.zip_with(lengths, matches, widened) if whole and group else lengths,
             lambda end, length: F.when(length > 0, F.struct(end - length, F.lit(kind), end)),
         )
         found = F.when(F.array_max(lengths) > 0, F.array_compact(spans).cast(_SPANS))
@@ -220,12 +234,12 @@ def _at_least(length: int) -> Callable[[Column], Column]:
     return lambda value: F.length(value) >= length
 
 
-def _spans(text: Column, model: SecretModel) -> Column:
+def _spans(text: Column, model: SecretModel, whole_matches: bool = False) -> Column:
     random_kind = KINDS.index("random")
     key_character = "[A-Za-z0-9+/_-]"
     long_run = f"(?<!{key_character}){key_character}{{{model.min_length},}}={{0,2}}"
     found = [
-        _matches(text, kind, pattern, group, _at_least(length))
+        _matches(text, kind, pattern, group, _at_least(length), whole_matches)
         for kind, (pattern, group, length) in enumerate(_PATTERNS)
     ]
     found.append(_matches(text, random_kind, long_run, 0, model.is_random))

@@ -25,9 +25,9 @@ PATTERNS = [
 HEX = "0123456789abcdef"
 
 
-def pattern_spans(text: str | None) -> list[tuple]:
+def pattern_spans(text: str | None, whole_matches: bool = False) -> list[tuple]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, length in PATTERNS
         for match in pattern.finditer(text or "")
         if len(match[group]) >= length
@@ -48,7 +48,7 @@ def test_query_equals_the_patterns_and_leaves_prose_alone(spark, corpus_dir, cor
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
         text = texts[row.doc_id]
-        base = [":".join(map(str, span)) for span in pattern_spans(text)]
+        base = [":".join(map(str, span)) for span in pattern_spans(text, whole_matches=True)]
         kinds = Counter(kind for kind, _, _ in pattern_spans(text))
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
@@ -59,6 +59,20 @@ def test_query_equals_the_patterns_and_leaves_prose_alone(spark, corpus_dir, cor
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'🙂 Token = "{HEX}" é': "assign:2:27,hex:11:27",
+        "password = short, API_KEY: twelve.chars": "assign:18:39",
+        "password = eleven.char": "",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (number, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for number, spans in enumerate(cases.values())
+    ]
+
+
 def test_patterns_on_odd_rows(spark):
     parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", "'", '"', " ", "\n", "🙂"]
     parts += ["AKIA", "abcdef01", "0123456", "XYZ12345", "é", "secret="]
