@@ -3,6 +3,7 @@
 import csv
 import itertools
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ _INFINITY = r"(?i)\A[+-]?inf(inity)?\z"
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # Small partitions cost per file, not per byte, so Spark should not pack them all into one task.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_MAX_OPEN_FILES = 16
 
 
 def check_format(file_format: str) -> None:
@@ -132,6 +134,17 @@ def read_files(
     )
 
 
+def unsorted_writes(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    """Within the block, a task keeps one file open for each of a write's few partitions.
+
+    Left alone, it first takes all its rows into memory to sort them by partition. Open files have
+    buffers too, so a task that meets very many partitions still sorts the rest of its rows.
+    """
+    # Spark starts to sort when it reaches the limit, not when it passes it.
+    limit = min(n_partitions, _MAX_OPEN_FILES) + 1
+    return unless_configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(limit)})
+
+
 def save(
     rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailybars.sources.files import unsorted_writes
 from dailybars.sources.restore import FeedReplay
 from dailybars.sources.storage import Storage, staging_path
 from dailybars.streaming.inbox import BarInbox
@@ -45,4 +46,5 @@ def _write_deliveries(bars: DataFrame, folder: str, deliveries: int) -> None:
     # Enough files in each delivery for every core to read one.
     per_core = count // (deliveries * bars.sparkSession.sparkContext.defaultParallelism)
     writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_BARS_PER_FILE))
-    writer.partitionBy("delivery").parquet(folder)
+    with unsorted_writes(bars.sparkSession, deliveries):
+        writer.partitionBy("delivery").parquet(folder)
