@@ -55,6 +55,7 @@ def write_bars(folder, bars) -> str:
     "query",
     [
         streams.stream_daily_report,
+        streams.stream_dedupe_bars,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
