@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dailybars.functions.bars import bar_minute, is_sound
 from dailybars.functions.dates import ceil_minute, floor_minute, minute_timestamp
 from dailybars.schema import DELIVERED_BAR_SCHEMA
-from dailybars.sources.files import read_parquet, save
+from dailybars.sources.files import read_parquet, save, unsorted_writes
 from dailybars.sources.storage import Storage, escape_glob, staging_path
 from dailybars.streaming.inbox import END_OF_TIME, BarInbox
 from dailybars.streaming.runner import for_each_numbered_batch
@@ -131,7 +131,8 @@ class Admission:
         part = F.when(admitted, F.size(earlier) if starts else 0).otherwise(-1)
         staged = staging_path(f"{self._folder}/admitted")
         bars = rows.where(minute.isNotNull()).drop("announced")
-        save(bars.withColumn("part", part), staged, partition_by=["part"])
+        with unsorted_writes(bars.sparkSession, n_parts + 1):
+            save(bars.withColumn("part", part), staged, partition_by=["part"])
         marks = [min(start, clock - grace) for start in [*starts, clock]]
         return {"staged": staged, "marks": marks, "clock": clock}
 

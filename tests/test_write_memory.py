@@ -10,8 +10,11 @@ import pytest
 from dailybars.plans import streams
 from dailybars.sources.files import save, unsorted_writes
 from dailybars.streaming import replay
+from dailybars.streaming.admission import Admission
+from dailybars.streaming.inbox import BarInbox
+from dailybars.streaming.runner import catch_up
 from tests.compare import rows
-from tests.made_up import BAR_ARROW_SCHEMA, timely_bar, weekdays
+from tests.made_up import BAR_ARROW_SCHEMA, bar, timely_bar, weekdays
 
 INTERLEAVED = [timely_bar(day) for _ in range(10) for day in weekdays(6)]
 
@@ -56,6 +59,7 @@ def write_bars(folder, bars) -> str:
     [
         streams.stream_daily_report,
         streams.stream_dedupe_bars,
+        streams.stream_intraday_candles,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
@@ -73,3 +77,12 @@ def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
         save(numbers, folder, partition_by=["part"])
     assert rows(spark.read.parquet(folder)) == [(number, number % 20) for number in range(100)]
     assert spark.conf.getAll == before
+
+
+def test_the_gate_cuts_a_backlog_into_parts_without_a_sort(spark, tmp_path, holds_no_rows):
+    inbox = BarInbox(spark, str(tmp_path / "inbox"))
+    write_bars(inbox.bar_folder, [bar(), *INTERLEAVED])
+    gate = Admission(inbox, str(tmp_path / "job"), batch_bars=20)
+    with holds_no_rows(len(INTERLEAVED) + 1):
+        catch_up(spark, [gate.writer()])
+    assert gate.late_bars().count() == 1
