@@ -60,6 +60,7 @@ def write_bars(folder, bars) -> str:
         streams.stream_daily_report,
         streams.stream_dedupe_bars,
         streams.stream_intraday_candles,
+        streams.stream_latest_price,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
