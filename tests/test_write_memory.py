@@ -61,6 +61,7 @@ def write_bars(folder, bars) -> str:
         streams.stream_dedupe_bars,
         streams.stream_intraday_candles,
         streams.stream_latest_price,
+        streams.stream_market_activity,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
