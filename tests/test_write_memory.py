@@ -62,6 +62,7 @@ def write_bars(folder, bars) -> str:
         streams.stream_intraday_candles,
         streams.stream_latest_price,
         streams.stream_market_activity,
+        streams.stream_trading_bursts,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
