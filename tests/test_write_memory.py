@@ -63,6 +63,7 @@ def write_bars(folder, bars) -> str:
         streams.stream_latest_price,
         streams.stream_market_activity,
         streams.stream_trading_bursts,
+        streams.stream_price_alerts,
     ],
 )
 def test_history_is_cut_into_deliveries_without_a_sort(
