@@ -2,8 +2,8 @@
 
 import csv
 import itertools
+import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -134,15 +134,25 @@ def read_files(
     )
 
 
-def unsorted_writes(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
-    """Within the block, a task keeps one file open for each of a write's few partitions.
+def unsorted_writes(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """The same rows, for a write in which a task keeps a file open for each of a few partitions.
 
     Left alone, it first takes all its rows into memory to sort them by partition. Open files have
     buffers too, so a task that meets very many partitions still sorts the rest of its rows.
     """
+    # Another thread's write fails if the limit changes under it, so it is set in a new session.
+    shared, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in shared.conf.getAll.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
     # Spark starts to sort when it reaches the limit, not when it passes it.
-    limit = min(n_partitions, _MAX_OPEN_FILES) + 1
-    return unless_configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(limit)})
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", min(n_partitions, _MAX_OPEN_FILES) + 1)
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
 
 
 def save(

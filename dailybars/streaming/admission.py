@@ -131,8 +131,8 @@ class Admission:
         part = F.when(admitted, F.size(earlier) if starts else 0).otherwise(-1)
         staged = staging_path(f"{self._folder}/admitted")
         bars = rows.where(minute.isNotNull()).drop("announced")
-        with unsorted_writes(bars.sparkSession, n_parts + 1):
-            save(bars.withColumn("part", part), staged, partition_by=["part"])
+        parted = unsorted_writes(bars.withColumn("part", part), n_parts + 1)
+        save(parted, staged, partition_by=["part"])
         marks = [min(start, clock - grace) for start in [*starts, clock]]
         return {"staged": staged, "marks": marks, "clock": clock}
 

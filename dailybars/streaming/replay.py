@@ -45,6 +45,5 @@ def _write_deliveries(bars: DataFrame, folder: str, deliveries: int) -> None:
     numbered = bars.withColumn("delivery", sum((later.cast("int") for later in is_later), F.lit(0)))
     # Enough files in each delivery for every core to read one.
     per_core = count // (deliveries * bars.sparkSession.sparkContext.defaultParallelism)
-    writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_BARS_PER_FILE))
-    with unsorted_writes(bars.sparkSession, deliveries):
-        writer.partitionBy("delivery").parquet(folder)
+    writer = unsorted_writes(numbered, deliveries).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", max(per_core, _MIN_BARS_PER_FILE)).parquet(folder)

@@ -77,12 +77,20 @@ def test_history_is_cut_into_deliveries_without_a_sort(
 def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
     before, folder = spark.conf.getAll, str(tmp_path / "table")
     numbers = spark.range(0, 100, 1, 1).selectExpr("id", "id % 20 AS part")
-    with unsorted_writes(spark, 20):
-        save(numbers, folder, partition_by=["part"])
+    save(unsorted_writes(numbers, 20), folder, partition_by=["part"])
     assert rows(spark.read.parquet(folder)) == [(number, number % 20) for number in range(100)]
     assert spark.conf.getAll == before
 
 
+def test_a_write_follows_the_shared_session_and_never_changes_it(spark, tmp_path, settings):
+    numbers = spark.range(0, 4, 1, 1).selectExpr("id", "id % 2 AS part")
+    with settings({"spark.sql.parquet.compression.codec": "gzip"}):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(spark.conf, "set", lambda key, value: pytest.fail(f"{key} was set"))
+            unsorted_writes(numbers, 2).write.partitionBy("part").parquet(str(tmp_path / "table"))
+    assert len(list(tmp_path.glob("table/part=*/part-*.gz.parquet"))) == 2
+
+
 def test_the_gate_cuts_a_backlog_into_parts_without_a_sort(spark, tmp_path, holds_no_rows):
     inbox = BarInbox(spark, str(tmp_path / "inbox"))
     write_bars(inbox.bar_folder, [bar(), *INTERLEAVED])
