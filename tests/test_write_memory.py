@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from dailybars.jobs.bar_archive import ValidatedBars
 from dailybars.plans import streams
+from dailybars.sources.dataset import load_bars
 from dailybars.sources.files import save, unsorted_writes
 from dailybars.streaming import replay
 from dailybars.streaming.admission import Admission
@@ -98,3 +100,12 @@ def test_the_gate_cuts_a_backlog_into_parts_without_a_sort(spark, tmp_path, hold
     with holds_no_rows(len(INTERLEAVED) + 1):
         catch_up(spark, [gate.writer()])
     assert gate.late_bars().count() == 1
+
+
+def test_bars_are_validated_without_a_sort(spark, tmp_path, holds_no_rows):
+    bars = load_bars(spark, write_bars(tmp_path, [bar(volume=-1), *INTERLEAVED]))
+    validated = ValidatedBars(spark, str(tmp_path / "validated"))
+    with holds_no_rows(len(INTERLEAVED) + 1):
+        validated.load(bars)
+    assert rows(validated.quarantine(), "reason") == [("bad_volume",)]
+    assert validated.clean().count() == len(INTERLEAVED)
