@@ -1,9 +1,10 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def copy_session(spark: SparkSession, defaults: Mapping[str, str] | None = None) -> SparkSession:
+    """A new session with this one's settings, and with ``defaults`` where it leaves them open."""
+    own = spark.newSession()
+    for key, value in {**(defaults or {}), **spark.conf.getAll}.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
+            own.conf.set(key, value)
+    return own
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a table of another session."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        rows.sparkSession.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, fill in those of the settings that the session leaves open."""

@@ -2,7 +2,6 @@
 
 import csv
 import itertools
-import uuid
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from dailybars.errors import MissingSourceError, UnsupportedFormatError
 from dailybars.functions.csv_text import inferred_type, null_if_missing
 from dailybars.functions.names import column
 from dailybars.operators.frames import empty_frame, union_by_name
-from dailybars.session import unless_configured
+from dailybars.session import copy_session, in_session, unless_configured
 from dailybars.sources.manifest import Manifest
 from dailybars.sources.storage import Storage, escape_glob, is_hidden, staging_path
 
@@ -141,18 +140,10 @@ def unsorted_writes(rows: DataFrame, n_partitions: int) -> DataFrame:
     buffers too, so a task that meets very many partitions still sorts the rest of its rows.
     """
     # Another thread's write fails if the limit changes under it, so it is set in a new session.
-    shared, own = rows.sparkSession, rows.sparkSession.newSession()
-    for key, value in shared.conf.getAll.items():
-        if own.conf.isModifiable(key) or not key.startswith("spark."):
-            own.conf.set(key, value)
+    own = copy_session(rows.sparkSession)
     # Spark starts to sort when it reaches the limit, not when it passes it.
     own.conf.set("spark.sql.maxConcurrentOutputFileWriters", min(n_partitions, _MAX_OPEN_FILES) + 1)
-    view = f"rows_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        shared.catalog.dropGlobalTempView(view)
+    return in_session(rows, own)
 
 
 def save(

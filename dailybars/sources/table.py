@@ -73,20 +73,24 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are then not even listed."""
+        return self._read(self._spark, partitions)
+
+    def _read(self, spark: SparkSession, partitions: Iterable[str] | None) -> DataFrame:
         if self._unfinished():
             raise UnfinishedChangeError(f"a change to {self._folder} is only partly in place")
         if partitions is None:
-            return read_parquet(self._spark, self._folder, self._schema).select(*self._columns)
+            return read_parquet(spark, self._folder, self._schema).select(*self._columns)
         wanted = (f"{self._folder}/{self._partitioning.name}={value}" for value in partitions)
         paths = [escape_glob(path) for path in wanted if self._storage.exists(path)]
         if not paths:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+            return empty_frame(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(*paths)
 
     def read_near(self, rows: DataFrame, *names: str) -> DataFrame:
         """The stored rows inside the range that ``rows`` span in these columns, per partition.
 
-        The ranges reach the scan, which skips the files that lie outside them.
+        The ranges reach the scan, which skips the files that lie outside them. It follows the
+        settings of the session that ``rows`` belong to.
         """
         ends = [F.array(F.min(name), F.max(name)) for name in names]
         per_partition = rows.groupBy(self._partitioning.value).agg(*ends)
@@ -97,7 +101,7 @@ class StoredTable:
         ]
         while len(inside) > 2:
             inside = [any_of(inside[at : at + 2]) for at in range(0, len(inside), 2)]
-        return self.read(spans).where(any_of(inside))
+        return self._read(rows.sparkSession, spans).where(any_of(inside))
 
     def partitions(self) -> list[str]:
         """The partitions that the table has."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailybars.schema import DELIVERED_BAR_SCHEMA
 from dailybars.sources.storage import Storage, escape_glob
+from dailybars.streaming.runner import parquet_stream
 
 _EPOCH = datetime(1970, 1, 1)
 _MINUTE = timedelta(minutes=1)
@@ -31,10 +32,9 @@ class BarInbox:
 
     def bars(self) -> DataFrame:
         """All bars as a stream."""
-        reader = self.spark.readStream.schema(DELIVERED_BAR_SCHEMA)
         # By default Spark passes over files that are a week older than the newest it has seen.
-        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.parquet(escape_glob(self.bar_folder))
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        return parquet_stream(self.spark, self.bar_folder, DELIVERED_BAR_SCHEMA, **options)
 
     def announcements(self) -> DataFrame:
         """The announced times as a stream, each as an epoch ``minute``."""

@@ -7,7 +7,7 @@ from dailybars.sources.files import unsorted_writes
 from dailybars.sources.restore import FeedReplay
 from dailybars.sources.storage import Storage, staging_path
 from dailybars.streaming.inbox import BarInbox
-from dailybars.streaming.runner import StreamingJob, catch_up
+from dailybars.streaming.runner import StreamingJob, catch_up, rows_per_task
 
 _MIN_BARS_PER_FILE = 10_000
 
@@ -43,7 +43,8 @@ def _write_deliveries(bars: DataFrame, folder: str, deliveries: int) -> None:
     count, ends = bars.agg(F.count("*"), quantiles).first()
     is_later = (F.col("delivered_at") > F.to_timestamp_ntz(F.lit(end)) for end in (ends or [])[:-1])
     numbered = bars.withColumn("delivery", sum((later.cast("int") for later in is_later), F.lit(0)))
-    # Enough files in each delivery for every core to read one.
+    # Enough files in each delivery for every core to read one, and none too large for a task.
     per_core = count // (deliveries * bars.sparkSession.sparkContext.defaultParallelism)
+    per_file = min(max(per_core, _MIN_BARS_PER_FILE), rows_per_task(bars.sparkSession))
     writer = unsorted_writes(numbered, deliveries).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", max(per_core, _MIN_BARS_PER_FILE)).parquet(folder)
+    writer.option("maxRecordsPerFile", per_file).parquet(folder)

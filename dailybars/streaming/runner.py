@@ -1,20 +1,26 @@
 """Starting a streaming job, either to catch up once or to keep running."""
 
 import json
+import math
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dailybars.errors import StreamMismatchError
-from dailybars.session import unless_configured
-from dailybars.sources.storage import Storage
+from dailybars.session import copy_session, in_session, unless_configured
+from dailybars.sources.storage import Storage, escape_glob
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Generous sizes of a compressed bar.
+_FILE_BYTES_PER_ROW = 32
+_SHUFFLE_BYTES_PER_ROW = 64
 
 
 class StreamingJob(Protocol):
@@ -44,6 +50,13 @@ def run_live(
     return [_start(spark, writer.trigger(processingTime=every)) for writer in writers]
 
 
+def parquet_stream(spark: SparkSession, folder: str, schema: str, **options) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream that is scanned in small tasks."""
+    # A source splits its files by the settings of the session that made it, not by its query's.
+    reader = copy_session(spark, _small_tasks(spark)).readStream.options(**options)
+    return in_session(reader.schema(schema).parquet(escape_glob(folder)), spark)
+
+
 def append_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
     """A query that appends each row exactly once to a Parquet table below ``folder``."""
     writer = rows.writeStream.format("parquet").outputMode("append")
@@ -53,8 +66,16 @@ def append_to(rows: DataFrame, folder: str, table: str) -> DataStreamWriter:
 def for_each_batch(
     rows: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]
 ) -> DataStreamWriter:
-    """A query that hands each batch to ``apply``, under a name that a repeated batch keeps."""
-    return for_each_numbered_batch(rows, folder, lambda batch, n: apply(batch, f"batch-{n}"))
+    """A query that hands each batch to ``apply``, under a name that a repeated batch keeps.
+
+    A batch is all that has arrived, however much, so its shuffles are sized to it.
+    """
+
+    def apply_sized(batch: DataFrame, number: int) -> None:
+        with shuffles_for(batch.sparkSession, batch.count()):
+            apply(batch, f"batch-{number}")
+
+    return for_each_numbered_batch(rows, folder, apply_sized)
 
 
 def for_each_numbered_batch(
@@ -79,6 +100,36 @@ def for_each_numbered_batch(
     return rows.writeStream.foreachBatch(apply_if_own).option("checkpointLocation", progress)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """About how many rows a task of a stream should hold in memory."""
+    return int(spark.conf.get("dailybars.streaming.rowsPerTask", "250000"))
+
+
+@contextmanager
+def shuffles_for(batch_session: SparkSession, n_rows: int) -> Iterator[int]:
+    """Within the block, shuffle into enough partitions for so many rows; yields their number.
+
+    The session must be a batch's, which belongs to its query alone.
+    """
+    before = batch_session.conf.get(_PARTITIONS)
+    n_partitions = max(int(before), math.ceil(n_rows / rows_per_task(batch_session)))
+    batch_session.conf.set(_PARTITIONS, n_partitions)
+    try:
+        yield n_partitions
+    finally:
+        batch_session.conf.set(_PARTITIONS, before)
+
+
+def _small_tasks(spark: SparkSession) -> dict[str, str]:
+    """Spark's own task sizes, in compressed bytes, come to millions of bars."""
+    n_rows = rows_per_task(spark)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_rows * _FILE_BYTES_PER_ROW),
+        "spark.sql.files.openCostInBytes": str(n_rows),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(n_rows * _SHUFFLE_BYTES_PER_ROW),
+    }
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query with its state off the heap. It keeps a copy of the session's settings."""
     defaults = {
@@ -86,7 +137,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        **_small_tasks(spark),
     }
     with _STARTING, unless_configured(spark, defaults):
         return writer.start()

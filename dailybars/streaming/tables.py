@@ -19,7 +19,7 @@ from dailybars.sources.manifest import Manifest
 from dailybars.sources.storage import Storage, escape_glob, is_hidden
 from dailybars.sources.table import SecurityTable, StoredTable, by_day, by_trade_date
 from dailybars.streaming.inbox import BarInbox
-from dailybars.streaming.runner import for_each_batch
+from dailybars.streaming.runner import for_each_batch, shuffles_for
 
 _DATED_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -115,7 +115,9 @@ class DistinctBars:
         first_seen = F.min("delivered_at").alias("first_delivered_at")
         with cached(bars.groupBy(*BAR_IDENTITY).agg(first_seen)) as distinct:
             seen = self._table.read_near(distinct, "trade_date", "bar_time").select(*BAR_IDENTITY)
-            self._table.append(join_per_key(distinct, seen, BAR_IDENTITY, "left_anti"), batch)
+            # A few late bars can span far more stored ones than the batch has rows.
+            with shuffles_for(bars.sparkSession, seen.count()):
+                self._table.append(join_per_key(distinct, seen, BAR_IDENTITY, "left_anti"), batch)
 
 
 class PriceBoard:

@@ -1,3 +1,4 @@
+import json
 import os
 from contextlib import contextmanager
 from pathlib import Path
@@ -71,6 +72,34 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def task_metrics(spark, tmp_path_factory):
+    """Gives a list that, once a ``with`` block has ended, holds the metrics of its tasks."""
+
+    @contextmanager
+    def logged():
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        plain.set("spark.eventLog.rolling.enabled", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        tasks = []
+        try:
+            yield tasks
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "events").read_bytes().splitlines())
+        tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+    return logged
+
+
 @pytest.fixture
 def stop_after():
     """Expects a ``with`` block to be stopped, at its first rename after so many others."""

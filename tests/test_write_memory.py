@@ -1,6 +1,5 @@
 """Writes into a few partitions pass their rows on without first holding them all in memory."""
 
-import json
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -22,28 +21,13 @@ INTERLEAVED = [timely_bar(day) for _ in range(10) for day in weekdays(6)]
 
 
 @pytest.fixture
-def holds_no_rows(spark, tmp_path_factory):
+def holds_no_rows(task_metrics):
     """Expects a ``with`` block to write so many rows, in tasks that take no execution memory."""
 
     @contextmanager
     def logged(n_written: int):
-        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark._jsc.sc()
-        plain = context.getConf().set("spark.eventLog.compress", "false")
-        plain.set("spark.eventLog.rolling.enabled", "false")
-        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
-            "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
-        )
-        log.start()
-        context.listenerBus().waitUntilEmpty()
-        context.addSparkListener(log)
-        try:
+        with task_metrics() as tasks:
             yield
-            context.listenerBus().waitUntilEmpty()
-        finally:
-            context.removeSparkListener(log)
-            log.stop()
-        events = map(json.loads, (folder / "events").read_bytes().splitlines())
-        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
         assert sum(task["Output Metrics"]["Records Written"] for task in writers) == n_written
         assert {task["Peak Execution Memory"] for task in writers} == {0}
