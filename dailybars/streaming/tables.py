@@ -12,7 +12,7 @@ from dailybars.functions.dates import leading_date, minute_timestamp
 from dailybars.jobs.report_table import ReportTable
 from dailybars.operators.daily import sound_days
 from dailybars.operators.frames import join_per_key
-from dailybars.schema import BAR_IDENTITY, BAR_SCHEMA, SECURITY_DAY, ddl
+from dailybars.schema import BAR_IDENTITY, BAR_SCHEMA, REQUIRED_COLUMNS, SECURITY_DAY, ddl
 from dailybars.scratch import cached, lookup_table
 from dailybars.sources.feed import Feed
 from dailybars.sources.manifest import Manifest
@@ -136,7 +136,8 @@ class PriceBoard:
         self._table = SecurityTable(inbox.spark, f"{folder}/board", schema)
 
     def writers(self) -> list[DataStreamWriter]:
-        return [for_each_batch(self._inbox.bars(), self._folder, self._update)]
+        bars = self._inbox.bars().select(*REQUIRED_COLUMNS)
+        return [for_each_batch(bars, self._folder, self._update)]
 
     def result(self) -> DataFrame:
         return self._table.read().select(
@@ -159,7 +160,8 @@ class PriceBoard:
     def _two_latest_days(board: DataFrame, days: DataFrame) -> DataFrame:
         known = board.select("isin", F.inline(F.array_compact(F.array("latest", "previous"))))
         last_bar = F.max(F.struct("trade_date", "bar_time", "start_price"))
-        quotes = known.unionByName(days).repartition("isin").groupBy(*SECURITY_DAY).agg(
+        # A union runs in the session of its first table, and the batch's is sized to the batch.
+        quotes = days.unionByName(known).repartition("isin").groupBy(*SECURITY_DAY).agg(
             last_bar.withField("volume", F.sum("volume")).alias("latest")
         )
         newest_first = Window.partitionBy("isin").orderBy(F.desc("trade_date"))

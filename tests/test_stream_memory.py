@@ -74,3 +74,12 @@ def test_history_is_delivered_in_files_that_fit_a_task(inbox, tmp_path, frame, m
     replay.replay_bars(history, inbox, tables.DistinctBars(inbox, str(tmp_path / "job")))
     sizes = [pq.read_metadata(file).num_rows for file in Path(inbox.bar_folder).glob("*/part-*")]
     assert (sum(sizes), max(sizes)) == (750, ROWS_PER_TASK)
+
+
+def test_a_backlog_reaches_the_board_in_small_tasks(spark, inbox, tmp_path, holds_few_rows):
+    job = tables.PriceBoard(inbox, str(tmp_path / "job"))
+    series = [timely_bar(day, price=1.0 + number) for number, day in enumerate(weekdays(40))]
+    deliver(inbox, [{**bar, "isin": str(number)} for bar in series for number in range(100)])
+    with holds_few_rows():
+        catch_up(spark, job.writers())
+    assert rows(job.result(), "last_price", "previous_close") == [(40.0, 39.0)] * 100
