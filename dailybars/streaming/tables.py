@@ -19,7 +19,7 @@ from dailybars.sources.manifest import Manifest
 from dailybars.sources.storage import Storage, escape_glob, is_hidden
 from dailybars.sources.table import SecurityTable, StoredTable, by_day, by_trade_date
 from dailybars.streaming.inbox import BarInbox
-from dailybars.streaming.runner import for_each_batch, shuffles_for
+from dailybars.streaming.runner import for_each_batch, rows_per_task, shuffles_for
 
 _DATED_NAMES = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -217,15 +217,27 @@ class MarketActivity:
         )
         with cached(per_step):
             self._steps.append(per_step, batch)
-            windows = self._count_windows(per_step.select("step").distinct())
-            self._windows.upsert(windows, ["window_start", "security_type"], batch)
-
-    def _count_windows(self, changed_steps: DataFrame) -> DataFrame:
-        """The figures of every window that covers one of the steps."""
-        touched = lookup_table(self._in_windows(changed_steps).select("start").distinct())
+            changed = self._in_windows(per_step.select("step").distinct())
+            touched = lookup_table(changed.select("start").distinct())
+            steps = self._steps_near(touched)
+            n_rows = steps.count() * len(self._offsets)
+            with shuffles_for(bars.sparkSession, n_rows) as n_tasks:
+                if n_rows > rows_per_task(bars.sparkSession):
+                    # A task that has all steps of its securities can count them by itself, so no
+                    # step is shuffled once per window. The calendar bounds a security's steps.
+                    steps = steps.repartition(n_tasks, "isin")
+                windows = self._count_windows(touched, steps)
+                self._windows.upsert(windows, ["window_start", "security_type"], batch)
+
+    def _steps_near(self, touched: DataFrame) -> DataFrame:
+        """At least those stored steps that the windows with these starts cover."""
         covered = F.explode(F.array(*(F.col("start") + offset for offset in self._offsets)))
+        return self._steps.read_near(touched.select(covered.alias("step")), "step")
+
+    def _count_windows(self, touched: DataFrame, steps: DataFrame) -> DataFrame:
+        """The figures of the windows with these starts."""
         return (
-            self._in_windows(self._steps.read_near(touched.select(covered.alias("step")), "step"))
+            self._in_windows(steps)
             .join(touched, "start")
             .groupBy("start", "security_type")
             .agg(

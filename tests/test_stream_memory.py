@@ -83,3 +83,18 @@ def test_a_backlog_reaches_the_board_in_small_tasks(spark, inbox, tmp_path, hold
     with holds_few_rows():
         catch_up(spark, job.writers())
     assert rows(job.result(), "last_price", "previous_close") == [(40.0, 39.0)] * 100
+
+
+def test_windows_are_recounted_without_a_row_per_window_and_security(
+    spark, inbox, tmp_path, holds_few_rows, task_metrics
+):
+    job = tables.MarketActivity(inbox, str(tmp_path / "job"))
+    backlog = [timely_bar(isin=str(number), price=1 + number / 7) for number in range(2000)]
+    deliver(inbox, backlog)
+    catch_up(spark, job.writers())
+    deliver(inbox, backlog[:1])
+    with holds_few_rows(), task_metrics() as tasks:
+        catch_up(spark, job.writers())
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < 2 * len(backlog)
+    assert rows(job.result(), "bar_count", "securities") == [(2001, 2000)] * 4
