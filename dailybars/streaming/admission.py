@@ -21,9 +21,9 @@ from dailybars.functions.bars import bar_minute, is_sound
 from dailybars.functions.dates import ceil_minute, floor_minute, minute_timestamp
 from dailybars.schema import DELIVERED_BAR_SCHEMA
 from dailybars.sources.files import read_parquet, save, unsorted_writes
-from dailybars.sources.storage import Storage, escape_glob, staging_path
+from dailybars.sources.storage import Storage, staging_path
 from dailybars.streaming.inbox import END_OF_TIME, BarInbox
-from dailybars.streaming.runner import for_each_numbered_batch
+from dailybars.streaming.runner import for_each_numbered_batch, parquet_stream, rows_per_task
 
 BATCH_BARS = 10_000_000
 _BYTES_PER_BAR = 25
@@ -73,14 +73,14 @@ class Admission:
     def timely_bars(self) -> DataFrame:
         """The admitted bars as a stream, with their moment as a watermarked ``event_time``."""
         self._storage.make_folder(f"{self._folder}/admitted")
-        reader = self._inbox.spark.readStream.options(
+        rows = parquet_stream(
+            self._inbox.spark,
+            f"{self._folder}/admitted",
+            f"{DELIVERED_BAR_SCHEMA}, minute bigint, mark bigint",
             recursiveFileLookup=True,
             maxFileAge="36500d",
             maxBytesPerTrigger=self._batch_bars * _BYTES_PER_BAR,
         )
-        rows = reader.schema(f"{DELIVERED_BAR_SCHEMA}, minute bigint, mark bigint").parquet(
-            escape_glob(f"{self._folder}/admitted")
-        )
         marks = rows.where("mark IS NOT NULL").select(_to_event_time(F.col("mark")))
         # The marks move the watermark and go no further. A constant false would be planned away
         # together with the watermark.
@@ -132,6 +132,9 @@ class Admission:
         staged = staging_path(f"{self._folder}/admitted")
         bars = rows.where(minute.isNotNull()).drop("announced")
         parted = unsorted_writes(bars.withColumn("part", part), n_parts + 1)
+        # Parquet splits by row groups only, so whoever reads a file may have to hold all of it.
+        own = parted.sparkSession
+        own.conf.set("spark.sql.files.maxRecordsPerFile", rows_per_task(own))
         save(parted, staged, partition_by=["part"])
         marks = [min(start, clock - grace) for start in [*starts, clock]]
         return {"staged": staged, "marks": marks, "clock": clock}

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dailybars.streaming import replay, tables
+from dailybars.streaming import replay, tables, windows
 from dailybars.streaming.inbox import BarInbox
 from dailybars.streaming.runner import catch_up
 from tests.compare import rows
@@ -17,6 +17,7 @@ from tests.made_up import BAR_ARROW_SCHEMA, timely_bar, weekdays
 ROWS_PER_TASK = 100
 # Spark sizes some tasks by compressed bytes, and made-up bars compress very well.
 MOST_ROWS_HELD = 8 * ROWS_PER_TASK
+TIMES = [f"{minute // 60:02d}:{minute % 60:02d}" for minute in range(1000)]
 
 
 @pytest.fixture
@@ -98,3 +99,13 @@ def test_windows_are_recounted_without_a_row_per_window_and_security(
     shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert shuffled < 2 * len(backlog)
     assert rows(job.result(), "bar_count", "securities") == [(2001, 2000)] * 4
+
+
+def test_bursts_of_one_large_file_are_found_in_small_tasks(spark, inbox, tmp_path, holds_few_rows):
+    job = windows.TradingBursts(inbox, str(tmp_path / "job"))
+    backlog = [timely_bar(time=time, isin=isin) for time in TIMES for isin in "ABC"]
+    deliver(inbox, backlog, row_group_size=len(backlog))
+    inbox.close()
+    with holds_few_rows():
+        catch_up(spark, job.writers())
+    assert rows(job.result(), "isin", "bar_count") == [(isin, len(TIMES)) for isin in "ABC"]
