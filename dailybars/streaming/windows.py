@@ -15,10 +15,10 @@ from dailybars.functions.dates import minute_timestamp
 from dailybars.operators.daily import summarize_bars
 from dailybars.operators.intraday import CANDLE_FIGURES
 from dailybars.sources.files import read_parquet
-from dailybars.sources.storage import Storage, escape_glob
+from dailybars.sources.storage import Storage
 from dailybars.streaming.admission import BATCH_BARS, Admission, event_minute, from_event_time
 from dailybars.streaming.inbox import BarInbox
-from dailybars.streaming.runner import append_to
+from dailybars.streaming.runner import append_to, parquet_stream
 
 _CANDLE_SCHEMA = (
     "isin string, window_start timestamp_ntz, open_price double, close_price double, "
@@ -31,6 +31,7 @@ _BURST_SCHEMA = (
 _PRICE_SCHEMA = "isin string, minute bigint, price double"
 _ALERT_DETAILS = "direction string, price double, reference_price double"
 _SEARCH_BLOCK = 512
+_PRICE_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,9 @@ class PriceAlerts(_WindowJob):
     An alert cannot be taken back, so the work is split in two. The first query folds timely bars
     into one final price per minute. The second walks those prices in order and remembers a single
     number per security. Its arrays have a value per minute, so the calendar bounds them.
+
+    Each batch of the first query puts all prices of a security into one file. So the second can
+    take a backlog a few files at a time, oldest first, and still meets those prices in order.
     """
 
     rise: float = 1.05
@@ -108,11 +112,14 @@ class PriceAlerts(_WindowJob):
         prices = minutes.agg(F.max("start_price").alias("price")).select(
             "isin", event_minute(F.col("window.start")).alias("minute"), "price"
         )
+        price_writer = append_to(prices.repartition("isin"), self.folder, "minute_prices")
 
         spark, price_folder = self.inbox.spark, f"{self.folder}/minute_prices"
         # With the sink's log in place, the reader sees whole committed batches from the start.
         Storage(spark, price_folder).make_folder(f"{price_folder}/_spark_metadata")
-        final_prices = spark.readStream.schema(_PRICE_SCHEMA).parquet(escape_glob(price_folder))
+        final_prices = parquet_stream(
+            spark, price_folder, _PRICE_SCHEMA, maxBytesPerTrigger=self.batch_bars * _PRICE_BYTES
+        )
         raised = final_prices.groupBy("isin").applyInPandasWithState(
             partial(_raise_alerts, rise=self.rise, fall=self.fall),
             outputStructType=f"isin string, minute bigint, {_ALERT_DETAILS}",
@@ -123,7 +130,7 @@ class PriceAlerts(_WindowJob):
         alerts = raised.withColumn("alert_time", minute_timestamp(F.col("minute"))).drop("minute")
         return [
             self._gate.writer(),
-            append_to(prices, self.folder, "minute_prices"),
+            price_writer.option("maxRecordsPerFile", 0),
             append_to(alerts, self.folder, "alerts"),
         ]
 

@@ -109,3 +109,23 @@ def test_bursts_of_one_large_file_are_found_in_small_tasks(spark, inbox, tmp_pat
     with holds_few_rows():
         catch_up(spark, job.writers())
     assert rows(job.result(), "isin", "bar_count") == [(isin, len(TIMES)) for isin in "ABC"]
+
+
+def test_a_backlog_of_prices_is_walked_in_small_batches_and_in_order(
+    spark, inbox, tmp_path, settings
+):
+    job = windows.PriceAlerts(inbox, str(tmp_path / "job"), batch_bars=600)
+    moments = [(day, time) for day in weekdays(3) for time in TIMES[:60]]
+    series = [timely_bar(*moment, 1.1**number) for number, moment in enumerate(moments)]
+    backlog = [{**bar, "isin": isin} for bar in series for isin in "ABCDEFGH"]
+    deliver(inbox, backlog, row_group_size=len(backlog))
+    inbox.close()
+    *writers, alerts = job.writers()
+    with settings({"spark.sql.files.maxRecordsPerFile": "50"}):
+        catch_up(spark, writers)
+    query = alerts.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert max(progress.numInputRows for progress in query.recentProgress) <= job.batch_bars
+    steps = [(1.1**number, 1.1 ** (number + 1)) for number in range(len(series) - 1)]
+    raised = job.result().select("isin", "reference_price", "price").collect()
+    assert sorted(map(tuple, raised)) == [(isin, *step) for isin in "ABCDEFGH" for step in steps]
